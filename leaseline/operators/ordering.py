@@ -1,4 +1,4 @@
-"""Gap-free row numbers in a total order, computed without a single-partition window.
+"""Gap-free row numbers and running totals in a total order, without a single-partition window.
 
 ``row_number().over(Window.orderBy(...))`` moves every row to one task. Here the
 rows are range-partitioned and sorted by the order keys instead; every row
@@ -32,6 +32,29 @@ def _order_column(c: Column | str) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
 
 
+def _freeze_in_order(df: DataFrame, order_by: Sequence[Column | str], columns: list[str], label: str) -> DataFrame:
+    """Sort, tag each row with (partition, index inside partition) and write the result once."""
+    spark = df.sparkSession
+    tagged = df.orderBy(*[_order_column(c) for c in order_by]).select(
+        *columns,
+        F.spark_partition_id().alias(_PART),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias(_LOCAL),
+    )
+    path = scratch_path(spark, label)
+    tagged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _partition_offsets(frozen: DataFrame, amount: Column) -> DataFrame:
+    """One row per partition: the total ``amount`` of all partitions before it."""
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        frozen.groupBy(_PART)
+        .agg(amount.alias("__total"))
+        .select(_PART, F.coalesce(F.sum("__total").over(before), F.lit(0)).alias(_OFFSET))
+    )
+
+
 def assign_ordered_id(
     df: DataFrame,
     order_by: Sequence[Column | str],
@@ -46,28 +69,38 @@ def assign_ordered_id(
     arbitrary order, so the keys should make rows unique unless tied rows are
     identical. The result does not depend on how the input is partitioned.
     """
-    spark = df.sparkSession
     columns = [c for c in df.columns if c != name]
-    tagged = df.orderBy(*[_order_column(c) for c in order_by]).select(
-        *columns,
-        F.spark_partition_id().alias(_PART),
-        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias(_LOCAL),
+    frozen = _freeze_in_order(df, order_by, columns, label)
+    offsets = _partition_offsets(frozen, F.count(F.lit(1)))
+    return frozen.join(F.broadcast(offsets), _PART).select(
+        *columns, (F.col(_OFFSET) + F.col(_LOCAL) + F.lit(1)).cast("bigint").alias(name)
     )
-    path = scratch_path(spark, label)
-    tagged.write.mode("errorifexists").parquet(path)
-    frozen = spark.read.parquet(path)
 
-    # One row per partition: the number of rows before it.
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        frozen.groupBy(_PART)
-        .agg(F.count(F.lit(1)).alias("__rows"))
-        .select(_PART, F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias(_OFFSET))
-    )
-    numbered = frozen.join(F.broadcast(offsets), _PART).select(
-        *columns, (F.col(_OFFSET) + F.col(_LOCAL) + F.lit(1)).cast("bigint").alias(name)
+
+def assign_running_total(
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    weight: str,
+    name: str,
+    *,
+    label: str = "running_total",
+) -> DataFrame:
+    """Add ``name`` = sum of ``weight`` over all rows up to and including this one in ``order_by`` order.
+
+    Used on aggregated tables (a value and its multiplicity), where it turns
+    multiplicities into rank ranges. The order should be unique. The running
+    sum inside a partition is a window over partitions that range
+    partitioning has already balanced.
+    """
+    columns = [c for c in df.columns if c != name]
+    frozen = _freeze_in_order(df, order_by, columns, label)
+    offsets = _partition_offsets(frozen, F.sum(weight))
+    inside = Window.partitionBy(_PART).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        frozen.withColumn("__inside", F.sum(weight).over(inside))
+        .join(F.broadcast(offsets), _PART)
+        .select(*columns, (F.col(_OFFSET) + F.col("__inside")).alias(name))
     )
-    return numbered
 
 
 def assign_position(df: DataFrame, position: str, name: str) -> DataFrame:

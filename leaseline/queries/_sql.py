@@ -77,3 +77,35 @@ SELECT CAST(row_number() OVER (ORDER BY {CLEAN_ORDER}) AS BIGINT) AS listing_id,
        bedrooms, bathrooms, parking_spaces, agency_name, amenities, listing_description
 FROM ({CLEAN_ROWS}) c
 """
+
+# Star schema over rentals_loaded.
+TYPE_DIMENSION = """
+SELECT CAST(row_number() OVER (ORDER BY property_type) AS BIGINT) AS property_type_id, property_type
+FROM (SELECT DISTINCT property_type FROM rentals_loaded WHERE property_type IS NOT NULL)
+"""
+
+SUBURB_DIMENSION = """
+SELECT CAST(row_number() OVER (ORDER BY state ASC NULLS FIRST, suburb ASC NULLS FIRST) AS BIGINT) AS suburb_id,
+       suburb, state
+FROM (SELECT DISTINCT suburb, state FROM rentals_loaded)
+"""
+
+FACT = f"""
+SELECT l.listing_id, s.suburb_id, t.property_type_id, l.postcode, l.latitude, l.longitude, l.price_aud,
+       l.bedrooms, l.bathrooms, l.parking_spaces, l.agency_name, l.amenities, l.loaded_at
+FROM rentals_loaded l
+LEFT JOIN ({SUBURB_DIMENSION}) s ON l.suburb = s.suburb AND l.state = s.state
+LEFT JOIN ({TYPE_DIMENSION}) t ON l.property_type = t.property_type
+"""
+
+RESOLVED = f"""
+SELECT f.listing_id, s.suburb, s.state, f.price_aud
+FROM ({FACT}) f JOIN ({SUBURB_DIMENSION}) s ON f.suburb_id = s.suburb_id
+"""
+
+MART = f"""
+SELECT suburb, state, count(*) AS total_listings, avg(price_aud) AS avg_price,
+       min(price_aud) AS min_price, max(price_aud) AS max_price
+FROM ({RESOLVED}) r
+GROUP BY suburb, state
+"""
