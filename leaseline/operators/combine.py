@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def one_row(values: Mapping[str, DataFrame]) -> DataFrame:
-    """One row with a BIGINT column per entry, each taken from a one-row, one-column aggregate.
+def one_row(*aggregates: DataFrame, value_type: str = "bigint") -> DataFrame:
+    """One row holding every column of the given one-row aggregates (names must be distinct).
 
-    The aggregates are stacked as (name, value) rows and folded by a global
+    The values are stacked as (name, value) rows and folded by a global
     aggregate, so the plan holds unions and aggregates only.
     """
+    names: list[str] = []
     stacked = None
-    for name, df in values.items():
-        part = df.select(F.lit(name).alias("__name"), F.col(df.columns[0]).cast("bigint").alias("__value"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    return stacked.agg(*[F.max(F.when(F.col("__name") == name, F.col("__value"))).alias(name) for name in values])
+    for df in aggregates:
+        for c in df.columns:
+            names.append(c)
+            part = df.select(F.lit(c).alias("__name"), F.col(c).cast(value_type).alias("__value"))
+            stacked = part if stacked is None else stacked.unionByName(part)
+    if len(set(names)) != len(names):
+        raise ValueError(f"column names repeat across aggregates: {names}")
+    return stacked.agg(*[F.max(F.when(F.col("__name") == n, F.col("__value"))).alias(n) for n in names])

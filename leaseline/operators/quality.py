@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from leaseline import settings
+from leaseline.operators.combine import one_row
 
 
 class GateFailure(ValueError):
@@ -129,9 +130,7 @@ def check_volume(raw: DataFrame, clean: DataFrame, max_removal_pct: float = sett
     ``pct_removed`` = removed / raw x 100, unrounded, NULL when raw is 0.
     ``passed`` needs clean rows and a percent not above the limit (the limit itself passes).
     """
-    raw_count = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    clean_count = clean.agg(F.count(F.lit(1)).alias("clean_rows"))
-    both = raw_count.crossJoin(clean_count)
+    both = one_row(raw.agg(F.count(F.lit(1)).alias("raw_rows")), clean.agg(F.count(F.lit(1)).alias("clean_rows")))
     pct = F.try_divide((F.col("raw_rows") - F.col("clean_rows")).cast("double"), F.col("raw_rows").cast("double")) * 100
     return both.select(
         "raw_rows",

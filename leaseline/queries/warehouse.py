@@ -265,15 +265,13 @@ def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     used_keys = models.fact.filter(F.col("suburb_id").isNotNull()).select("suburb_id").distinct()
     counts = one_row(
-        {
-            "source_rows": loaded.agg(F.count(F.lit(1))),
-            "fact_rows": fact_counts.select("fact_rows"),
-            "suburb_rows": models.suburbs.agg(F.count(F.lit(1))),
-            "mart_rows": models.mart.agg(F.count(F.lit(1))),
-            "mart_listings": models.mart.agg(F.coalesce(F.sum("total_listings"), F.lit(0))),
-            "null_suburb_keys": fact_counts.select("null_suburb_keys"),
-            "used_keys": used_keys.agg(F.count(F.lit(1))),
-        }
+        loaded.agg(F.count(F.lit(1)).alias("source_rows")),
+        fact_counts,
+        models.suburbs.agg(F.count(F.lit(1)).alias("suburb_rows")),
+        models.mart.agg(
+            F.count(F.lit(1)).alias("mart_rows"), F.coalesce(F.sum("total_listings"), F.lit(0)).alias("mart_listings")
+        ),
+        used_keys.agg(F.count(F.lit(1)).alias("used_keys")),
     )
     return counts.select(
         "source_rows",
