@@ -47,6 +47,28 @@ def run_validation_gates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.validation_report(cleaning.clean_rows(feed, keep=()), feed)
 
 
+RUN_VALIDATION_GATES_SQL = f"""
+WITH n AS (
+  SELECT count(*) AS clean_rows,
+         count(*) FILTER (WHERE price_aud <= 0) AS price_not_positive,
+         count(*) FILTER (WHERE bedrooms > 8) AS bedrooms_over_8,
+         count(*) FILTER (WHERE parking_spaces > 5) AS parking_over_5,
+         count(*) FILTER (WHERE latitude IS NULL OR isnan(latitude) OR longitude IS NULL OR isnan(longitude))
+           AS missing_coordinates,
+         (SELECT count(*) FROM listing_feed) AS raw_rows
+  FROM ({_sql.CLEAN_ROWS}) c)
+SELECT 'non_empty' AS "check", CAST(clean_rows AS DOUBLE) AS value, clean_rows > 0 AS passed FROM n
+UNION ALL SELECT 'price_not_positive', CAST(price_not_positive AS DOUBLE), price_not_positive = 0 FROM n
+UNION ALL SELECT 'bedrooms_over_8', CAST(bedrooms_over_8 AS DOUBLE), bedrooms_over_8 = 0 FROM n
+UNION ALL SELECT 'parking_over_5', CAST(parking_over_5 AS DOUBLE), parking_over_5 = 0 FROM n
+UNION ALL SELECT 'missing_coordinates', CAST(missing_coordinates AS DOUBLE), missing_coordinates = 0 FROM n
+UNION ALL SELECT 'removal_pct',
+       CASE WHEN raw_rows = 0 THEN NULL ELSE CAST(raw_rows - clean_rows AS DOUBLE) / raw_rows * 100 END,
+       coalesce(clean_rows > 0 AND raw_rows > 0 AND CAST(raw_rows - clean_rows AS DOUBLE) / raw_rows * 100 <= 20, false)
+FROM n
+"""
+
+
 def load_rentals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the feed, conform and stamp it, replace the warehouse table and return the stored rows."""
     feed = read_folder_table(spark, tables_dir, FEED_TABLE)
@@ -75,6 +97,31 @@ def model_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.model_tests(star.build_models(loaded))
 
 
+def _model_tests_sql() -> str:
+    models = {
+        settings.STAGING_MODEL: "rentals_loaded",
+        settings.TYPE_DIMENSION_MODEL: f"({_sql.TYPE_DIMENSION})",
+        settings.SUBURB_DIMENSION_MODEL: f"({_sql.SUBURB_DIMENSION})",
+        settings.FACT_MODEL: f"({_sql.FACT})",
+        settings.MART_MODEL: f"({_sql.MART})",
+    }
+    parts = []
+    for model, column, test in settings.MODEL_TESTS:
+        source = models[model]
+        if test == "not_null":
+            failures = f"SELECT count(*) FILTER (WHERE {column} IS NULL) AS n FROM {source} m"
+        else:
+            failures = f"SELECT count(*) AS n FROM (SELECT {column} FROM {source} m WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1)"
+        parts.append(
+            f"SELECT '{model}' AS model, '{column}' AS column_name, '{test}' AS test, CAST(n AS BIGINT) AS failures, "
+            f"n = 0 AS passed FROM ({failures})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+MODEL_TESTS_SQL = _model_tests_sql()
+
+
 def full_refresh_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole refresh on the feed and return the report of every check that ran."""
     feed = read_raw_listings(read_folder_table(spark, tables_dir, FEED_TABLE))
