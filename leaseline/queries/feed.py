@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leaseline import settings
 from leaseline.functions import dollar_amount, first_digit_run
 from leaseline.operators import cleaning as ops
-from leaseline.operators import profiling, quality
+from leaseline.operators import feed_health, profiling, quality
 from leaseline.operators.dedup import collapse_copies
 from leaseline.plans import cleaning as plans
 from leaseline.queries import _sql
@@ -300,3 +300,42 @@ SELECT raw_rows, clean_rows, raw_rows - clean_rows AS removed_rows,
        coalesce(clean_rows > 0 AND raw_rows > 0 AND CAST(raw_rows - clean_rows AS DOUBLE) / raw_rows * 100 <= 20, false) AS passed
 FROM (SELECT (SELECT count(*) FROM listing_feed) AS raw_rows, (SELECT count(*) FROM ({_sql.CLEAN_ROWS})) AS clean_rows)
 """
+
+
+def late_capture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery day: feed lines, lines captured two or more days before delivery, and lines without a capture time."""
+    return feed_health.late_captures(_feed(spark, tables_dir))
+
+
+LATE_CAPTURE_REPORT_SQL = r"""
+WITH d AS (
+  SELECT CASE WHEN regexp_extract(source_file, '([0-9]{4})/([0-9]{3})/', 1) <> ''
+              THEN make_date(CAST(regexp_extract(source_file, '([0-9]{4})/([0-9]{3})/', 1) AS INTEGER), 1, 1)
+                   + CAST(CAST(regexp_extract(source_file, '([0-9]{4})/([0-9]{3})/', 2) AS INTEGER) - 1 AS INTEGER)
+         END AS delivery_date,
+         scraped_at
+  FROM listing_feed),
+l AS (
+  SELECT delivery_date,
+         CAST((delivery_date - DATE '1970-01-01') - floor(epoch(scraped_at) / 86400) AS INTEGER) AS days_late
+  FROM d)
+SELECT delivery_date, count(*) AS lines, count(*) FILTER (WHERE days_late >= 2) AS late_lines,
+       count(*) FILTER (WHERE days_late IS NULL) AS unknown_capture, max(days_late) AS max_days_late
+FROM l GROUP BY delivery_date
+"""
+
+
+def repeated_advert_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated adverts (same advert text and capture time) whose displayed price changed between copies."""
+    return feed_health.repeated_price_changes(_feed(spark, tables_dir))
+
+
+_REPEAT_KEYS = ", ".join([c for c in settings.FEED_ADVERT_COLUMNS if c != "price_display"] + ["scraped_at"])
+
+REPEATED_ADVERT_PRICE_CHANGES_SQL = f"""
+SELECT min(first_row) AS source_row, CAST(sum(n) AS BIGINT) AS copies, count(*) AS prices
+FROM (SELECT {_REPEAT_KEYS}, price_display, min(source_row) AS first_row, count(*) AS n
+      FROM listing_feed GROUP BY ALL)
+GROUP BY {_REPEAT_KEYS}
+HAVING count(*) > 1
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaseline import settings
-from leaseline.operators import profiling, quality, reports, star
+from leaseline.operators import feed_health, profiling, quality, reports, star
 from leaseline.operators.combine import one_row
 from leaseline.operators.loading import conform_schema, stamp_loaded_at as stamp
 from leaseline.operators.ordering import assign_ordered_id
@@ -374,3 +374,16 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_suburbs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings and an approximate count of distinct suburbs per state (HyperLogLog++)."""
     return profiling.approx_distinct_per_group(_loaded(spark, tables_dir), "state", "suburb")
+
+
+def suburb_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suburb names that occur in more than one state (kept apart by the suburb dimension), with listings."""
+    return feed_health.names_in_several_groups(_loaded(spark, tables_dir))
+
+
+SUBURB_NAME_COLLISIONS_SQL = """
+SELECT suburb, count(*) AS states, CAST(sum(n) AS BIGINT) AS listings
+FROM (SELECT suburb, state, count(*) AS n FROM rentals_loaded
+      WHERE suburb IS NOT NULL AND state IS NOT NULL GROUP BY suburb, state)
+GROUP BY suburb HAVING count(*) > 1
+"""
