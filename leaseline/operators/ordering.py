@@ -61,6 +61,7 @@ def assign_ordered_id(
     name: str,
     *,
     label: str = "ordered_id",
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``name`` = 1..N (BIGINT, no gaps) following ``order_by`` ascending, NULLs first.
 
@@ -68,13 +69,22 @@ def assign_ordered_id(
     Spark sort. Rows tied on every key receive consecutive numbers in an
     arbitrary order, so the keys should make rows unique unless tied rows are
     identical. The result does not depend on how the input is partitioned.
+
+    With ``materialize`` the numbered rows are written too, so tables read
+    many times (dimensions) are plain scans whose size is known from metadata.
     """
     columns = [c for c in df.columns if c != name]
     frozen = _freeze_in_order(df, order_by, columns, label)
     offsets = _partition_offsets(frozen, F.count(F.lit(1)))
-    return frozen.join(F.broadcast(offsets), _PART).select(
+    numbered = frozen.join(F.broadcast(offsets), _PART).select(
         *columns, (F.col(_OFFSET) + F.col(_LOCAL) + F.lit(1)).cast("bigint").alias(name)
     )
+    if not materialize:
+        return numbered
+    spark = df.sparkSession
+    path = scratch_path(spark, f"{label}_numbered")
+    numbered.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def assign_running_total(

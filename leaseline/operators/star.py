@@ -29,7 +29,9 @@ def stage_listings(loaded: DataFrame) -> DataFrame:
 def property_type_dimension(staged: DataFrame) -> DataFrame:
     """Distinct non-NULL property types numbered 1..n in ascending (UTF-8 byte) order."""
     types = staged.select("property_type").filter(F.col("property_type").isNotNull()).distinct()
-    return assign_ordered_id(types, ["property_type"], "property_type_id", label="dim_property_types").select(
+    return assign_ordered_id(
+        types, ["property_type"], "property_type_id", label="dim_property_types", materialize=True
+    ).select(
         "property_type_id", "property_type"
     )
 
@@ -37,7 +39,9 @@ def property_type_dimension(staged: DataFrame) -> DataFrame:
 def suburb_dimension(staged: DataFrame) -> DataFrame:
     """Distinct (suburb, state) pairs, NULLs included, numbered 1..n by state then suburb (NULLs first)."""
     pairs = staged.select("suburb", "state").distinct()
-    return assign_ordered_id(pairs, ["state", "suburb"], "suburb_id", label="dim_suburbs").select(
+    return assign_ordered_id(
+        pairs, ["state", "suburb"], "suburb_id", label="dim_suburbs", materialize=True
+    ).select(
         "suburb_id", "suburb", "state"
     )
 
@@ -109,7 +113,10 @@ def build_models(loaded: DataFrame) -> StarSchema:
     """Build staging, both dimensions, the fact and the mart from one warehouse table.
 
     Dimension sizes are counted once (metadata reads of their written tables)
-    and passed to the joins, which broadcast them when they are small.
+    and passed to the joins, which broadcast them when they are small. The
+    mart is aggregated from the suburb-keyed rows: the fact's type key comes
+    from a left join on a unique key, which neither adds nor drops rows, and
+    the mart never reads it, so that join is left out of the mart's plan.
     """
     staged = stage_listings(loaded)
     types = property_type_dimension(staged)
@@ -117,5 +124,25 @@ def build_models(loaded: DataFrame) -> StarSchema:
     n_types, n_suburbs = row_count(types), row_count(suburbs)
     keyed = attach_suburb_key(staged, suburbs, suburb_rows=n_suburbs)
     fact = attach_property_type_key(keyed, types, type_rows=n_types).select(*FACT_COLUMNS)
-    mart = suburb_price_summary(fact, suburbs, suburb_rows=n_suburbs)
+    mart = suburb_price_summary(keyed, suburbs, suburb_rows=n_suburbs)
     return StarSchema(staged, types, suburbs, fact, mart)
+
+
+def suburb_models(loaded: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Suburb dimension, suburb-keyed staged rows and the mart, without the type dimension.
+
+    For questions that only need suburb keys (the mart, rent by state), this
+    skips numbering and joining property types.
+    """
+    staged = stage_listings(loaded)
+    suburbs = suburb_dimension(staged)
+    n_suburbs = row_count(suburbs)
+    keyed = attach_suburb_key(staged, suburbs, suburb_rows=n_suburbs)
+    return suburbs, keyed, suburb_price_summary(keyed, suburbs, suburb_rows=n_suburbs)
+
+
+def type_models(loaded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Property type dimension and type-keyed staged rows, without the suburb dimension."""
+    staged = stage_listings(loaded)
+    types = property_type_dimension(staged)
+    return types, attach_property_type_key(staged, types, type_rows=row_count(types))

@@ -207,8 +207,7 @@ SUBURB_DIMENSION_SQL = _sql.SUBURB_DIMENSION
 
 def attach_suburb_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing's suburb key (NULL when suburb or state is NULL)."""
-    staged = star.stage_listings(_loaded(spark, tables_dir))
-    return star.attach_suburb_key(staged, star.suburb_dimension(staged)).select("listing_id", "suburb_id")
+    return star.suburb_models(_loaded(spark, tables_dir))[1].select("listing_id", "suburb_id")
 
 
 ATTACH_SUBURB_KEY_SQL = f"""
@@ -219,9 +218,7 @@ LEFT JOIN ({_sql.SUBURB_DIMENSION}) s ON l.suburb = s.suburb AND l.state = s.sta
 
 def attach_property_type_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing's property type key (NULL when its type is NULL)."""
-    staged = star.stage_listings(_loaded(spark, tables_dir))
-    keyed = star.attach_property_type_key(staged, star.property_type_dimension(staged))
-    return keyed.select("listing_id", "property_type_id")
+    return star.type_models(_loaded(spark, tables_dir))[1].select("listing_id", "property_type_id")
 
 
 ATTACH_PROPERTY_TYPE_KEY_SQL = f"""
@@ -249,7 +246,7 @@ RESOLVE_SUBURB_SQL = _sql.RESOLVED
 
 def suburb_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship mart: listings and mean, lowest and highest weekly rent per (suburb, state)."""
-    return star.build_models(_loaded(spark, tables_dir)).mart
+    return star.suburb_models(_loaded(spark, tables_dir))[2]
 
 
 SUBURB_PRICE_SUMMARY_SQL = _sql.MART
@@ -306,8 +303,8 @@ FROM c
 
 def avg_rent_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard: mean weekly rent and listings per state over resolved facts."""
-    models = star.build_models(_loaded(spark, tables_dir))
-    return reports.avg_rent_by_state(models.fact, models.suburbs)
+    suburbs, keyed, _ = star.suburb_models(_loaded(spark, tables_dir))
+    return reports.avg_rent_by_state(keyed, suburbs)
 
 
 AVG_RENT_BY_STATE_SQL = f"""
@@ -317,8 +314,8 @@ SELECT state, avg(price_aud) AS avg_price, count(*) AS listings FROM ({_sql.RESO
 
 def property_type_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard: listings and share of listings per property type."""
-    models = star.build_models(_loaded(spark, tables_dir))
-    return reports.property_type_distribution(models.fact, models.property_types)
+    types, keyed = star.type_models(_loaded(spark, tables_dir))
+    return reports.property_type_distribution(keyed, types)
 
 
 PROPERTY_TYPE_DISTRIBUTION_SQL = f"""
@@ -330,7 +327,7 @@ GROUP BY t.property_type
 
 def top_suburbs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard: the ten suburbs with the highest average weekly rent."""
-    return reports.top_suburbs(star.build_models(_loaded(spark, tables_dir)).mart, 10)
+    return reports.top_suburbs(star.suburb_models(_loaded(spark, tables_dir))[2], 10)
 
 
 TOP_SUBURBS_SQL = f"""
