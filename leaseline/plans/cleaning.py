@@ -26,7 +26,7 @@ from leaseline.operators.cleaning import (
     select_rename,
 )
 from leaseline.operators.dedup import drop_duplicates
-from leaseline.operators.ordering import assign_ordered_id
+from leaseline.operators.ordering import assign_ordered_id, assign_running_total
 
 # The feed column that stands for file order; it is unique per line.
 POSITION = "source_row"
@@ -77,6 +77,11 @@ def clean_rows(
     return accepted_rows(standardise_rows(feed, aliases, price_mode=price_mode, keep=keep))
 
 
+def _listing_order() -> list[str]:
+    """State, suburb, type and price, then the other clean columns in output order."""
+    return list(settings.LISTING_ORDER) + [c for c in settings.CLEAN_VALUE_COLUMNS if c not in settings.LISTING_ORDER]
+
+
 def number_listings(rows: DataFrame, name: str = "listing_id", tiebreak: str | None = POSITION) -> DataFrame:
     """Number clean rows 1..N by state, suburb, type and price, then the other clean columns.
 
@@ -84,9 +89,7 @@ def number_listings(rows: DataFrame, name: str = "listing_id", tiebreak: str | N
     so that a large group of identical rows can still be split across tasks;
     identical rows are interchangeable, so it does not change the result.
     """
-    order = list(settings.LISTING_ORDER) + [
-        c for c in settings.CLEAN_VALUE_COLUMNS if c not in settings.LISTING_ORDER
-    ]
+    order = _listing_order()
     if tiebreak and tiebreak in rows.columns:
         order.append(tiebreak)
     numbered = assign_ordered_id(rows, order, name, label="listing_id")
@@ -103,8 +106,23 @@ def clean_listings(feed: DataFrame, aliases: DataFrame | None = None, *, price_m
 
 
 def dedup_clean_listings(feed: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
-    """Production cleaning, then one row per group of identical listings (smallest id kept)."""
-    return drop_duplicates(clean_listings(feed, aliases), id_column="listing_id")
+    """Production cleaning, then one row per group of identical listings, keeping the group's smallest id.
+
+    Identical listings receive consecutive ids, so a group's smallest id is
+    one more than the number of clean rows ordered before it. Copies are
+    therefore counted first (map-side, so a group holding a third of the feed
+    costs one row per task), and only the distinct listings are sorted, with
+    a running total of copies giving each group its id. The ids equal those
+    of :func:`clean_listings`, gaps included.
+    """
+    groups = clean_rows(feed, aliases, keep=()).groupBy(*settings.CLEAN_VALUE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("__copies")
+    )
+    ranked = assign_running_total(groups, _listing_order(), "__copies", "__through", label="dedup_listing_id")
+    return ranked.select(
+        (F.col("__through") - F.col("__copies") + 1).cast("bigint").alias("listing_id"),
+        *settings.CLEAN_VALUE_COLUMNS,
+    )
 
 
 # Removal rules in the order cleaning applies them: (reason, condition that removes the line).

@@ -8,7 +8,6 @@ over tables registered under their names; tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leaseline.operators.ordering import assign_ordered_id
 from leaseline.plans import cleaning as plans
@@ -121,7 +120,3 @@ ASSIGN_SOURCE_ORDER_ID_SQL = """
 SELECT source_row, CAST(row_number() OVER (ORDER BY source_row) AS BIGINT) AS position
 FROM listing_feed
 """
-
-
-def _column_view(df: DataFrame, *columns: str) -> DataFrame:
-    return df.select("source_row", *[F.col(c) for c in columns])

@@ -84,14 +84,3 @@ FACT_COLUMNS: tuple[str, ...] = (
     "amenities",
     "loaded_at",
 )
-
-MART_SCHEMA = _struct(
-    [
-        ("suburb", StringType()),
-        ("state", StringType()),
-        ("total_listings", LongType()),
-        ("avg_price", DoubleType()),
-        ("min_price", LongType()),
-        ("max_price", LongType()),
-    ]
-)

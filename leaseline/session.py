@@ -9,7 +9,6 @@ only acceptable because such a session has no other machines.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -88,12 +87,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def stable_path(spark: SparkSession, *parts: str) -> str:
     """A fixed path under the shared root, the same in every run (for tables that reruns replace)."""
     return "/".join([shared_root(spark), "leaseline", *parts])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaseline import settings
-from leaseline.schemas import FEED_TEXT_SCHEMA
 
 # CSV options that round-trip text exactly: RFC 4180 quoting with doubled
 # quotes, records spanning lines, and no trimming of padded fields.
@@ -51,8 +50,3 @@ def read_feed_csv(spark: SparkSession, path: str, *, infer: bool = False, multil
         f"`{c}` {'BIGINT' if c == 'source_row' else 'STRING'}" for c in header
     )
     return reader.schema(text_schema).csv(path)
-
-
-def feed_csv_schema() -> str:
-    """DDL of a feed CSV holding source_row and the fifteen advert columns."""
-    return FEED_TEXT_SCHEMA.simpleString()

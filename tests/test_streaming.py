@@ -5,7 +5,6 @@ Feed files here are made up for the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from leaseline import settings
 from leaseline.plans.cleaning import clean_rows
