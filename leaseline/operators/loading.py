@@ -1,4 +1,4 @@
-"""Conforming listings to the warehouse contract and stamping the load instant."""
+"""Conforming listings to the warehouse schema and stamping the load instant."""
 
 from __future__ import annotations
 
@@ -18,9 +18,9 @@ def conform_schema(
     schema: StructType = CONFORMED_SCHEMA,
     not_null: tuple[str, ...] = settings.INTEGER_COLUMNS,
 ) -> DataFrame:
-    """Project the contract columns in order and cast them; other columns are dropped.
+    """Project the warehouse columns in order and cast them; other columns are dropped.
 
-    Fails, naming every missing column, when a contract column is absent
+    Fails, naming every missing column, when a warehouse column is absent
     (names are case-sensitive), and fails when a ``not_null`` column holds a
     NULL. The NULL check is one pruned aggregate over those columns, run
     before anything is written, so a failed load leaves earlier output intact.

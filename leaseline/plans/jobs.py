@@ -120,7 +120,7 @@ def load_rentals_job(clean: DataFrame, database: str, table: str = settings.LOAD
     """Conform clean listings to the warehouse schema, stamp one load instant and replace the table.
 
     Fails before writing (so the table keeps its earlier rows) when a
-    contract column is missing or an integer column holds NULL. Returns the
+    warehouse column is missing or an integer column holds NULL. Returns the
     stored table.
     """
     conformed = conform_schema(clean)
@@ -131,7 +131,7 @@ def load_rentals_job(clean: DataFrame, database: str, table: str = settings.LOAD
 
 
 def load_listings_table(loaded: DataFrame, database: str, table: str = settings.LOADED_TABLE, *, location: str | None = None) -> DataFrame:
-    """Load warehouse rows (their fourteen contract columns) under a fixed schema; one row ``stored_rows``."""
+    """Load warehouse rows (their fourteen warehouse columns) under a fixed schema; one row ``stored_rows``."""
     stored = load_rentals_job(loaded, database, table, location=location)
     return stored.agg(F.count(F.lit(1)).alias("stored_rows"))
 

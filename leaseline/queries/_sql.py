@@ -2,7 +2,7 @@
 
 DuckDB lacks Spark's ``initcap`` and trims more than U+0020 by default, so
 these fragments spell out the same rules. They exist only to write the
-reference statements kept beside each query.
+DuckDB statements kept beside each query.
 """
 
 from __future__ import annotations

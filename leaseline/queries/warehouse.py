@@ -42,7 +42,7 @@ FROM rentals_loaded
 
 
 def conform_loaded_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fourteen contract columns cast to warehouse types (fails on missing columns or NULL integers)."""
+    """The fourteen warehouse columns cast to warehouse types (fails on missing columns or NULL integers)."""
     return conform_schema(_loaded(spark, tables_dir))
 
 

@@ -50,7 +50,7 @@ CLEAN_SCHEMA = _struct(
     ]
 )
 
-# The fourteen-column warehouse contract: integers widened to BIGINT.
+# The fourteen warehouse columns: integers widened to BIGINT.
 CONFORMED_SCHEMA = _struct(
     [
         (f.name, LongType() if isinstance(f.dataType, IntegerType) else f.dataType)

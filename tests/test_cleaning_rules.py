@@ -160,3 +160,18 @@ def test_experiments_keep_text_and_drop_repeats(spark):
     semantic = sorted(r["listing_id"] for r in cleaning.clean_semantic(feed).collect())
     assert minimal == [1, 3, 4]
     assert semantic == [1, 5]
+
+
+def test_map_values_recodes_and_passes_others_through(spark):
+    from leaseline.operators.cleaning import map_values
+
+    df = spark.createDataFrame([("VICTORIA",), ("VIC",), ("AU",), (None,)], "state string")
+    got = [r["state"] for r in map_values(df, "state", {"VICTORIA": "VIC", "VIC": "VIC"}).collect()]
+    assert got == ["VIC", "VIC", "AU", None]
+
+
+def test_identity_mapping_adds_nothing_to_the_plan(spark):
+    from leaseline.operators.cleaning import map_values
+
+    df = spark.createDataFrame([("VIC",)], "state string")
+    assert map_values(df, "state", {c: c for c in settings.STATE_CODES}) is df
