@@ -75,18 +75,22 @@ GATE_STAGES: tuple[tuple[str, str], ...] = (
 )
 
 
-def validation_report(clean: DataFrame, raw: DataFrame, max_removal_pct: float = settings.MAX_REMOVAL_PCT) -> DataFrame:
+def validation_report(clean: DataFrame, raw: DataFrame | int, max_removal_pct: float = settings.MAX_REMOVAL_PCT) -> DataFrame:
     """One row per gate check: ``check``, ``value`` (DOUBLE count or percent) and ``passed``.
 
     The clean table is scanned once for its row count and all four rule
-    counts; the raw table only for its row count.
+    counts; the raw table only for its row count, or not at all when ``raw``
+    is a count already taken (a raw CSV feed is costly to parse twice).
     """
     rules = business_rules()
     clean_counts = clean.agg(
         F.count(F.lit(1)).alias("clean_rows"),
         *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules],
     )
-    counts = one_row(clean_counts, raw.agg(F.count(F.lit(1)).alias("raw_rows")))
+    if isinstance(raw, int):
+        counts = clean_counts.withColumn("raw_rows", F.lit(raw).cast("bigint"))
+    else:
+        counts = one_row(clean_counts, raw.agg(F.count(F.lit(1)).alias("raw_rows")))
     pct = F.try_divide((F.col("raw_rows") - F.col("clean_rows")).cast("double"), F.col("raw_rows").cast("double")) * 100
     entries = [
         F.struct(F.lit("non_empty").alias("check"), F.col("clean_rows").cast("double").alias("value"), (F.col("clean_rows") > 0).alias("passed"))
@@ -271,7 +275,7 @@ def full_refresh(
     stored row count and the nineteen model tests.
     """
     run = clean_rentals_job(feed, clean_path)
-    gate_rows = {r["check"]: r for r in validation_report(run.clean, feed, max_removal_pct).collect()}
+    gate_rows = {r["check"]: r for r in validation_report(run.clean, run.raw_rows, max_removal_pct).collect()}
     outcome = RefreshOutcome()
     for stage in ("schema", "rules", "volume"):
         checks = [check for s, check in GATE_STAGES if s == stage]
