@@ -26,7 +26,7 @@ from leaseline.operators.cleaning import (
     select_rename,
 )
 from leaseline.operators.dedup import drop_duplicates
-from leaseline.operators.ordering import assign_ordered_id, assign_running_total
+from leaseline.operators.ordering import assign_ordered_id
 
 # The feed column that stands for file order; it is unique per line.
 POSITION = "source_row"
@@ -108,21 +108,14 @@ def clean_listings(feed: DataFrame, aliases: DataFrame | None = None, *, price_m
 def dedup_clean_listings(feed: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Production cleaning, then one row per group of identical listings, keeping the group's smallest id.
 
-    Identical listings receive consecutive ids, so a group's smallest id is
-    one more than the number of clean rows ordered before it. Copies are
-    therefore counted first (map-side, so a group holding a third of the feed
-    costs one row per task), and only the distinct listings are sorted, with
-    a running total of copies giving each group its id. The ids equal those
-    of :func:`clean_listings`, gaps included.
+    Ids come from the numbering of :func:`clean_listings` (so they have gaps);
+    the grouping is partial, so a group of copies holding a large share of the
+    feed is reduced to one row per task before it is shuffled. Counting copies
+    first and sorting only distinct listings would shuffle the wide rows a
+    third time (for the running total), which costs more unless most lines
+    are copies.
     """
-    groups = clean_rows(feed, aliases, keep=()).groupBy(*settings.CLEAN_VALUE_COLUMNS).agg(
-        F.count(F.lit(1)).alias("__copies")
-    )
-    ranked = assign_running_total(groups, _listing_order(), "__copies", "__through", label="dedup_listing_id")
-    return ranked.select(
-        (F.col("__through") - F.col("__copies") + 1).cast("bigint").alias("listing_id"),
-        *settings.CLEAN_VALUE_COLUMNS,
-    )
+    return drop_duplicates(clean_listings(feed, aliases), id_column="listing_id")
 
 
 # Removal rules in the order cleaning applies them: (reason, condition that removes the line).
