@@ -82,6 +82,9 @@ def load_listings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.load_listings_table(loaded, _database(spark, "leaseline_table_load"))
 
 
+LOAD_LISTINGS_TABLE_SQL = "SELECT count(*) AS stored_rows FROM rentals_loaded"
+
+
 def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish staging, dimensions, fact and mart from the warehouse table; return the mart table."""
     loaded = read_folder_table(spark, tables_dir, LOADED_TABLE)
