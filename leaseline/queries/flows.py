@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leaseline import settings
 from leaseline.operators import star
 from leaseline.plans import cleaning, jobs
-from leaseline.queries import _sql
+from leaseline.queries import _sql, warehouse
 from leaseline.schemas import FEED_TEXT_SCHEMA
 from leaseline.session import scratch_path, stable_path
 from leaseline.sources.catalog import ensure_database
@@ -137,6 +137,25 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.dashboard_refresh(read_folder_table(spark, tables_dir, LOADED_TABLE))
 
 
+DASHBOARD_REFRESH_SQL = f"""
+SELECT 'avg_rent_by_state' AS view, state AS item, CAST(NULL AS INTEGER) AS rank, avg_price, listings,
+       CAST(NULL AS DOUBLE) AS share, CAST(NULL AS BIGINT) AS max_price
+FROM ({warehouse.AVG_RENT_BY_STATE_SQL})
+UNION ALL
+SELECT 'property_type_distribution', property_type, NULL, NULL, listings, share, NULL
+FROM ({warehouse.PROPERTY_TYPE_DISTRIBUTION_SQL})
+UNION ALL
+SELECT 'top_suburbs', concat_ws(', ', suburb, state), rank, avg_price, total_listings, NULL, NULL
+FROM ({warehouse.TOP_SUBURBS_SQL})
+UNION ALL
+SELECT 'avg_rent_by_bedrooms', CAST(bedrooms AS VARCHAR), NULL, avg_price, listings, NULL, NULL
+FROM ({warehouse.AVG_RENT_BY_BEDROOMS_SQL})
+UNION ALL
+SELECT 'scorecards', NULL, NULL, avg_price, total_listings, NULL, max_price
+FROM ({warehouse.SCORECARDS_SQL})
+"""
+
+
 def csv_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every feed line to a headered CSV folder and read it back under the all-text schema."""
     lines = read_raw_listings(read_folder_table(spark, tables_dir, FEED_TABLE))
