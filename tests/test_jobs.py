@@ -137,3 +137,11 @@ def test_dashboard_refresh_stacks_five_views(spark, data_dir):
     loaded = read_folder_table(spark, f"{data_dir}/sf0.001", "rentals_loaded")
     views = {r["view"] for r in jobs.dashboard_refresh(loaded).select("view").distinct().collect()}
     assert views == {"avg_rent_by_state", "property_type_distribution", "top_suburbs", "avg_rent_by_bedrooms", "scorecards"}
+
+
+def test_single_line_csv_reads_with_splittable_option(spark):
+    feed = feed_of(spark, {}, {"suburb": "  padded  ", "description": 'say "hi", then go'})
+    path = scratch_path(spark, "test_csv_lines")
+    write_csv(feed, path)
+    back = read_feed_csv(spark, path, multiline=False)
+    assert sorted(back.collect()) == sorted(feed.collect())
