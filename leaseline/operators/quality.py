@@ -131,6 +131,11 @@ def check_volume(raw: DataFrame, clean: DataFrame, max_removal_pct: float = sett
     ``passed`` needs clean rows and a percent not above the limit (the limit itself passes).
     """
     both = one_row(raw.agg(F.count(F.lit(1)).alias("raw_rows")), clean.agg(F.count(F.lit(1)).alias("clean_rows")))
+    return volume_report(both, max_removal_pct)
+
+
+def volume_report(both: DataFrame, max_removal_pct: float = settings.MAX_REMOVAL_PCT) -> DataFrame:
+    """The volume gate row from one row of ``raw_rows`` and ``clean_rows`` counts."""
     pct = F.try_divide((F.col("raw_rows") - F.col("clean_rows")).cast("double"), F.col("raw_rows").cast("double")) * 100
     return both.select(
         "raw_rows",

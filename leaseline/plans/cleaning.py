@@ -66,6 +66,20 @@ def accepted_rows(rows: DataFrame) -> DataFrame:
     return display_case(rows)
 
 
+def accepted() -> Column:
+    """The production filters as one condition over standardised rows (NULL counts as failing)."""
+    limits = settings.ROOM_LIMITS
+    condition = (
+        F.col("property_type").isin(list(settings.ACCEPTED_PROPERTY_TYPES))
+        & (F.col("bedrooms") <= limits["bedrooms"])
+        & (F.col("parking_spaces") <= limits["parking_spaces"])
+        & F.col("price_aud").isNotNull()
+        & F.col("suburb").isNotNull()
+        & F.col("state").isNotNull()
+    )
+    return F.coalesce(condition, F.lit(False))
+
+
 def clean_rows(
     feed: DataFrame,
     aliases: DataFrame | None = None,

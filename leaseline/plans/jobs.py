@@ -21,7 +21,7 @@ from leaseline.operators import profiling, reports, star
 from leaseline.operators.combine import one_row
 from leaseline.operators.loading import conform_schema, stamp_loaded_at
 from leaseline.operators.quality import GateFailure, business_rules, check_unique
-from leaseline.plans.cleaning import clean_listings
+from leaseline.plans.cleaning import accepted, clean_listings, standardise_rows
 from leaseline.sources.catalog import ensure_database, materialize, replace_table
 from leaseline.sources.files import write_parquet
 
@@ -91,6 +91,12 @@ def validation_report(clean: DataFrame, raw: DataFrame | int, max_removal_pct: f
         counts = clean_counts.withColumn("raw_rows", F.lit(raw).cast("bigint"))
     else:
         counts = one_row(clean_counts, raw.agg(F.count(F.lit(1)).alias("raw_rows")))
+    return _gate_rows(counts, max_removal_pct)
+
+
+def _gate_rows(counts: DataFrame, max_removal_pct: float) -> DataFrame:
+    """Unfold one row of (clean_rows, rule counts, raw_rows) into one row per gate check."""
+    rules = business_rules()
     pct = F.try_divide((F.col("raw_rows") - F.col("clean_rows")).cast("double"), F.col("raw_rows").cast("double")) * 100
     entries = [
         F.struct(F.lit("non_empty").alias("check"), F.col("clean_rows").cast("double").alias("value"), (F.col("clean_rows") > 0).alias("passed"))
@@ -109,6 +115,23 @@ def validation_report(clean: DataFrame, raw: DataFrame | int, max_removal_pct: f
     return counts.select(F.inline(F.array(*entries)))
 
 
+def validation_report_one_scan(feed: DataFrame, max_removal_pct: float = settings.MAX_REMOVAL_PCT) -> DataFrame:
+    """The gate report computed in one pass over the feed: raw lines, clean lines and rule counts together.
+
+    Clean lines are the standardised lines that pass the production filters,
+    so the raw feed (costly to parse when it is CSV) is read once.
+    """
+    rows = standardise_rows(feed, keep=())
+    kept = accepted()
+    rules = business_rules()
+    counts = rows.agg(
+        F.count_if(kept).alias("clean_rows"),
+        *[F.count_if(kept & F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules],
+        F.count(F.lit(1)).alias("raw_rows"),
+    )
+    return _gate_rows(counts, max_removal_pct)
+
+
 def enforce_gates(report_rows: list) -> None:
     """Raise naming the first failed check in declared order."""
     order = {check: i for i, (_, check) in enumerate(GATE_STAGES)}

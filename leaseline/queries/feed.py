@@ -290,8 +290,9 @@ CHECK_COLUMNS_SQL = "\nUNION ALL\n".join(
 
 def check_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gate report: raw lines against clean rows and the percent removed (limit 20, inclusive)."""
-    feed = _feed(spark, tables_dir)
-    return quality.check_volume(feed, plans.clean_rows(feed, keep=()))
+    rows = plans.standardise_rows(_feed(spark, tables_dir), keep=())
+    counts = rows.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(plans.accepted()).alias("clean_rows"))
+    return quality.volume_report(counts)
 
 
 CHECK_VOLUME_SQL = f"""

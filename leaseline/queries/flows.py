@@ -40,11 +40,10 @@ CLEAN_RENTALS_JOB_SQL = _sql.CLEAN_LISTINGS
 def run_validation_gates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report of the schema, rule and volume gates on the cleaned feed (one row per check).
 
-    Gate counts do not depend on listing ids, so the clean rows are counted
-    without numbering them.
+    Gate counts do not depend on listing ids, so clean lines are counted
+    without numbering them, in the same single pass that counts raw lines.
     """
-    feed = read_folder_table(spark, tables_dir, FEED_TABLE)
-    return jobs.validation_report(cleaning.clean_rows(feed, keep=()), feed)
+    return jobs.validation_report_one_scan(read_folder_table(spark, tables_dir, FEED_TABLE))
 
 
 RUN_VALIDATION_GATES_SQL = f"""
