@@ -7,7 +7,7 @@ row per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseline.operators.joins import lookup_join
@@ -73,3 +73,34 @@ def scorecards(fact: DataFrame) -> DataFrame:
         F.max("price_aud").cast("bigint").alias("max_price"),
         F.count(F.lit(1)).alias("total_listings"),
     )
+
+
+def utc_month(instant: Column) -> Column:
+    """First day of the UTC calendar month of an instant, independent of the session time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+    return F.trunc(day, "month")
+
+
+def rent_by_month(lines: DataFrame, time_column: str = "scraped_at") -> DataFrame:
+    """Mean weekly rent and listings per state and capture month (UTC); lines without a capture time form their own month."""
+    return lines.groupBy("state", utc_month(F.col(time_column)).alias("month")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("price_aud").alias("avg_price"),
+    )
+
+
+def agency_share(listings: DataFrame) -> DataFrame:
+    """Listings per (state, agency) and their share of the state's listings (NULL agency is its own row).
+
+    Listings are counted per pair first; state totals come from those counts
+    and join back as a table of one row per state.
+    """
+    per_agency = listings.groupBy("state", "agency_name").agg(F.count(F.lit(1)).alias("listings"))
+    totals = per_agency.groupBy("state").agg(F.sum("listings").alias("__state_total"))
+    joined = lookup_join(per_agency, totals, ["state"], "left", salt_from=["agency_name"])
+    return joined.select(
+        "state",
+        "agency_name",
+        "listings",
+        (F.col("listings").cast("double") / F.col("__state_total")).alias("share"),
+    )

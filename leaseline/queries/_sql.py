@@ -31,14 +31,23 @@ ACCEPTED_TYPES = ", ".join(f"'{t}'" for t in settings.ACCEPTED_PROPERTY_TYPES)
 
 ADVERT_COLUMNS = ", ".join(settings.FEED_ADVERT_COLUMNS)
 
-# Per-line rules of production cleaning over listing_feed, before filtering.
-STANDARDISED_FEED = f"""
+UPPER_STATE = f"upper({trim('state')})"
+
+# State recoded through the alias table; spellings without an alias pass through.
+ALIASED_STATE = (
+    f"coalesce((SELECT a.state_code FROM state_aliases a WHERE a.alias = {UPPER_STATE}), {UPPER_STATE})"
+)
+
+
+def standardised_feed(carry: tuple[str, ...] = ("source_row",), state: str = UPPER_STATE) -> str:
+    """Per-line rules of production cleaning over listing_feed, before filtering."""
+    front = "".join(f"{c}, " for c in carry)
+    return f"""
 SELECT
-  source_row,
-  TRY_CAST(regexp_extract(price_display, '([0-9]+)', 1) AS INTEGER) AS price_aud,
+  {front}TRY_CAST(regexp_extract(price_display, '([0-9]+)', 1) AS INTEGER) AS price_aud,
   lower({trim('propertyType')}) AS property_type,
   {initcap(trim('suburb'))} AS suburb,
-  upper({trim('state')}) AS state,
+  {state} AS state,
   postcode,
   TRY_CAST(latitude AS DOUBLE) AS latitude,
   TRY_CAST(longitude AS DOUBLE) AS longitude,
@@ -51,17 +60,24 @@ SELECT
 FROM listing_feed
 """
 
-# Lines surviving production filters, with the type in display case (no ids).
-CLEAN_ROWS = f"""
-SELECT source_row, price_aud, {initcap('property_type')} AS property_type, suburb, state, postcode,
+
+def clean_rows(carry: tuple[str, ...] = ("source_row",), state: str = UPPER_STATE) -> str:
+    """Lines surviving production filters, with the type in display case (no ids)."""
+    front = "".join(f"{c}, " for c in carry)
+    return f"""
+SELECT {front}price_aud, {initcap('property_type')} AS property_type, suburb, state, postcode,
        latitude, longitude, bedrooms, bathrooms, parking_spaces, agency_name, amenities,
        listing_description
-FROM ({STANDARDISED_FEED}) s
+FROM ({standardised_feed(carry, state)}) s
 WHERE property_type IN ({ACCEPTED_TYPES})
   AND bedrooms <= 8 AND parking_spaces <= 5
   AND price_aud IS NOT NULL AND suburb IS NOT NULL AND state IS NOT NULL
 """
 
+
+STANDARDISED_FEED = standardised_feed()
+CLEAN_ROWS = clean_rows()
+
 CLEAN_ORDER = ", ".join(
     f"{c} ASC NULLS FIRST"
     for c in (
@@ -70,14 +86,18 @@ CLEAN_ORDER = ", ".join(
     )
 )
 
-# Production cleaning with listing ids.
-CLEAN_LISTINGS = f"""
+def clean_listings(state: str = UPPER_STATE) -> str:
+    """Production cleaning with listing ids."""
+    return f"""
 SELECT CAST(row_number() OVER (ORDER BY {CLEAN_ORDER}) AS BIGINT) AS listing_id,
        price_aud, property_type, suburb, state, postcode, latitude, longitude,
        bedrooms, bathrooms, parking_spaces, agency_name, amenities, listing_description
-FROM ({CLEAN_ROWS}) c
+FROM ({clean_rows(state=state)}) c
 """
 
+
+CLEAN_LISTINGS = clean_listings()
+
 # Star schema over rentals_loaded.
 TYPE_DIMENSION = """
 SELECT CAST(row_number() OVER (ORDER BY property_type) AS BIGINT) AS property_type_id, property_type

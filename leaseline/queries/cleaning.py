@@ -33,11 +33,7 @@ def clean_with_state_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.clean_listings(_feed(spark, tables_dir), aliases)
 
 
-CLEAN_WITH_STATE_ALIASES_SQL = _sql.CLEAN_LISTINGS.replace(
-    "upper(trim(state, ' ')) AS state",
-    "coalesce((SELECT a.state_code FROM state_aliases a WHERE a.alias = upper(trim(state, ' '))), "
-    "upper(trim(state, ' '))) AS state",
-)
+CLEAN_WITH_STATE_ALIASES_SQL = _sql.clean_listings(state=_sql.ALIASED_STATE)
 
 
 def dedup_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

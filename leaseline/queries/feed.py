@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leaseline import settings
 from leaseline.functions import dollar_amount, first_digit_run
 from leaseline.operators import cleaning as ops
-from leaseline.operators import feed_health, profiling, quality
+from leaseline.operators import feed_health, profiling, quality, reports
 from leaseline.operators.dedup import collapse_copies
 from leaseline.plans import cleaning as plans
 from leaseline.queries import _sql
@@ -340,3 +340,18 @@ FROM (SELECT {_REPEAT_KEYS}, price_display, min(source_row) AS first_row, count(
 GROUP BY {_REPEAT_KEYS}
 HAVING count(*) > 1
 """
+
+
+def monthly_rent_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean weekly rent and listings per state (recoded through the alias table) and UTC capture month of clean lines."""
+    aliases = read_folder_table(spark, tables_dir, ALIAS_TABLE)
+    lines = plans.clean_rows(_feed(spark, tables_dir), aliases, keep=("scraped_at",))
+    return reports.rent_by_month(lines)
+
+
+MONTHLY_RENT_BY_STATE_SQL = f"""
+SELECT state, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(epoch(scraped_at) / 86400) AS INTEGER)) AS DATE) AS month,
+       count(*) AS listings, avg(price_aud) AS avg_price
+FROM ({_sql.clean_rows(carry=("scraped_at",), state=_sql.ALIASED_STATE)}) c
+GROUP BY ALL
+"""

@@ -384,3 +384,16 @@ FROM (SELECT suburb, state, count(*) AS n FROM rentals_loaded
       WHERE suburb IS NOT NULL AND state IS NOT NULL GROUP BY suburb, state)
 GROUP BY suburb HAVING count(*) > 1
 """
+
+
+def agency_listing_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings per agency within each state, and the agency's share of that state's listings."""
+    return reports.agency_share(_loaded(spark, tables_dir))
+
+
+AGENCY_LISTING_SHARE_SQL = """
+SELECT state, agency_name, count(*) AS listings,
+       count(*) / sum(count(*)) OVER (PARTITION BY state) AS share
+FROM rentals_loaded
+GROUP BY state, agency_name
+"""
