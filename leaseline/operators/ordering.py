@@ -79,11 +79,14 @@ def assign_ordered_id(
     numbered = frozen.join(F.broadcast(offsets), _PART).select(
         *columns, (F.col(_OFFSET) + F.col(_LOCAL) + F.lit(1)).cast("bigint").alias(name)
     )
-    if not materialize:
-        return numbered
+    return _written(numbered, f"{label}_numbered") if materialize else numbered
+
+
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new scratch folder and return a scan of it."""
     spark = df.sparkSession
-    path = scratch_path(spark, f"{label}_numbered")
-    numbered.write.mode("errorifexists").parquet(path)
+    path = scratch_path(spark, label)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -94,23 +97,26 @@ def assign_running_total(
     name: str,
     *,
     label: str = "running_total",
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``name`` = sum of ``weight`` over all rows up to and including this one in ``order_by`` order.
 
     Used on aggregated tables (a value and its multiplicity), where it turns
     multiplicities into rank ranges. The order should be unique. The running
     sum inside a partition is a window over partitions that range
-    partitioning has already balanced.
+    partitioning has already balanced. With ``materialize`` the result is
+    written once, for callers that read it several times.
     """
     columns = [c for c in df.columns if c != name]
     frozen = _freeze_in_order(df, order_by, columns, label)
     offsets = _partition_offsets(frozen, F.sum(weight))
     inside = Window.partitionBy(_PART).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
+    totals = (
         frozen.withColumn("__inside", F.sum(weight).over(inside))
         .join(F.broadcast(offsets), _PART)
         .select(*columns, (F.col(_OFFSET) + F.col("__inside")).alias(name))
     )
+    return _written(totals, f"{label}_totals") if materialize else totals
 
 
 def assign_position(df: DataFrame, position: str, name: str) -> DataFrame:

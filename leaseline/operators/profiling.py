@@ -101,16 +101,88 @@ def _as_double(df: DataFrame, c: str) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+def _null_safe_on(columns: Sequence[str], keys: Sequence[str]) -> Column:
+    """Null-safe equality of ``columns`` with the renamed group ``keys`` of the other side."""
+    cond = None
+    for c, k in zip(columns, keys):
+        term = F.col(c).eqNullSafe(F.col(k))
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def exact_quantiles(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    probabilities: Sequence[float] = (0.25, 0.5, 0.75),
+    *,
+    label: str = "quantiles",
+) -> DataFrame:
+    """Per group: exact quantiles of ``value`` with linear interpolation between order statistics.
+
+    NULL and NaN values are ignored; groups with no value are absent. On
+    1, 2, 3, 4 the quartiles are 1.75, 2.5, 3.25. Nothing holds a group in
+    one task: values are counted per distinct value (map-side, so a group
+    holding a third of the rows shrinks to its distinct values), the counts
+    become rank ranges through a distributed running total, and each group's
+    needed ranks (two per probability) are picked by a join on the group.
+    Group keys match NULL to NULL.
+    """
+    groups = list(groups)
+    labels = [f"p{int(round(p * 100))}" for p in probabilities]
+    values = df.select(*groups, _as_double(df, value).alias("__v")).filter(F.col("__v").isNotNull())
+    histogram = values.groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__w"))
+    cumulative = assign_running_total(histogram, [*groups, "__v"], "__w", "__through", label=label, materialize=True)
+    # Per group: where its ranks start in the running total, and how many values it has.
+    # Group keys are renamed on the derived side so each join names its columns unambiguously.
+    keys = [f"__key{i}" for i in range(len(groups))]
+    spans = cumulative.groupBy(*groups).agg(
+        F.min(F.col("__through") - F.col("__w")).alias("__start"), F.sum("__w").alias("__n")
+    ).select(*[F.col(g).alias(k) for g, k in zip(groups, keys)], "__start", "__n")
+    ranked = cumulative.join(spans, _null_safe_on(groups, keys)).select(
+        *groups,
+        "__v",
+        (F.col("__through") - F.col("__w") - F.col("__start")).alias("__first"),
+        (F.col("__through") - F.col("__start") - 1).alias("__last"),
+    )
+    needed = spans.select(
+        *keys,
+        F.inline(
+            F.array(*[F.struct(F.lit(q).alias("__q"), ((F.col("__n") - 1) * F.lit(p)).alias("__pos")) for q, p in zip(labels, probabilities)])
+        ),
+    ).select(
+        *keys,
+        "__q",
+        (F.col("__pos") - F.floor("__pos")).alias("__frac"),
+        F.inline(F.array(
+            F.struct(F.lit("lo").alias("__side"), F.floor("__pos").alias("__rank")),
+            F.struct(F.lit("hi").alias("__side"), F.ceil("__pos").alias("__rank")),
+        )),
+    )
+    picked = ranked.join(
+        needed,
+        _null_safe_on(groups, keys) & F.col("__rank").between(F.col("__first"), F.col("__last")),
+    ).select(*groups, "__q", "__frac", "__side", "__v")
+    interpolated = (
+        picked.groupBy(*groups, "__q")
+        .agg(
+            F.max(F.when(F.col("__side") == "lo", F.col("__v"))).alias("__lo"),
+            F.max(F.when(F.col("__side") == "hi", F.col("__v"))).alias("__hi"),
+            F.max("__frac").alias("__frac"),
+        )
+        .select(*groups, "__q", (F.col("__lo") + (F.col("__hi") - F.col("__lo")) * F.col("__frac")).alias("__x"))
+    )
+    return interpolated.groupBy(*groups).agg(
+        *[F.max(F.when(F.col("__q") == q, F.col("__x"))).alias(q) for q in labels]
+    )
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Per column: count, mean, sample std, min, exact interpolated quantiles, max.
 
-    NULL and NaN are missing. Quantiles interpolate linearly between order
-    statistics (on 1, 2, 3, 4 the quartiles are 1.75, 2.5, 3.25).
-
-    They are exact without holding a column in one task: values are first
-    counted per distinct value (map-side), the counts are turned into rank
-    ranges by a distributed running total, and each needed rank is found by
-    a join with a table of at most (columns x 2 x quantiles) rows.
+    NULL and NaN are missing. Moments come from one aggregate over the table;
+    quantiles from :func:`exact_quantiles` over the table unpivoted to
+    (column, value), so every column shares one histogram and one sort.
     """
     columns = list(columns)
     labels = [f"p{int(round(p * 100))}" for p in probabilities]
@@ -138,61 +210,11 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], probabilities: Seque
             for i, c in enumerate(columns)
         ],
     )
-
     values = df.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _as_double(df, c).alias("value")) for c in columns]))
-    ).filter(F.col("value").isNotNull())
-    histogram = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("weight"))
-    cumulative = assign_running_total(histogram, ["column_name", "value"], "weight", "through", label="quantiles")
-    # Rank range of each distinct value inside its column: [first, through - 1], 0-based.
-    starts = cumulative.groupBy("column_name").agg(F.min(F.col("through") - F.col("weight")).alias("start"))
-    ranked = cumulative.join(F.broadcast(starts), "column_name").select(
-        "column_name",
-        "value",
-        (F.col("through") - F.col("weight") - F.col("start")).alias("first"),
-        (F.col("through") - F.col("start") - 1).alias("last"),
-    )
-
-    # Ranks needed per column: for probability p, position (count - 1) * p between floor and ceil.
-    needed = stats.filter(F.col("count") > 0).select(
-        "column_name",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(label).alias("quantile"),
-                        ((F.col("count") - 1) * F.lit(p)).alias("pos"),
-                    )
-                    for label, p in zip(labels, probabilities)
-                ]
-            )
-        ),
-    ).select(
-        "column_name",
-        "quantile",
-        (F.col("pos") - F.floor("pos")).alias("frac"),
-        F.inline(F.array(
-            F.struct(F.lit("lo").alias("side"), F.floor("pos").alias("rank")),
-            F.struct(F.lit("hi").alias("side"), F.ceil("pos").alias("rank")),
-        )),
-    )
-    picked = ranked.join(
-        F.broadcast(needed),
-        (ranked["column_name"] == needed["column_name"]) & needed["rank"].between(ranked["first"], ranked["last"]),
-    ).select(needed["column_name"], "quantile", "frac", "side", "value")
-    interpolated = (
-        picked.groupBy("column_name", "quantile")
-        .agg(
-            F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("lo"),
-            F.max(F.when(F.col("side") == "hi", F.col("value"))).alias("hi"),
-            F.max("frac").alias("frac"),
-        )
-        .select("column_name", "quantile", (F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("frac")).alias("q"))
-    )
-    quantiles = interpolated.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("quantile") == label, F.col("q"))).alias(label) for label in labels]
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]))
     )
-    return stats.join(quantiles, "column_name", "left").select(
+    quantiles = exact_quantiles(values, ["column_name"], "value", probabilities)
+    return stats.join(F.broadcast(quantiles), "column_name", "left").select(
         "column_name",
         F.col("count").cast("bigint").alias("count"),
         "mean",

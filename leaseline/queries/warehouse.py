@@ -397,3 +397,23 @@ SELECT state, agency_name, count(*) AS listings,
 FROM rentals_loaded
 GROUP BY state, agency_name
 """
+
+
+def suburb_rent_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact lower quartile, median and upper quartile of weekly rent per (suburb, state), beside the mart.
+
+    Covers the listings the mart resolves (suburb and state present); a hot
+    suburb is reduced to its distinct prices before any sort.
+    """
+    staged = star.stage_listings(_loaded(spark, tables_dir))
+    resolved = staged.filter(F.col("suburb").isNotNull() & F.col("state").isNotNull())
+    return profiling.exact_quantiles(resolved, ["suburb", "state"], "price_aud", label="suburb_quartiles")
+
+
+SUBURB_RENT_QUARTILES_SQL = """
+SELECT suburb, state, quantile_cont(CAST(price_aud AS DOUBLE), 0.25) AS p25,
+       quantile_cont(CAST(price_aud AS DOUBLE), 0.5) AS p50, quantile_cont(CAST(price_aud AS DOUBLE), 0.75) AS p75
+FROM rentals_loaded
+WHERE suburb IS NOT NULL AND state IS NOT NULL AND price_aud IS NOT NULL
+GROUP BY suburb, state
+"""

@@ -80,3 +80,19 @@ def test_approx_distinct_within_five_percent(spark):
     got = {r["g"]: r for r in profiling.approx_distinct_per_group(df, "g", "s").collect()}
     assert abs(got["A"]["suburbs"] - 4000) <= 0.05 * 4000
     assert got["B"]["suburbs"] == 2 and got["B"]["listings"] == 3
+
+
+def test_grouped_quantiles_match_brute_force_with_a_hot_group(spark):
+    rng = random.Random(11)
+    rows = [("hot" if i % 3 == 0 else f"g{i % 40}", float(rng.randint(100, 2000))) for i in range(6000)]
+    rows += [(None, 5.0), (None, 7.0), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r["g"]: r for r in profiling.exact_quantiles(df, ["g"], "v").collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        for label, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+            assert got[g][label] == pytest.approx(interpolated(values, p))
