@@ -61,3 +61,22 @@ def test_suburb_stream_equals_batch_grouping(spark):
     assert got == sorted(tuple(r) for r in batch.collect())
     north = [r for r in got if r[0] == "North Park"][0]
     assert north[2] == 3 and north[3] == (650 + 700 + 900) / 3
+
+
+def test_clean_stream_reads_arriving_csv_files(spark):
+    from leaseline.sources.files import write_csv
+    from leaseline.streaming.feed_stream import read_feed_stream
+
+    landing, output, checkpoint = (scratch_path(spark, n) for n in ("landing", "out", "ckpt"))
+    lines_csv = lines(spark, 0, [{}, {"description": 'Bright, "quiet"\nnear shops'}, {"propertyType": "acreage"}])
+    write_csv(lines_csv, f"{landing}/a")
+    stream = read_feed_stream(spark, f"{landing}/*", file_format="csv")
+    from leaseline.streaming.feed_stream import clean_stream
+
+    query = (
+        clean_stream(stream).writeStream.format("parquet").option("path", output)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    got = sorted(r["listing_description"] for r in spark.read.parquet(output).collect())
+    assert got == ["Bright, \"quiet\"\nnear shops", "Home"]
