@@ -26,8 +26,15 @@ class GateFailure(ValueError):
         self.report = report or []
 
 
-def enforce(report: DataFrame, name_column: str, order: Sequence[str] | None = None, what: str = "check") -> list:
-    """Collect a (small) report and raise on the first failed row.
+def enforce(
+    report: DataFrame,
+    name_column: str,
+    order: Sequence[str] | None = None,
+    what: str = "check",
+    passed_column: str = "passed",
+    name_all: bool = False,
+) -> list:
+    """Collect a (small) report and raise on the first failed row (or on all, with ``name_all``).
 
     ``order`` lists check names in the order they are declared; without it
     the report's own row order is used. Returns the collected rows when all pass.
@@ -36,9 +43,9 @@ def enforce(report: DataFrame, name_column: str, order: Sequence[str] | None = N
     if order is not None:
         rank = {name: i for i, name in enumerate(order)}
         rows = sorted(rows, key=lambda r: rank.get(r[name_column], len(rank)))
-    failed = [r for r in rows if not r["passed"]]
+    failed = [r[name_column] for r in rows if not r[passed_column]]
     if failed:
-        raise GateFailure(f"{what} failed: {failed[0][name_column]}", rows)
+        raise GateFailure(f"{what} failed: {failed if name_all else failed[0]}", rows)
     return rows
 
 
@@ -56,7 +63,8 @@ def check_columns(df: DataFrame, expected: Sequence[str] = settings.FEED_ADVERT_
     """One row per expected column: ``column_name`` and ``present`` (exact, case-sensitive name match).
 
     Extra columns are ignored. The report comes from the table's schema, so
-    it costs no scan; ``passed`` mirrors ``present`` for :func:`enforce`.
+    it costs no scan. ``enforce(report, "column_name", passed_column="present",
+    name_all=True)`` fails naming every missing column.
     """
     have = set(df.columns)
     spark = df.sparkSession

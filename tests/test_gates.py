@@ -28,6 +28,9 @@ def test_columns_gate_names_every_missing_column(spark):
     df = spark.createDataFrame([(1, "x")], "title string, extra string")
     report = {r["column_name"]: r["present"] for r in quality.check_columns(df).collect()}
     assert report["title"] and not report["postcode"] and not report["state"]
+    with pytest.raises(quality.GateFailure) as gate:
+        quality.enforce(quality.check_columns(df), "column_name", passed_column="present", name_all=True, what="columns")
+    assert "'postcode'" in str(gate.value) and "'state'" in str(gate.value)
     with pytest.raises(quality.GateFailure) as failure:
         quality.require_columns(df, settings.FEED_ADVERT_COLUMNS)
     assert "postcode" in str(failure.value) and "state" in str(failure.value)
