@@ -145,3 +145,28 @@ def test_single_line_csv_reads_with_splittable_option(spark):
     write_csv(feed, path)
     back = read_feed_csv(spark, path, multiline=False)
     assert sorted(back.collect()) == sorted(feed.collect())
+
+
+def test_empty_feed_stops_at_schema_gate(spark):
+    database = f"test_refresh_{uuid.uuid4().hex[:8]}"
+    empty = spark.createDataFrame([], FEED_TEXT_SCHEMA)
+    outcome = jobs.full_refresh(empty, scratch_path(spark, "test_refresh"), database, location=scratch_path(spark, "db"))
+    assert outcome.report == [("schema", "non_empty", 0.0, False)]
+    assert not outcome.succeeded
+
+
+def test_one_pass_gates_on_empty_feed(spark):
+    empty = spark.createDataFrame([], FEED_TEXT_SCHEMA)
+    report = {r["check"]: (r["value"], r["passed"]) for r in jobs.validation_report_one_scan(empty).collect()}
+    assert report["non_empty"] == (0.0, False)
+    assert report["removal_pct"] == (None, False)
+    assert report["price_not_positive"] == (0.0, True)
+
+
+def test_one_pass_gates_equal_two_pass_gates(spark):
+    from leaseline.plans.cleaning import clean_rows
+
+    feed = feed_of(spark, {}, {"price_display": "$0"}, {"latitude": "NaN"}, {"propertyType": "land"}, {"bedrooms": None})
+    one = sorted(tuple(r) for r in jobs.validation_report_one_scan(feed).collect())
+    two = sorted(tuple(r) for r in jobs.validation_report(clean_rows(feed, keep=()), feed).collect())
+    assert one == two
