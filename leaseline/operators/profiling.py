@@ -214,6 +214,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], probabilities: Seque
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]))
     )
     quantiles = exact_quantiles(values, ["column_name"], "value", probabilities)
+    # One row per profiled column on each side.
     return stats.join(F.broadcast(quantiles), "column_name", "left").select(
         "column_name",
         F.col("count").cast("bigint").alias("count"),
@@ -244,6 +245,7 @@ def describe_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = df.sparkSession.range(1).select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("__i")) for i, c in enumerate(columns)]))
     )
+    # One row per profiled column on each side.
     return names.join(F.broadcast(summary), "column_name", "left").select(
         "column_name",
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),

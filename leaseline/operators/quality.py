@@ -207,6 +207,7 @@ def check_unique(df: DataFrame, columns: Sequence[str], *, count: str = "duplica
     names = df.sparkSession.range(1).select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("__i")) for i, c in enumerate(columns)]))
     )
+    # One row per tested column on each side.
     return names.join(F.broadcast(repeated), "column_name", "left").select(
         "column_name",
         F.coalesce(F.col("__d"), F.lit(0)).cast("bigint").alias(count),

@@ -50,7 +50,7 @@ def top_suburbs(mart: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("avg_price").desc(), F.col("state").asc_nulls_first(), F.col("suburb").asc_nulls_first()]
     best = mart.orderBy(*order).limit(k)
     return best.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),  # over at most k rows
         "suburb",
         "state",
         "avg_price",
