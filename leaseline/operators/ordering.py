@@ -27,16 +27,21 @@ _OFFSET = "__offset"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition record number in its low 33 bits
 
 
+def _named(c: str) -> Column:
+    """A column by its exact name, even when the name holds dots."""
+    return F.col(f"`{c}`")
+
+
 def _order_column(c: Column | str) -> Column:
     # Ascending with NULLs first is Spark's default ascending order.
-    return F.col(c).asc_nulls_first() if isinstance(c, str) else c
+    return _named(c).asc_nulls_first() if isinstance(c, str) else c
 
 
 def _freeze_in_order(df: DataFrame, order_by: Sequence[Column | str], columns: list[str], label: str) -> DataFrame:
     """Sort, tag each row with (partition, index inside partition) and write the result once."""
     spark = df.sparkSession
     tagged = df.orderBy(*[_order_column(c) for c in order_by]).select(
-        *columns,
+        *[_named(c) for c in columns],
         F.spark_partition_id().alias(_PART),
         F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias(_LOCAL),
     )
@@ -77,7 +82,7 @@ def assign_ordered_id(
     frozen = _freeze_in_order(df, order_by, columns, label)
     offsets = _partition_offsets(frozen, F.count(F.lit(1)))
     numbered = frozen.join(F.broadcast(offsets), _PART).select(
-        *columns, (F.col(_OFFSET) + F.col(_LOCAL) + F.lit(1)).cast("bigint").alias(name)
+        *[_named(c) for c in columns], (F.col(_OFFSET) + F.col(_LOCAL) + F.lit(1)).cast("bigint").alias(name)
     )
     return _written(numbered, f"{label}_numbered") if materialize else numbered
 
@@ -114,7 +119,7 @@ def assign_running_total(
     totals = (
         frozen.withColumn("__inside", F.sum(weight).over(inside))
         .join(F.broadcast(offsets), _PART)
-        .select(*columns, (F.col(_OFFSET) + F.col("__inside")).alias(name))
+        .select(*[_named(c) for c in columns], (F.col(_OFFSET) + F.col("__inside")).alias(name))
     )
     return _written(totals, f"{label}_totals") if materialize else totals
 

@@ -61,3 +61,9 @@ def test_position_keeps_wide_rows_and_numbers_by_position(spark):
     df = spark.createDataFrame([(30, "c"), (10, "a"), (20, "b")], "pos long, text string")
     got = sorted((r["n"], r["text"]) for r in assign_position(df, "pos", "n").collect())
     assert got == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_names_with_dots_are_kept(spark):
+    df = spark.createDataFrame([(2, "b"), (1, "a")], "`a.b` int, `c d` string")
+    got = sorted(tuple(r) for r in assign_ordered_id(df, ["a.b"], "n").collect())
+    assert got == [(1, "a", 1), (2, "b", 2)]
