@@ -28,8 +28,9 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition record nu
 
 
 def _named(c: str) -> Column:
-    """A column by its exact name, even when the name holds dots."""
-    return F.col(f"`{c}`")
+    """A column by its exact name, even when the name holds dots or backticks."""
+    escaped = c.replace("`", "``")
+    return F.col(f"`{escaped}`")
 
 
 def _order_column(c: Column | str) -> Column:
@@ -114,10 +115,10 @@ def assign_running_total(
     """
     columns = [c for c in df.columns if c != name]
     frozen = _freeze_in_order(df, order_by, columns, label)
-    offsets = _partition_offsets(frozen, F.sum(weight))
+    offsets = _partition_offsets(frozen, F.sum(_named(weight)))
     inside = Window.partitionBy(_PART).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = (
-        frozen.withColumn("__inside", F.sum(weight).over(inside))
+        frozen.withColumn("__inside", F.sum(_named(weight)).over(inside))
         .join(F.broadcast(offsets), _PART)
         .select(*[_named(c) for c in columns], (F.col(_OFFSET) + F.col("__inside")).alias(name))
     )
@@ -132,5 +133,7 @@ def assign_position(df: DataFrame, position: str, name: str) -> DataFrame:
     is sorted and written, so wide rows are not moved by the numbering; the
     numbers are joined back on the position.
     """
-    positions = assign_ordered_id(df.select(position), [position], name, label="position")
-    return df.join(positions, position, "inner")
+    positions = assign_ordered_id(df.select(_named(position)), [position], name, label="position")
+    return df.join(positions.withColumnRenamed(position, "__position"), _named(position) == F.col("__position"), "inner").drop(
+        "__position"
+    )

@@ -67,3 +67,13 @@ def test_names_with_dots_are_kept(spark):
     df = spark.createDataFrame([(2, "b"), (1, "a")], "`a.b` int, `c d` string")
     got = sorted(tuple(r) for r in assign_ordered_id(df, ["a.b"], "n").collect())
     assert got == [(1, "a", 1), (2, "b", 2)]
+
+
+def test_odd_names_in_running_totals_and_positions(spark):
+    df = spark.createDataFrame([(2, 5, "b"), (1, 3, "a")], "`k.a` int, `w.x` long, `t``q` string")
+    totals = sorted(tuple(r) for r in assign_running_total(df, ["k.a"], "w.x", "t").collect())
+    assert totals == [(1, 3, "a", 3), (2, 5, "b", 8)]
+    numbered = sorted((r["t`q"], r["n"]) for r in assign_position(df, "k.a", "n").collect())
+    assert numbered == [("a", 1), ("b", 2)]
+    ids = sorted((r["t`q"], r["n"]) for r in assign_ordered_id(df, ["t`q"], "n").collect())
+    assert ids == [("a", 1), ("b", 2)]
