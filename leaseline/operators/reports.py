@@ -90,17 +90,17 @@ def rent_by_month(lines: DataFrame, time_column: str = "scraped_at") -> DataFram
 
 
 def agency_share(listings: DataFrame) -> DataFrame:
-    """Listings per (state, agency) and their share of the state's listings (NULL agency is its own row).
+    """Listings per (state, agency) and their share of the state's listings (NULL state or agency are values).
 
-    Listings are counted per pair first; state totals come from those counts
-    and join back as a table of one row per state.
+    Listings are counted per pair first (map-side), and each state's total is
+    a window over those counts, so the window holds one row per agency of a
+    state, never one per listing.
     """
     per_agency = listings.groupBy("state", "agency_name").agg(F.count(F.lit(1)).alias("listings"))
-    totals = per_agency.groupBy("state").agg(F.sum("listings").alias("__state_total"))
-    joined = lookup_join(per_agency, totals, ["state"], "left", salt_from=["agency_name"])
-    return joined.select(
+    state = Window.partitionBy("state")
+    return per_agency.select(
         "state",
         "agency_name",
         "listings",
-        (F.col("listings").cast("double") / F.col("__state_total")).alias("share"),
+        (F.col("listings").cast("double") / F.sum("listings").over(state)).alias("share"),
     )

@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 
 from leaseline import settings
 from leaseline.plans.cleaning import clean_rows
-from leaseline.schemas import FEED_TABLE_SCHEMA
+from leaseline.schemas import FEED_TABLE_SCHEMA, FEED_TEXT_SCHEMA
+from leaseline.sources.feed import CSV_OPTIONS
 
 # Columns of a streamed clean line: the file position and the thirteen clean values.
 STREAM_COLUMNS: tuple[str, ...] = ("source_row",) + settings.CLEAN_VALUE_COLUMNS
@@ -33,16 +34,26 @@ def read_feed_stream(
     spark: SparkSession,
     landing: str,
     *,
-    schema: StructType = FEED_TABLE_SCHEMA,
+    schema: StructType | None = None,
     file_format: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of feed lines from files arriving under ``landing`` (a folder or glob), all advert columns as text."""
-    reader = spark.readStream.schema(schema).format(file_format)
-    if file_format == "csv":
-        from leaseline.sources.feed import CSV_OPTIONS
+    """A stream of feed lines from files arriving under ``landing`` (a folder or glob), all advert columns as text.
 
-        reader = reader.options(**CSV_OPTIONS)
+    Parquet files are matched by column name against the feed table's
+    schema. CSV files default to the feed's CSV layout (the position and the
+    fifteen advert columns); their header must name the schema's columns in
+    order, otherwise the stream fails instead of shifting values between columns.
+    """
+    if file_format == "csv":
+        reader = (
+            spark.readStream.schema(schema or FEED_TEXT_SCHEMA)
+            .format("csv")
+            .options(**CSV_OPTIONS)
+            .option("enforceSchema", "false")
+        )
+    else:
+        reader = spark.readStream.schema(schema or FEED_TABLE_SCHEMA).format(file_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing)

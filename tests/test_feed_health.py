@@ -78,3 +78,10 @@ def test_agency_share_sums_to_one_per_state(spark):
     df = spark.createDataFrame(rows, "state string, agency_name string")
     got = {(r["state"], r["agency_name"]): (r["listings"], r["share"]) for r in reports.agency_share(df).collect()}
     assert got == {("VIC", "A"): (2, 2 / 3), ("VIC", None): (1, 1 / 3), ("NSW", "B"): (1, 1.0)}
+
+
+def test_agency_share_keeps_null_states_together(spark):
+    rows = [(None, "a"), (None, "b"), ("VIC", "a")]
+    df = spark.createDataFrame(rows, "state string, agency_name string")
+    got = {(r["state"], r["agency_name"]): r["share"] for r in reports.agency_share(df).collect()}
+    assert got == {(None, "a"): 0.5, (None, "b"): 0.5, ("VIC", "a"): 1.0}

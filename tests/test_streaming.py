@@ -5,6 +5,8 @@ Feed files here are made up for the tests.
 
 from __future__ import annotations
 
+import pytest
+
 
 from leaseline import settings
 from leaseline.plans.cleaning import clean_rows
@@ -69,7 +71,7 @@ def test_clean_stream_reads_arriving_csv_files(spark):
 
     landing, output, checkpoint = (scratch_path(spark, n) for n in ("landing", "out", "ckpt"))
     lines_csv = lines(spark, 0, [{}, {"description": 'Bright, "quiet"\nnear shops'}, {"propertyType": "acreage"}])
-    write_csv(lines_csv, f"{landing}/a")
+    write_csv(lines_csv.select("source_row", *settings.FEED_ADVERT_COLUMNS), f"{landing}/a")
     stream = read_feed_stream(spark, f"{landing}/*", file_format="csv")
     from leaseline.streaming.feed_stream import clean_stream
 
@@ -80,3 +82,18 @@ def test_clean_stream_reads_arriving_csv_files(spark):
     query.awaitTermination()
     got = sorted(r["listing_description"] for r in spark.read.parquet(output).collect())
     assert got == ["Bright, \"quiet\"\nnear shops", "Home"]
+
+
+def test_csv_stream_rejects_a_shifted_header(spark):
+    from leaseline.sources.files import write_csv
+    from leaseline.streaming.feed_stream import clean_stream, read_feed_stream
+
+    landing, output, checkpoint = (scratch_path(spark, n) for n in ("landing", "out", "ckpt"))
+    write_csv(lines(spark, 0, [{}]), f"{landing}/a")  # carries source_file and scraped_at too
+    query = (
+        clean_stream(read_feed_stream(spark, f"{landing}/*", file_format="csv"))
+        .writeStream.format("parquet").option("path", output)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    with pytest.raises(Exception):
+        query.awaitTermination()
