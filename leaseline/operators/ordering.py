@@ -129,9 +129,9 @@ def assign_position(df: DataFrame, position: str, name: str) -> DataFrame:
     """Number rows 1..N in ascending order of a unique position column (file order).
 
     A DataFrame has no row order of its own; ``position`` (a line number or
-    byte offset recorded at the scan) stands for it. Only the position column
-    is sorted and written, so wide rows are not moved by the numbering; the
-    numbers are joined back on the position.
+    byte offset recorded at the scan) stands for it and must be unique and
+    non-NULL. Only the position column is sorted and written, so wide rows
+    are not moved by the numbering; the numbers are joined back on the position.
     """
     positions = assign_ordered_id(df.select(_named(position)), [position], name, label="position")
     return df.join(positions.withColumnRenamed(position, "__position"), _named(position) == F.col("__position"), "inner").drop(

@@ -28,7 +28,7 @@ from leaseline.operators.cleaning import (
 from leaseline.operators.dedup import drop_duplicates
 from leaseline.operators.ordering import assign_ordered_id
 
-# The feed column that stands for file order; it is unique per line.
+# The feed column that stands for file order; it is unique and never NULL.
 POSITION = "source_row"
 
 _IDENTITY_STATES = {code: code for code in settings.STATE_CODES}
