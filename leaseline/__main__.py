@@ -52,7 +52,8 @@ def main(argv: list[str] | None = None) -> int:
                 logging.info("%s = %s (%s)", row["check"], row["value"], "pass" if row["passed"] else "FAIL")
             jobs.enforce_gates(report)
         elif args.job == "load":
-            jobs.load_rentals_job(spark.read.parquet(args.clean), args.database)
+            stored = jobs.load_rentals_job(spark.read.parquet(args.clean), args.database)
+            logging.info("stored rows: %d", stored.count())
         elif args.job == "models":
             loaded = spark.table(f"{args.database}.{settings.LOADED_TABLE}")
             failed = [r for r in jobs.model_tests(jobs.build_star_schema(loaded, args.database)).collect() if not r["passed"]]

@@ -22,7 +22,7 @@ def delivery_date(source_file: Column) -> Column:
     year = F.regexp_extract(source_file, DELIVERY_PATH_PATTERN, 1)
     day = F.regexp_extract(source_file, DELIVERY_PATH_PATTERN, 2)
     return F.when(
-        year != "", F.date_add(F.make_date(year.cast("int"), F.lit(1), F.lit(1)), day.cast("int") - 1)
+        year != "", F.date_add(F.make_date(year.try_cast("int"), F.lit(1), F.lit(1)), day.try_cast("int") - 1)
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leaseline import settings
-from leaseline.operators.quality import GateFailure, null_integer_counts, require_columns
+from leaseline.operators.quality import GateFailure, require_columns
 from leaseline.schemas import CONFORMED_SCHEMA
 
 
@@ -22,13 +22,17 @@ def conform_schema(
 
     Fails, naming every missing column, when a warehouse column is absent
     (names are case-sensitive), and fails when a ``not_null`` column holds a
-    NULL. The NULL check is one pruned aggregate over those columns, run
-    before anything is written, so a failed load leaves earlier output intact.
+    NULL or a value its warehouse type cannot hold (NaN, infinity or an
+    out-of-range number in a floating column). The check is one pruned
+    aggregate over those columns, run before anything is written, so a failed
+    load leaves earlier output intact.
     """
     require_columns(df, [f.name for f in schema.fields])
-    nulls = {c: n for c, n in null_integer_counts(df, not_null).items() if n}
-    if nulls:
-        raise GateFailure(f"NULL values in integer columns: {nulls}")
+    types = {f.name: f.dataType for f in schema.fields}
+    row = df.agg(*[F.count_if(F.col(c).try_cast(types[c]).isNull()).alias(c) for c in not_null]).collect()[0]
+    bad = {c: row[c] for c in not_null if row[c]}
+    if bad:
+        raise GateFailure(f"NULL values in integer columns: {bad}")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

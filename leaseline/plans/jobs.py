@@ -152,9 +152,7 @@ def load_rentals_job(clean: DataFrame, database: str, table: str = settings.LOAD
     """
     conformed = conform_schema(clean)
     ensure_database(clean.sparkSession, database, location)
-    stored = replace_table(stamp_loaded_at(conformed, at), database, table)
-    log.info("stored rows: %d", stored.count())
-    return stored
+    return replace_table(stamp_loaded_at(conformed, at), database, table)
 
 
 def load_listings_table(loaded: DataFrame, database: str, table: str = settings.LOADED_TABLE, *, location: str | None = None) -> DataFrame:
@@ -177,7 +175,12 @@ def build_star_schema(loaded: DataFrame, database: str) -> star.StarSchema:
     types = materialize(models.property_types, settings.TYPE_DIMENSION_MODEL, "view")
     suburbs = materialize(models.suburbs, settings.SUBURB_DIMENSION_MODEL, "view")
     fact = materialize(models.fact, settings.FACT_MODEL, "table", database)
-    mart = materialize(star.suburb_price_summary(fact, suburbs), settings.MART_MODEL, "table", database)
+    mart = materialize(
+        star.suburb_price_summary(fact, suburbs, suburb_rows=models.suburbs.count()),
+        settings.MART_MODEL,
+        "table",
+        database,
+    )
     return star.StarSchema(staged, types, suburbs, fact, mart)
 
 
@@ -307,7 +310,13 @@ def full_refresh(
         if not all(r["passed"] for r in rows):
             log.warning("gate group %s failed; stopping before the load", stage)
             return outcome
-    stored = load_rentals_job(run.clean, database, location=location, at=at)
+    try:
+        stored = load_rentals_job(run.clean, database, location=location, at=at)
+    except GateFailure as failure:
+        # The load's own check (columns, NULL integers) stopped it; the table keeps its rows.
+        log.warning("load stopped: %s", failure)
+        outcome.report.append(("load", "stored_rows", None, False))
+        return outcome
     stored_rows = stored.count()
     outcome.report.append(("load", "stored_rows", float(stored_rows), stored_rows == run.clean_rows))
     models = build_star_schema(stored, database)

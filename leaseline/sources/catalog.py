@@ -1,12 +1,16 @@
 """Catalog tables and views: loading the warehouse table and publishing models.
 
-Tables are Parquet with an explicit location inside their database's folder,
-so a rerun from a new session replaces the same files instead of failing on
-an existing directory or leaving stale rows behind.
+Tables are Parquet with an explicit location inside their database's folder.
+Each replacement writes a new version folder and then points the table at it,
+so a rerun never appends, a failed write never empties the table, and a rerun
+from a new session does not trip over folders left by an earlier one.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,11 +31,25 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, database: str, table: str) -> DataFrame:
-    """Replace the rows (and schema) of ``database.table`` with ``df``; return the stored table."""
+    """Replace the rows of ``database.table`` with ``df``; return the stored table.
+
+    The rows are written in full to a new version folder inside the table's
+    folder first; only then does the catalog switch the table to it. A write
+    that fails part way (a lost executor, a bad value) leaves the table on its
+    earlier rows, and readers never see a half-written table. Earlier version
+    folders stay for the storage's retention policy.
+    """
     spark = df.sparkSession
     folder = spark.catalog.getDatabase(database).locationUri.rstrip("/")
     name = f"{_quote(database)}.{_quote(table)}"
-    df.write.mode("overwrite").format("parquet").option("path", f"{folder}/{table}").saveAsTable(name)
+    version = f"{folder}/{table}/v-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(version)
+    if spark.catalog.tableExists(f"{database}.{table}") and spark.table(name).schema == spark.read.parquet(version).schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(f"{database}.{table}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
     return spark.table(name)
 
 

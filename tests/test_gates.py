@@ -93,3 +93,9 @@ def test_conform_widens_integers(spark):
     types = dict(conformed.dtypes)
     assert list(types) == list(settings.CLEAN_COLUMNS)
     assert types["price_aud"] == "bigint" and types["bedrooms"] == "bigint" and types["latitude"] == "double"
+
+
+def test_conform_fails_on_values_that_cannot_be_integers(spark):
+    df = clean_df(spark, CLEAN_ROW).withColumn("bedrooms", F.lit(float("nan")))
+    with pytest.raises(quality.GateFailure, match="bedrooms"):
+        conform_schema(df)

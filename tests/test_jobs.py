@@ -170,3 +170,25 @@ def test_one_pass_gates_equal_two_pass_gates(spark):
     one = sorted(tuple(r) for r in jobs.validation_report_one_scan(feed).collect())
     two = sorted(tuple(r) for r in jobs.validation_report(clean_rows(feed, keep=()), feed).collect())
     assert one == two
+
+
+def test_refresh_reports_a_load_stopped_by_null_integers(spark):
+    database = f"test_refresh_{uuid.uuid4().hex[:8]}"
+    feed = feed_of(spark, {}, {"bathrooms": None, "suburb": "b"})
+    outcome = jobs.full_refresh(feed, scratch_path(spark, "test_refresh"), database, location=scratch_path(spark, "db"))
+    assert outcome.report[-1] == ("load", "stored_rows", None, False)
+    assert not outcome.succeeded
+    assert not spark.catalog.tableExists(f"{database}.{settings.LOADED_TABLE}")
+
+
+def test_failed_table_write_keeps_earlier_rows(spark):
+    from leaseline.sources.catalog import ensure_database, replace_table
+
+    database = f"test_replace_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, database, scratch_path(spark, "db"))
+    replace_table(spark.range(3), database, "t")
+    failing = spark.range(10).select(F.when(F.col("id") == 7, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception):
+        replace_table(failing, database, "t")
+    assert spark.table(f"{database}.t").count() == 3
+    assert replace_table(spark.range(5), database, "t").count() == 5
