@@ -20,7 +20,7 @@ from leaseline import settings
 from leaseline.operators import profiling, reports, star
 from leaseline.operators.combine import one_row
 from leaseline.operators.loading import conform_schema, stamp_loaded_at
-from leaseline.operators.quality import GateFailure, business_rules, check_unique
+from leaseline.operators.quality import GateFailure, business_rules, check_not_null, check_unique
 from leaseline.plans.cleaning import accepted, clean_listings, standardise_rows
 from leaseline.sources.catalog import ensure_database, materialize, replace_table
 from leaseline.sources.files import write_parquet
@@ -202,22 +202,9 @@ def model_tests(models: star.StarSchema) -> DataFrame:
         not_null = [c for m, c, t in settings.MODEL_TESTS if m == model and t == "not_null"]
         unique = [c for m, c, t in settings.MODEL_TESTS if m == model and t == "unique"]
         if not_null:
-            counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null])
             parts.append(
-                counts.select(
-                    F.inline(
-                        F.array(
-                            *[
-                                F.struct(
-                                    F.lit(model).alias("model"),
-                                    F.lit(c).alias("column_name"),
-                                    F.lit("not_null").alias("test"),
-                                    F.col(c).cast("bigint").alias("failures"),
-                                )
-                                for c in not_null
-                            ]
-                        )
-                    )
+                check_not_null(df, not_null, count="failures").select(
+                    F.lit(model).alias("model"), "column_name", F.lit("not_null").alias("test"), "failures"
                 )
             )
         if unique:

@@ -9,9 +9,14 @@ line is lost or counted twice.
   through the file sink, whose commit log makes each batch's files visible
   exactly once to readers of that folder.
 * :func:`start_suburb_price_stream` keeps (count, sum, min, max) of rent per
-  suburb and state in the state store and, after every batch, replaces a
-  Parquet snapshot with the complete table. Rewriting the whole (small,
-  one row per suburb) table makes a replayed batch harmless.
+  suburb and state in the state store and, after every batch, publishes the
+  complete summary (one row per suburb) as a new version of a catalog table.
+  Rewriting the whole small table makes a replayed batch harmless, and the
+  version switch means readers never see a partial snapshot.
+
+A file sink's output folder belongs to one checkpoint: its commit log is
+keyed by batch number, so pointing a new checkpoint at an existing output
+folder would skip batches. Start over with a new output folder too.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ from pyspark.sql.types import StructType
 from leaseline import settings
 from leaseline.plans.cleaning import clean_rows
 from leaseline.schemas import FEED_TABLE_SCHEMA, FEED_TEXT_SCHEMA
+from leaseline.sources.catalog import replace_table
 from leaseline.sources.feed import CSV_OPTIONS
 
 # Columns of a streamed clean line: the file position and the thirteen clean values.
@@ -120,19 +126,25 @@ def price_summary_from_totals(totals: DataFrame) -> DataFrame:
 def start_suburb_price_stream(
     spark: SparkSession,
     landing: str,
-    snapshot: str,
+    database: str,
+    table: str,
     checkpoint: str,
     *,
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start keeping per-suburb rent statistics of arriving lines; each batch replaces ``snapshot``."""
+    """Start keeping per-suburb rent statistics of arriving lines in the catalog table ``database.table``.
+
+    After each batch the complete summary (one row per suburb) is written to
+    a new version folder and the table is switched to it, so readers always
+    see a whole snapshot and a replayed batch rewrites the same rows.
+    """
     lines = read_feed_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     totals = suburb_price_totals(clean_stream(lines))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        price_summary_from_totals(batch).write.mode("overwrite").parquet(snapshot)
+        replace_table(price_summary_from_totals(batch), database, table)
 
     writer = (
         totals.writeStream.outputMode("complete")

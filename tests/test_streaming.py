@@ -5,6 +5,8 @@ Feed files here are made up for the tests.
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 
@@ -12,6 +14,7 @@ from leaseline import settings
 from leaseline.plans.cleaning import clean_rows
 from leaseline.schemas import FEED_TABLE_SCHEMA
 from leaseline.session import scratch_path
+from leaseline.sources.catalog import ensure_database
 from leaseline.streaming.feed_stream import (
     price_summary_from_totals,
     start_clean_feed_stream,
@@ -50,15 +53,17 @@ def test_clean_stream_survives_restarts_without_repeats(spark):
 
 
 def test_suburb_stream_equals_batch_grouping(spark):
-    landing, snapshot, checkpoint = (scratch_path(spark, n) for n in ("landing", "snap", "ckpt"))
+    landing, checkpoint = (scratch_path(spark, n) for n in ("landing", "ckpt"))
+    database = f"test_stream_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, database, scratch_path(spark, "db"))
     first = lines(spark, 0, [{}, {"price_display": "$700"}, {"suburb": "b", "price_display": "100"}])
     second = lines(spark, 100, [{"price_display": "$900"}, {"suburb": "b"}])
     first.write.parquet(f"{landing}/a")
-    start_suburb_price_stream(spark, f"{landing}/*", snapshot, checkpoint).awaitTermination()
+    start_suburb_price_stream(spark, f"{landing}/*", database, "prices", checkpoint).awaitTermination()
     second.write.parquet(f"{landing}/b")
-    start_suburb_price_stream(spark, f"{landing}/*", snapshot, checkpoint).awaitTermination()
-    start_suburb_price_stream(spark, f"{landing}/*", snapshot, checkpoint).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(snapshot).collect())
+    start_suburb_price_stream(spark, f"{landing}/*", database, "prices", checkpoint).awaitTermination()
+    start_suburb_price_stream(spark, f"{landing}/*", database, "prices", checkpoint).awaitTermination()
+    got = sorted(tuple(r) for r in spark.table(f"{database}.prices").collect())
     batch = price_summary_from_totals(suburb_price_totals(clean_rows(first.unionByName(second))))
     assert got == sorted(tuple(r) for r in batch.collect())
     north = [r for r in got if r[0] == "North Park"][0]
