@@ -55,8 +55,9 @@ def main(argv: list[str] | None = None) -> int:
             stored = jobs.load_rentals_job(spark.read.parquet(args.clean), args.database)
             logging.info("stored rows: %d", stored.count())
         elif args.job == "models":
-            loaded = spark.table(f"{args.database}.{settings.LOADED_TABLE}")
-            failed = [r for r in jobs.model_tests(jobs.build_star_schema(loaded, args.database)).collect() if not r["passed"]]
+            source = f"{args.database}.{settings.LOADED_TABLE}"
+            models = jobs.build_star_schema(spark.table(source), args.database, source_table=source)
+            failed = [r for r in jobs.model_tests(models).collect() if not r["passed"]]
             if failed:
                 raise GateFailure(f"model tests failed: {[(r['model'], r['column_name'], r['test']) for r in failed]}")
         elif args.job == "refresh":

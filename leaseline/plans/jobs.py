@@ -22,7 +22,8 @@ from leaseline.operators.combine import one_row
 from leaseline.operators.loading import conform_schema, stamp_loaded_at
 from leaseline.operators.quality import GateFailure, business_rules, check_not_null, check_unique
 from leaseline.plans.cleaning import accepted, clean_listings, standardise_rows
-from leaseline.sources.catalog import ensure_database, materialize, replace_table
+from leaseline.schemas import STAGING_COLUMNS
+from leaseline.sources.catalog import ensure_database, materialize, publish_view, replace_table
 from leaseline.sources.files import write_parquet
 
 log = logging.getLogger(__name__)
@@ -164,19 +165,32 @@ def load_listings_table(loaded: DataFrame, database: str, table: str = settings.
 # ----------------------------------------------------------------------------- models
 
 
-def build_star_schema(loaded: DataFrame, database: str) -> star.StarSchema:
+def build_star_schema(loaded: DataFrame, database: str, source_table: str | None = None) -> star.StarSchema:
     """Build and publish the models: staging and dimensions as views, fact and mart as tables.
 
-    The mart is computed from the stored fact table, so the fact's joins run
-    once. Returns the published models.
+    Dimension keys are ranks, so each dimension's rows are stored once (as a
+    ``<name>_rows`` table) and its view selects from them; every later read
+    sees the same keys. Staging is a persistent view over ``source_table``
+    when the warehouse table is named, else a session view. The mart is
+    computed from the stored fact table, so the fact's joins run once.
+    Returns the published models.
     """
+    spark = loaded.sparkSession
     models = star.build_models(loaded)
-    staged = materialize(models.staged, settings.STAGING_MODEL, "view")
-    types = materialize(models.property_types, settings.TYPE_DIMENSION_MODEL, "view")
-    suburbs = materialize(models.suburbs, settings.SUBURB_DIMENSION_MODEL, "view")
+    if source_table:
+        columns = ", ".join(f"`{c}`" for c in STAGING_COLUMNS)
+        staged = publish_view(spark, database, settings.STAGING_MODEL, f"SELECT {columns} FROM {source_table}")
+    else:
+        staged = materialize(models.staged, settings.STAGING_MODEL, "view")
+    dimensions = {}
+    for name, rows in ((settings.TYPE_DIMENSION_MODEL, models.property_types), (settings.SUBURB_DIMENSION_MODEL, models.suburbs)):
+        replace_table(rows, database, f"{name}_rows")
+        columns = ", ".join(f"`{c}`" for c in rows.columns)
+        dimensions[name] = publish_view(spark, database, name, f"SELECT {columns} FROM `{database}`.`{name}_rows`")
+    types, suburbs = dimensions[settings.TYPE_DIMENSION_MODEL], dimensions[settings.SUBURB_DIMENSION_MODEL]
     fact = materialize(models.fact, settings.FACT_MODEL, "table", database)
     mart = materialize(
-        star.suburb_price_summary(fact, suburbs, suburb_rows=models.suburbs.count()),
+        star.suburb_price_summary(fact, suburbs, suburb_rows=suburbs.count()),
         settings.MART_MODEL,
         "table",
         database,
@@ -306,7 +320,7 @@ def full_refresh(
         return outcome
     stored_rows = stored.count()
     outcome.report.append(("load", "stored_rows", float(stored_rows), stored_rows == run.clean_rows))
-    models = build_star_schema(stored, database)
+    models = build_star_schema(stored, database, source_table=f"{database}.{settings.LOADED_TABLE}")
     tests = model_tests(models).collect()
     outcome.report += [
         ("models", f"{t['model']}.{t['column_name']}.{t['test']}", float(t["failures"]), bool(t["passed"])) for t in tests

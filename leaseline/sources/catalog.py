@@ -63,6 +63,13 @@ def load_table(df: DataFrame, database: str, table: str, location: str | None =
     return replace_table(df, database, table).count()
 
 
+def publish_view(spark: SparkSession, database: str, name: str, select_sql: str) -> DataFrame:
+    """Create or replace the persistent view ``database.name`` defined by ``select_sql``."""
+    qualified = f"{_quote(database)}.{_quote(name)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {select_sql}")
+    return spark.table(qualified)
+
+
 def materialize(df: DataFrame, name: str, kind: str = "view", database: str | None = None) -> DataFrame:
     """Publish a model as a session view (``view``) or a rebuilt table (``table``) and return it.
 

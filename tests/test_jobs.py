@@ -102,6 +102,13 @@ def test_full_refresh_runs_every_stage_on_good_data(spark):
     assert "stored_rows" in checks and len([c for c in checks if c.count(".") == 2]) == 19
     mart = spark.table(f"{database}.{settings.MART_MODEL}")
     assert mart.agg(F.sum("total_listings")).first()[0] == 3
+    published = {t.name: t.tableType for t in spark.catalog.listTables(database)}
+    for view in (settings.STAGING_MODEL, settings.TYPE_DIMENSION_MODEL, settings.SUBURB_DIMENSION_MODEL):
+        assert published[view] == "VIEW"
+    for table in (settings.FACT_MODEL, settings.MART_MODEL, settings.LOADED_TABLE):
+        assert published[table] != "VIEW"
+    keys = spark.table(f"{database}.{settings.FACT_MODEL}").join(spark.table(f"{database}.{settings.SUBURB_DIMENSION_MODEL}"), "suburb_id")
+    assert keys.count() == 3
 
 
 def test_model_tests_flag_a_null_suburb(spark, data_dir):
