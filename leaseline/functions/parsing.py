@@ -33,11 +33,18 @@ def dollar_amount(c: Column | str) -> Column:
     return F.when(amount != "", amount.try_cast("int")).otherwise(first_digit_run(col))
 
 
+# Decimal number text, optionally signed and with an exponent, or NaN and infinity
+# spelled out; surrounding whitespace is allowed. Java's number parser alone would
+# also take float suffixes ('2d', '1.5f') and hexadecimal ('0x1p2').
+DECIMAL_PATTERN = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*$"
+
+
 def text_to_double(c: Column | str) -> Column:
-    """Text read as DOUBLE; text that is not a number gives NULL ('NaN' gives NaN)."""
-    return _col(c).try_cast("double")
+    """Decimal text read as DOUBLE; anything else gives NULL ('NaN' gives NaN, '2d' gives NULL)."""
+    col = _col(c)
+    return F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double"))
 
 
 def text_to_count(c: Column | str) -> Column:
-    """Text read as DOUBLE, truncated toward zero to INT; non-numbers and out-of-range values give NULL."""
-    return _col(c).try_cast("double").try_cast("int")
+    """Decimal text read as DOUBLE, truncated toward zero to INT; non-numbers and out-of-range values give NULL."""
+    return text_to_double(c).try_cast("int")

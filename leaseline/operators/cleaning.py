@@ -110,9 +110,8 @@ def map_state_aliases(
     The alias table is joined by exact equality after its size is measured;
     it is broadcast when small, as a table of spellings always is.
     """
-    lookup = aliases.select(
-        F.col(alias_column).alias("__alias"), F.col(code_column).alias("__code")
-    ).dropDuplicates(["__alias"])
+    # An alias listed twice keeps its smallest code, so the result never depends on partitioning.
+    lookup = aliases.groupBy(F.col(alias_column).alias("__alias")).agg(F.min(code_column).alias("__code"))
     keyed = df.withColumn("__alias", F.col(column))
     joined = lookup_join(keyed, lookup, ["__alias"], "left")
     return joined.withColumn(column, F.coalesce(F.col("__code"), F.col(column))).select(*df.columns)

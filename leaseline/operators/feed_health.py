@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 
 from leaseline import settings
 
-# Delivery files carry their year and day of year in the path: .../YYYY/DDD/...
-DELIVERY_PATH_PATTERN = r"([0-9]{4})/([0-9]{3})/"
+# Delivery files carry their year and day of year as whole path segments: .../YYYY/DDD/...
+DELIVERY_PATH_PATTERN = r"(^|/)([0-9]{4})/([0-9]{3})/"
 
 
 def delivery_date(source_file: Column) -> Column:
-    """Delivery date taken from a feed file path (NULL when the path has no year/day part)."""
-    year = F.regexp_extract(source_file, DELIVERY_PATH_PATTERN, 1)
-    day = F.regexp_extract(source_file, DELIVERY_PATH_PATTERN, 2)
-    return F.when(
-        year != "", F.date_add(F.make_date(year.try_cast("int"), F.lit(1), F.lit(1)), day.try_cast("int") - 1)
-    )
+    """Delivery date taken from a feed file path.
+
+    NULL when the path has no year/day segments or the day does not exist in
+    that year (day 000, or 366 in a common year).
+    """
+    year = F.regexp_extract(source_file, DELIVERY_PATH_PATTERN, 2).try_cast("int")
+    day = F.regexp_extract(source_file, DELIVERY_PATH_PATTERN, 3).try_cast("int")
+    date = F.date_add(F.make_date(year, F.lit(1), F.lit(1)), day - 1)
+    return F.when((day >= 1) & (F.year(date) == year), date)
 
 
 def late_captures(feed: DataFrame, late_after_days: int = 2) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaseline import settings
 from leaseline.functions import missing
 from leaseline.operators.ordering import assign_running_total
 
@@ -103,13 +104,25 @@ def _as_double(df: DataFrame, c: str) -> Column:
 
 def _null_safe_on(columns: Sequence[str], keys: Sequence[str]) -> Column:
     """Null-safe equality of ``columns`` with the renamed group ``keys`` of the other side."""
-    cond = None
+    cond = F.lit(True)
     for c, k in zip(columns, keys):
-        term = F.col(c).eqNullSafe(F.col(k))
-        cond = term if cond is None else cond & term
+        cond = cond & F.col(c).eqNullSafe(F.col(k))
     return cond
 
 
+def quantile_labels(probabilities: Sequence[float]) -> list[str]:
+    """Column names for probabilities (0.25 gives p25, 0.995 gives p99_5); they must be distinct."""
+    labels = []
+    for p in probabilities:
+        if not 0.0 <= p <= 1.0:
+            raise ValueError(f"probability out of range: {p}")
+        text = f"{p * 100:.6f}".rstrip("0").rstrip(".")
+        labels.append("p" + text.replace(".", "_"))
+    if len(set(labels)) != len(labels):
+        raise ValueError(f"probabilities repeat: {list(probabilities)}")
+    return labels
+
+
 def exact_quantiles(
     df: DataFrame,
     groups: Sequence[str],
@@ -129,7 +142,7 @@ def exact_quantiles(
     Group keys match NULL to NULL.
     """
     groups = list(groups)
-    labels = [f"p{int(round(p * 100))}" for p in probabilities]
+    labels = quantile_labels(probabilities)
     values = df.select(*groups, _as_double(df, value).alias("__v")).filter(F.col("__v").isNotNull())
     histogram = values.groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__w"))
     cumulative = assign_running_total(histogram, [*groups, "__v"], "__w", "__through", label=label, materialize=True)
@@ -139,7 +152,11 @@ def exact_quantiles(
     spans = cumulative.groupBy(*groups).agg(
         F.min(F.col("__through") - F.col("__w")).alias("__start"), F.sum("__w").alias("__n")
     ).select(*[F.col(g).alias(k) for g, k in zip(groups, keys)], "__start", "__n")
-    ranked = cumulative.join(spans, _null_safe_on(groups, keys)).select(
+    # One row per group: broadcast when the count is within the lookup limit, so
+    # a group's values never have to meet in one task; otherwise join by key.
+    small = spans.count() <= settings.BROADCAST_ROW_LIMIT // (2 * len(labels) or 1)
+    spans_side = F.broadcast(spans) if small else spans
+    ranked = cumulative.join(spans_side, _null_safe_on(groups, keys)).select(
         *groups,
         "__v",
         (F.col("__through") - F.col("__w") - F.col("__start")).alias("__first"),
@@ -160,7 +177,7 @@ def exact_quantiles(
         )),
     )
     picked = ranked.join(
-        needed,
+        F.broadcast(needed) if small else needed,
         _null_safe_on(groups, keys) & F.col("__rank").between(F.col("__first"), F.col("__last")),
     ).select(*groups, "__q", "__frac", "__side", "__v")
     interpolated = (
@@ -170,7 +187,14 @@ def exact_quantiles(
             F.max(F.when(F.col("__side") == "hi", F.col("__v"))).alias("__hi"),
             F.max("__frac").alias("__frac"),
         )
-        .select(*groups, "__q", (F.col("__lo") + (F.col("__hi") - F.col("__lo")) * F.col("__frac")).alias("__x"))
+        .select(
+            *groups,
+            "__q",
+            # At an exact rank (or equal neighbours) the value itself, so infinities stay infinite.
+            F.when((F.col("__frac") == 0) | (F.col("__lo") == F.col("__hi")), F.col("__lo"))
+            .otherwise(F.col("__lo") + (F.col("__hi") - F.col("__lo")) * F.col("__frac"))
+            .alias("__x"),
+        )
     )
     return interpolated.groupBy(*groups).agg(
         *[F.max(F.when(F.col("__q") == q, F.col("__x"))).alias(q) for q in labels]
@@ -185,7 +209,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], probabilities: Seque
     (column, value), so every column shares one histogram and one sort.
     """
     columns = list(columns)
-    labels = [f"p{int(round(p * 100))}" for p in probabilities]
+    labels = quantile_labels(probabilities)
     moments = df.agg(
         *[
             expr.alias(f"__{stat}{i}")
@@ -281,7 +305,7 @@ def approx_quantiles_per_group(
     The rank error is at most rows / ``accuracy``; the sketch is bounded by
     ``accuracy`` whatever the group's size, so a hot group is cheap.
     """
-    labels = [f"p{int(round(p * 100))}" for p in probabilities]
+    labels = quantile_labels(probabilities)
     summary = df.groupBy(group).agg(
         F.count(F.lit(1)).alias(rows),
         F.percentile_approx(column, list(probabilities), accuracy).alias("__q"),

@@ -67,16 +67,16 @@ def accepted_rows(rows: DataFrame) -> DataFrame:
 
 
 def accepted() -> Column:
-    """The production filters as one condition over standardised rows (NULL counts as failing)."""
-    limits = settings.ROOM_LIMITS
-    condition = (
-        F.col("property_type").isin(list(settings.ACCEPTED_PROPERTY_TYPES))
-        & (F.col("bedrooms") <= limits["bedrooms"])
-        & (F.col("parking_spaces") <= limits["parking_spaces"])
-        & F.col("price_aud").isNotNull()
-        & F.col("suburb").isNotNull()
-        & F.col("state").isNotNull()
-    )
+    """The production filters as one condition over standardised rows (NULL counts as failing).
+
+    Built from the same settings as :func:`accepted_rows`: accepted types,
+    room limits and required columns.
+    """
+    condition = F.col("property_type").isin(list(settings.ACCEPTED_PROPERTY_TYPES))
+    for c, limit in settings.ROOM_LIMITS.items():
+        condition = condition & (F.col(c) <= limit)
+    for c in settings.REQUIRED_COLUMNS:
+        condition = condition & F.col(c).isNotNull()
     return F.coalesce(condition, F.lit(False))
 
 
@@ -132,17 +132,18 @@ def dedup_clean_listings(feed: DataFrame, aliases: DataFrame | None = None) -> D
     return drop_duplicates(clean_listings(feed, aliases), id_column="listing_id")
 
 
-# Removal rules in the order cleaning applies them: (reason, condition that removes the line).
+# Names used for removal reasons where they differ from the column name.
+_REASON_NAMES = {"price_aud": "price"}
+
+
 def _removal_rules() -> list[tuple[str, Column]]:
-    limits = settings.ROOM_LIMITS
-    return [
-        ("property_type", ~F.coalesce(F.col("property_type").isin(list(settings.ACCEPTED_PROPERTY_TYPES)), F.lit(False))),
-        ("bedrooms", ~F.coalesce(F.col("bedrooms") <= limits["bedrooms"], F.lit(False))),
-        ("parking_spaces", ~F.coalesce(F.col("parking_spaces") <= limits["parking_spaces"], F.lit(False))),
-        ("price", F.col("price_aud").isNull()),
-        ("suburb", F.col("suburb").isNull()),
-        ("state", F.col("state").isNull()),
+    """Removal rules in the order cleaning applies them: (reason, condition that removes the line)."""
+    rules = [("property_type", ~F.coalesce(F.col("property_type").isin(list(settings.ACCEPTED_PROPERTY_TYPES)), F.lit(False)))]
+    rules += [(c, ~F.coalesce(F.col(c) <= limit, F.lit(False))) for c, limit in settings.ROOM_LIMITS.items()]
+    rules += [
+        (_REASON_NAMES.get(c, c), F.col(c).isNull()) for c in settings.REQUIRED_COLUMNS if c != "property_type"
     ]
+    return rules
 
 
 def removal_reasons(feed: DataFrame) -> DataFrame:

@@ -27,7 +27,15 @@ def count_text(expr: str) -> str:
     return f"TRY_CAST(trunc(TRY_CAST({expr} AS DOUBLE)) AS INTEGER)"
 
 
+# DuckDB's upper, lower and word capitalisation use simple Unicode case mapping,
+# while Spark's follow Java's full mapping: 'ß' upper-cases to 'SS' in Spark only,
+# and final sigma, dotted capital I and ligatures differ too. These statements
+# agree with the product on text without such letters.
+
+
 ACCEPTED_TYPES = ", ".join(f"'{t}'" for t in settings.ACCEPTED_PROPERTY_TYPES)
+ROOM_LIMITS = " AND ".join(f"{c} <= {limit}" for c, limit in settings.ROOM_LIMITS.items())
+REQUIRED = " AND ".join(f"{c} IS NOT NULL" for c in settings.REQUIRED_COLUMNS)
 
 ADVERT_COLUMNS = ", ".join(settings.FEED_ADVERT_COLUMNS)
 
@@ -70,8 +78,8 @@ SELECT {front}price_aud, {initcap('property_type')} AS property_type, suburb, st
        listing_description
 FROM ({standardised_feed(carry, state)}) s
 WHERE property_type IN ({ACCEPTED_TYPES})
-  AND bedrooms <= 8 AND parking_spaces <= 5
-  AND price_aud IS NOT NULL AND suburb IS NOT NULL AND state IS NOT NULL
+  AND {ROOM_LIMITS}
+  AND {REQUIRED}
 """
 
 

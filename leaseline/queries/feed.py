@@ -309,13 +309,16 @@ def late_capture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LATE_CAPTURE_REPORT_SQL = r"""
-WITH d AS (
-  SELECT CASE WHEN regexp_extract(source_file, '([0-9]{4})/([0-9]{3})/', 1) <> ''
-              THEN make_date(CAST(regexp_extract(source_file, '([0-9]{4})/([0-9]{3})/', 1) AS INTEGER), 1, 1)
-                   + CAST(CAST(regexp_extract(source_file, '([0-9]{4})/([0-9]{3})/', 2) AS INTEGER) - 1 AS INTEGER)
-         END AS delivery_date,
+WITH p AS (
+  SELECT TRY_CAST(regexp_extract(source_file, '(^|/)([0-9]{4})/([0-9]{3})/', 2) AS INTEGER) AS y,
+         TRY_CAST(regexp_extract(source_file, '(^|/)([0-9]{4})/([0-9]{3})/', 3) AS INTEGER) AS d,
          scraped_at
   FROM listing_feed),
+d AS (
+  SELECT CASE WHEN d >= 1 AND year(make_date(y, 1, 1) + (d - 1)) = y THEN make_date(y, 1, 1) + (d - 1) END
+           AS delivery_date,
+         scraped_at
+  FROM p),
 l AS (
   SELECT delivery_date,
          CAST((delivery_date - DATE '1970-01-01') - floor(epoch(scraped_at) / 86400) AS INTEGER) AS days_late

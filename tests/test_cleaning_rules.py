@@ -175,3 +175,25 @@ def test_identity_mapping_adds_nothing_to_the_plan(spark):
 
     df = spark.createDataFrame([("VIC",)], "state string")
     assert map_values(df, "state", {c: c for c in settings.STATE_CODES}) is df
+
+
+@pytest.mark.parametrize(
+    "raw,expected",
+    [("2d", None), ("1.5f", None), ("0x1p2", None), (" 3 ", 3), ("+4", 4), ("1e1", 8), (".5", None), ("Infinity", None)],
+)
+def test_counts_accept_only_decimal_text(spark, raw, expected):
+    # '1e1' is 10 bedrooms, over the limit of 8, so it is dropped; '.5' truncates to 0.
+    row = clean_one(spark, {"bedrooms": raw})
+    if raw == "1e1":
+        assert row is None
+    elif raw == ".5":
+        assert row["bedrooms"] == 0
+    else:
+        assert (row["bedrooms"] if row else None) == expected
+
+
+def test_duplicate_alias_keeps_smallest_code(spark):
+    # A made-up alias table that lists one spelling twice.
+    aliases = spark.createDataFrame([("VICTORIA", "VIC"), ("VICTORIA", "VC")], "alias string, state_code string")
+    feed = feed_of(spark, {"state": "victoria"})
+    assert [r["state"] for r in cleaning.clean_listings(feed, aliases).collect()] == ["VC"]

@@ -85,3 +85,10 @@ def test_agency_share_keeps_null_states_together(spark):
     df = spark.createDataFrame(rows, "state string, agency_name string")
     got = {(r["state"], r["agency_name"]): r["share"] for r in reports.agency_share(df).collect()}
     assert got == {(None, "a"): 0.5, (None, "b"): 0.5, ("VIC", "a"): 1.0}
+
+
+def test_delivery_paths_need_whole_segments_and_real_days(spark):
+    rows = [("s3://b/20240115/001/x.csv",), ("b/2024/400/x.csv",), ("b/2025/366/x.csv",), ("b/2024/366/x.csv",), ("2026/000/x",)]
+    df = spark.createDataFrame(rows, "source_file string")
+    got = [r[0] for r in df.select(feed_health.delivery_date(df.source_file)).collect()]
+    assert got == [None, None, None, dt.date(2024, 12, 31), None]

@@ -96,3 +96,18 @@ def test_grouped_quantiles_match_brute_force_with_a_hot_group(spark):
     for g, values in groups.items():
         for label, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
             assert got[g][label] == pytest.approx(interpolated(values, p))
+
+
+def test_quantiles_keep_infinities_and_whole_table_groups(spark):
+    df = spark.createDataFrame([(1.0,), (float("inf"),), (float("inf"),)], "v double")
+    row = profiling.exact_quantiles(df, [], "v").collect()[0]
+    assert row["p25"] == float("inf") and row["p50"] == float("inf") and row["p75"] == float("inf")
+    plain = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "v double")
+    row = profiling.exact_quantiles(plain, [], "v").collect()[0]
+    assert (row["p25"], row["p50"], row["p75"]) == (1.75, 2.5, 3.25)
+
+
+def test_quantile_labels_are_distinct():
+    assert profiling.quantile_labels([0.25, 0.5, 0.995]) == ["p25", "p50", "p99_5"]
+    with pytest.raises(ValueError):
+        profiling.quantile_labels([0.25, 0.25])
