@@ -30,6 +30,11 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def _shape(df: DataFrame) -> list[tuple[str, str]]:
+    """Column names and types, ignoring nullability (Parquet files read back as nullable)."""
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
 def replace_table(df: DataFrame, database: str, table: str) -> DataFrame:
     """Replace the rows of ``database.table`` with ``df``; return the stored table.
 
@@ -44,7 +49,7 @@ def replace_table(df: DataFrame, database: str, table: str) -> DataFrame:
     name = f"{_quote(database)}.{_quote(table)}"
     version = f"{folder}/{table}/v-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(version)
-    if spark.catalog.tableExists(f"{database}.{table}") and spark.table(name).schema == spark.read.parquet(version).schema:
+    if spark.catalog.tableExists(f"{database}.{table}") and _shape(spark.table(name)) == _shape(df):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
         spark.catalog.refreshTable(f"{database}.{table}")
     else:
