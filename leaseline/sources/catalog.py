@@ -41,8 +41,10 @@ def replace_table(df: DataFrame, database: str, table: str) -> DataFrame:
     The rows are written in full to a new version folder inside the table's
     folder first; only then does the catalog switch the table to it. A write
     that fails part way (a lost executor, a bad value) leaves the table on its
-    earlier rows, and readers never see a half-written table. Earlier version
-    folders stay for the storage's retention policy.
+    earlier rows, and readers never see a half-written table. When the
+    columns change, the table is dropped and created again over the new
+    folder, so for that moment it is absent. Earlier version folders stay for
+    the storage's retention policy.
     """
     spark = df.sparkSession
     folder = spark.catalog.getDatabase(database).locationUri.rstrip("/")

@@ -49,4 +49,6 @@ def read_feed_csv(spark: SparkSession, path: str, *, infer: bool = False, multil
     text_schema = ", ".join(
         f"`{c}` {'BIGINT' if c == 'source_row' else 'STRING'}" for c in header
     )
-    return reader.schema(text_schema).csv(path)
+    # Every file's header must name the same columns in the same order;
+    # otherwise the read fails instead of moving values between columns.
+    return reader.option("enforceSchema", "false").schema(text_schema).csv(path)

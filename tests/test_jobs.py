@@ -199,3 +199,11 @@ def test_failed_table_write_keeps_earlier_rows(spark):
         replace_table(failing, database, "t")
     assert spark.table(f"{database}.t").count() == 3
     assert replace_table(spark.range(5), database, "t").count() == 5
+
+
+def test_csv_folder_with_a_reordered_header_fails(spark, tmp_path):
+    # Two made-up delivered files whose columns come in different orders.
+    (tmp_path / "a.csv").write_text("source_row,suburb,state\n1,Ash,VIC\n")
+    (tmp_path / "b.csv").write_text("source_row,state,suburb\n2,NSW,Elm\n")
+    with pytest.raises(Exception):
+        read_feed_csv(spark, str(tmp_path)).collect()
