@@ -40,9 +40,14 @@ DECIMAL_PATTERN = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:n
 
 
 def text_to_double(c: Column | str) -> Column:
-    """Decimal text read as DOUBLE; anything else gives NULL ('NaN' gives NaN, '2d' gives NULL)."""
-    col = _col(c)
-    return F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double"))
+    """Decimal text read as DOUBLE; anything else gives NULL ('NaN' gives NaN, '2d' gives NULL).
+
+    The whole-text match is extracted (empty when the text is not decimal, and
+    the empty string casts to NULL) rather than tested in a CASE, so the
+    expression stays NULL-intolerant and filters on it still push
+    ``IS NOT NULL`` of the raw column down to the scan.
+    """
+    return F.regexp_extract(_col(c), DECIMAL_PATTERN, 0).try_cast("double")
 
 
 def text_to_count(c: Column | str) -> Column:
