@@ -131,9 +131,10 @@ MODEL_TESTS: tuple[tuple[str, str, str], ...] = (
     (MART_MODEL, "state", "not_null"),
 )
 
-# Dimension tables up to this many rows are broadcast to the fact join; larger
-# ones are joined by a salted shuffle.
+# Dimension tables up to this many rows, and this many estimated bytes, are
+# broadcast to the fact join; larger ones are joined by a salted shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 # Copies of each dimension row used when a join cannot broadcast, so that one
 # hot key spreads over this many tasks.

@@ -207,3 +207,14 @@ def test_csv_folder_with_a_reordered_header_fails(spark, tmp_path):
     (tmp_path / "b.csv").write_text("source_row,state,suburb\n2,NSW,Elm\n")
     with pytest.raises(Exception):
         read_feed_csv(spark, str(tmp_path)).collect()
+
+
+def test_wide_lookup_is_not_broadcast(spark):
+    from leaseline.operators.joins import lookup_join
+
+    large = spark.range(100).select((F.col("id") % 10).alias("k"), "id")
+    lookup = spark.range(10).select(F.col("id").alias("k"), F.lit("x").alias("v"))
+    broadcast = lookup_join(large, lookup, ["k"], "left", lookup_rows=10)
+    salted = lookup_join(large, lookup, ["k"], "left", lookup_rows=10, byte_limit=10)
+    assert sorted(broadcast.collect()) == sorted(salted.collect())
+    assert "__salt" not in str(broadcast.columns) and salted.count() == 100
