@@ -4,6 +4,7 @@
     python -m leaseline gates   --feed FEED --clean CLEAN_DIR
     python -m leaseline load    --clean CLEAN_DIR --database DB
     python -m leaseline models  --database DB
+    python -m leaseline dashboard --database DB
     python -m leaseline refresh --feed FEED --output CLEAN_DIR --database DB [--csv]
 
 On a cluster, ship the package with ``--py-files`` and pass this file to
@@ -32,7 +33,7 @@ def _feed(spark, path: str, csv: bool):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="leaseline", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=["clean", "gates", "load", "models", "refresh"])
+    parser.add_argument("job", choices=["clean", "gates", "load", "models", "dashboard", "refresh"])
     parser.add_argument("--feed")
     parser.add_argument("--csv", action="store_true", help="the feed is headered CSV files")
     parser.add_argument("--output", help="clean Parquet folder to write")
@@ -60,6 +61,9 @@ def main(argv: list[str] | None = None) -> int:
             failed = [r for r in jobs.model_tests(models).collect() if not r["passed"]]
             if failed:
                 raise GateFailure(f"model tests failed: {[(r['model'], r['column_name'], r['test']) for r in failed]}")
+        elif args.job == "dashboard":
+            views = jobs.dashboard_refresh(spark.table(f"{args.database}.{settings.LOADED_TABLE}"), args.database)
+            logging.info("dashboard rows: %d", views.count())
         elif args.job == "refresh":
             outcome = jobs.full_refresh(_feed(spark, args.feed, args.csv), args.output, args.database, max_removal_pct=args.max_removal_pct)
             for stage, check, value, passed in outcome.report:

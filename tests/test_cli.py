@@ -57,3 +57,22 @@ def test_gates_exit_non_zero_naming_the_failed_rule(spark):
     gates = run_cli("gates", "--csv", "--feed", f"{work}/feed", "--clean", f"{work}/clean", checkpoint_dir=work)
     assert gates.returncode == 1
     assert "validation gate failed: price_not_positive" in gates.stderr
+
+
+def test_dashboard_job_publishes_views_from_the_warehouse_table(data_dir):
+    work = tempfile.mkdtemp(prefix="leaseline-cli-")
+    script = f"""
+import sys
+sys.path.insert(0, {REPO!r})
+from leaseline.session import build_session
+from leaseline.plans import jobs
+from leaseline.sources.tables import read_folder_table
+spark = build_session(master="local[2]")
+loaded = read_folder_table(spark, {data_dir + '/sf0.001'!r}, "rentals_loaded").drop("loaded_at")
+jobs.load_listings_table(loaded, "dash_db").collect()
+from leaseline.__main__ import main
+sys.exit(main(["dashboard", "--database", "dash_db"]))
+"""
+    result = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600, cwd=work)
+    assert result.returncode == 0, result.stderr[-2000:]
+    assert "dashboard rows: " in result.stderr
