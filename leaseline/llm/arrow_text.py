@@ -19,7 +19,8 @@ SLICE_BYTES = 2 << 20  # temporary arrays take about 60 bytes per byte of a slic
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1 << 63, size=256, dtype=np.uint64) * _U(2) + _U(1)
+#: A random odd number for each byte value.
+BYTE_CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1 << 63, size=256, dtype=np.uint64) * _U(2) + _U(1)
 
 #: Bytes that may stand in a word: all but ASCII white space.
 SPACED_WORD = np.ones(256, bool)
@@ -27,8 +28,8 @@ SPACED_WORD[[0x20, *range(0x09, 0x0E)]] = False
 #: Bytes that may stand in a word: ASCII letters and digits, and every byte of a non-ASCII character.
 LETTER_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 #: Codes of bytes with A-Z read as a-z.
-LOWER_CODES = _BYTE_CODES.copy()
-LOWER_CODES[65:91] = _BYTE_CODES[97:123]
+LOWER_CODES = BYTE_CODES.copy()
+LOWER_CODES[65:91] = BYTE_CODES[97:123]
 
 _SPACE_AFTER = pa.scalar(b" ", pa.large_binary()), pa.scalar(b"", pa.large_binary())
 
@@ -48,9 +49,24 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
-    h = (h ^ (h >> _U(33))) * _U(0xFF51AFD7ED558CCD)
-    h = (h ^ (h >> _U(33))) * _U(0xC4CEB9FE1A85EC53)
-    return h ^ (h >> _U(33))
+    h = h ^ (h >> _U(33))
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        h *= _U(factor)
+        h ^= h >> _U(33)
+    return h
+
+
+def rolling_hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    """64-bit hashes of each ``width`` consecutive codes."""
+    n = len(codes) - width + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    up, down = _power_tables(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * up[:-1], out=sums[1:])
+    h = sums[width:] - sums[:-width]
+    h *= down[:n]
+    return mix(h)
 
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -110,8 +126,6 @@ def find_words(part: TextSlice, word_bytes: np.ndarray) -> Words:
 
 def window_hashes(word_hashes: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash every window of ``size`` consecutive words within one row: (index of its first word, hash)."""
-    n = len(word_hashes) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    starts = np.flatnonzero(row[:n] == row[size - 1 :])
-    return starts, span_hashes(word_hashes, starts, starts + size)
+    hashes = rolling_hashes(word_hashes, size)
+    starts = np.flatnonzero(row[: len(hashes)] == row[size - 1 :]) if len(hashes) else np.zeros(0, np.int64)
+    return starts, hashes[starts]

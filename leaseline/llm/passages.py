@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from leaseline.llm.arrow_text import SPACED_WORD, TextSlice, Words, find_words, mix, span_hashes, text_slices, window_hashes
-from leaseline.llm.arrow_text import _BYTE_CODES as BYTE_CODES
+from leaseline.llm.arrow_text import BYTE_CODES, SPACED_WORD, TextSlice, Words, find_words, mix, rolling_hashes, span_hashes, text_slices, window_hashes
 from leaseline.sources.tables import read_folder_table
 
 WINDOW_WORDS = 13
@@ -42,8 +41,7 @@ def _seeded_windows(hashes: np.ndarray, row: np.ndarray, size: int) -> tuple[np.
     if not len(starts):
         return starts, whole, whole
     width = min(SEED_WORDS, size)
-    n = len(hashes) - width + 1
-    groups = mix(span_hashes(hashes, np.arange(n), np.arange(n) + width))
+    groups = mix(rolling_hashes(hashes, width))
     seed = groups[starts]
     for k in range(1, size - width + 1):
         np.minimum(seed, groups[starts + k], out=seed)
