@@ -29,7 +29,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 COUNTER_BITS = 20  # counters that tell frequent shingles; they set the speed, not the result
 OTHER_ORDERS = (0x2545F4914F6CDD1D, 0x9E6C63D0876A9A47)
-FIRST_TEXTS = 40  # texts of a token that all others of the token are compared with in one round
+MORE_TEXTS = 16  # how many times more texts of a token the others are compared with in each round
 _ID_BUCKETS = 1 << 20
 _WHOLE = 1 << 62
 
@@ -104,7 +104,7 @@ def _ranked(tokens: np.ndarray, levels: np.ndarray, order: int = 0) -> np.ndarra
 
 
 def _first_tokens(size: int, percent: int, levels: np.ndarray):
-    """Rows (token, id, n) for the first tokens of each set; a batch sends equal sets once."""
+    """Rows (token, its rank in the set, id, n) for the first tokens of each set; a batch sends equal sets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,9 +125,10 @@ def _first_tokens(size: int, percent: int, levels: np.ndarray):
                     sizes.append(len(own))
                 each = [len(t) for t in tokens]
                 flat = np.concatenate(tokens).view(np.int64) if tokens else np.zeros(0, np.int64)
+                ranks = np.concatenate([np.arange(k, dtype=np.int32) for k in each]) if each else np.zeros(0, np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(flat), pa.array(np.repeat(np.array(owners, np.int64), each)), pa.array(np.repeat(np.array(sizes, np.int32), each))],
-                    names=["token", "id", "n"],
+                    [pa.array(flat), pa.array(ranks), pa.array(np.repeat(np.array(owners, np.int64), each)), pa.array(np.repeat(np.array(sizes, np.int32), each))],
+                    names=["token", "rank", "id", "n"],
                 )
 
     return run
@@ -139,22 +140,29 @@ def _compare(size: int, percent: int, levels: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text_a"):
-                (other,) = text_slices(part.rows, "text_b", _WHOLE)
+                b = part.rows.column("b").to_numpy()
+                new = np.append(True, b[1:] != b[:-1])[: len(b)]  # rows of one b stand together
+                (other,) = text_slices(part.rows.take(pa.array(np.flatnonzero(new))), "text_b", _WHOLE)
+                ranked = [_with_firsts(y, percent, levels) for y in _shingle_sets(other, size)]
                 similar = []
-                for x, y in zip(_shingle_sets(part, size), _shingle_sets(other, size)):
-                    similar.append(_share_first_tokens(x, y, percent, levels) and _are_similar(x, y, percent))
+                for x, k in zip(_shingle_sets(part, size), (np.cumsum(new) - 1).tolist()):
+                    y, firsts = ranked[k]
+                    similar.append(_share_first_tokens(_with_firsts(x, percent, levels)[1], firsts) and _are_similar(x, y, percent))
                 yield part.rows.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     return run
 
 
-def _share_first_tokens(x: np.ndarray, y: np.ndarray, percent: int, levels: np.ndarray) -> bool:
-    for order in OTHER_ORDERS:
-        firsts = []
-        for own in (x, y):
-            k = _firsts(len(own), percent)
-            firsts.append(np.partition(_ranked(own, levels, order), k - 1)[:k])
-        if not np.isin(*firsts).any():
+def _with_firsts(own: np.ndarray, percent: int, levels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A set and its first tokens under each further order."""
+    k = _firsts(len(own), percent)
+    return own, [np.partition(_ranked(own, levels, order), k - 1)[:k] for order in OTHER_ORDERS]
+
+
+def _share_first_tokens(x: list[np.ndarray], y: list[np.ndarray]) -> bool:
+    for a, b in zip(x, y):
+        both = np.sort(np.concatenate([a, b]))
+        if not (both[1:] == both[:-1]).any():
             return False
     return True
 
@@ -188,10 +196,10 @@ def group_near_duplicates(
     sharing = Window.partitionBy("token")
     tokens = written(
         texts.where("id IS NOT NULL")
-        .mapInArrow(_first_tokens(size, percent, levels), "token long, id long, n int")
+        .mapInArrow(_first_tokens(size, percent, levels), "token long, rank int, id long, n int")
         .withColumn("texts", F.count("*").over(sharing))
         .where("texts > 1")
-        .select("token", "id", "n"),
+        .drop("texts"),
         "tokens",
     )
     groups = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
@@ -201,21 +209,24 @@ def group_near_duplicates(
         # Tokens whose texts are all in one group have nothing left to join.
         state = state.withColumns({"low": F.min("group").over(sharing), "high": F.max("group").over(sharing)}).where("low < high")
         place = F.row_number().over(Window.partitionBy("token").orderBy("id"))
-        state = written(state.select("token", "id", "n", "group", place.alias("place")), "tokens")
+        state = written(state.select("token", "rank", "id", "n", "group", place.alias("place")), "tokens")
         if state.isEmpty():
             break
-        first = state.where(F.col("place") <= one_each).select("token", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "group", "place")))
+        first = state.where(F.col("place") <= one_each).select("token", *(F.col(c).alias(f"{c}_b") for c in ("rank", "id", "n", "group", "place")))
         pairs = (
             state.join(first, "token")
             .where((F.col("place") > F.col("place_b")) & (F.col("group") != F.col("group_b")))
             .where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
+            # If this is the first token they share, no more than what follows it can be common.
+            .where((100 + percent) * F.least(F.col("n") - F.col("rank"), F.col("n_b") - F.col("rank_b")) >= percent * (F.col("n") + F.col("n_b")))
             .select(F.col("id").alias("a"), F.col("id_b").alias("b"))
             .distinct()
         )
-        found = _similar_pairs(written(pairs, "pairs"), texts, _compare(size, percent, levels))
-        groups = connected_components(found.unionAll(groups))
-        tokens = state.where(F.col("place") > one_each).select("token", "id", "n")
-        one_each = FIRST_TEXTS
+        pairs = written(pairs, "pairs")
+        if not pairs.isEmpty():
+            groups = connected_components(_similar_pairs(pairs, texts, _compare(size, percent, levels)).unionAll(groups))
+        tokens = state.where(F.col("place") > one_each).select("token", "rank", "id", "n")
+        one_each *= MORE_TEXTS
 
     return (
         sets.join(groups, "id", "left")
