@@ -60,6 +60,8 @@ def read_feed_stream(
         )
     else:
         reader = spark.readStream.schema(schema or FEED_TABLE_SCHEMA).format(file_format)
+    # By default Spark silently ignores files a week older than the newest one, which backfills and copies can be.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing)
