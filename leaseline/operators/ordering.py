@@ -38,10 +38,13 @@ def _order_column(c: Column | str) -> Column:
     return _named(c).asc_nulls_first() if isinstance(c, str) else c
 
 
-def _freeze_in_order(df: DataFrame, order_by: Sequence[Column | str], columns: list[str], label: str) -> DataFrame:
+def _freeze_in_order(
+    df: DataFrame, order_by: Sequence[Column | str], columns: list[str], label: str, range_keys: int | None = None
+) -> DataFrame:
     """Sort, tag each row with (partition, index inside partition) and write the result once."""
     spark = df.sparkSession
-    tagged = df.orderBy(*[_order_column(c) for c in order_by]).select(
+    keys = [_order_column(c) for c in order_by]
+    tagged = df.repartitionByRange(*keys[:range_keys]).sortWithinPartitions(*keys).select(
         *[_named(c) for c in columns],
         F.spark_partition_id().alias(_PART),
         F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias(_LOCAL),
@@ -68,6 +71,8 @@ def assign_ordered_id(
     *,
     label: str = "ordered_id",
     materialize: bool = False,
+    range_keys: int | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1..N (BIGINT, no gaps) following ``order_by`` ascending, NULLs first.
 
@@ -76,11 +81,15 @@ def assign_ordered_id(
     arbitrary order, so the keys should make rows unique unless tied rows are
     identical. The result does not depend on how the input is partitioned.
 
+    ``range_keys`` limits how many leading keys deal rows to tasks; those keys
+    are sampled on the driver, so long text should come after them. Rows equal
+    in all of them share a task. ``keep`` names the columns to return (default: all).
+
     With ``materialize`` the numbered rows are written too, so tables read
     many times (dimensions) are plain scans whose size is known from metadata.
     """
-    columns = [c for c in df.columns if c != name]
-    frozen = _freeze_in_order(df, order_by, columns, label)
+    columns = [c for c in (keep or df.columns) if c != name]
+    frozen = _freeze_in_order(df, order_by, columns, label, range_keys)
     offsets = _partition_offsets(frozen, F.count(F.lit(1)))
     numbered = frozen.join(F.broadcast(offsets), _PART).select(
         *[_named(c) for c in columns], (F.col(_OFFSET) + F.col(_LOCAL) + F.lit(1)).cast("bigint").alias(name)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaseline import settings
+from leaseline.functions import text_to_double
 from leaseline.operators.cleaning import (
     cast_numeric,
     display_case,
@@ -91,6 +92,9 @@ def clean_rows(
     return accepted_rows(standardise_rows(feed, aliases, price_mode=price_mode, keep=keep))
 
 
+RANGE_KEYS = 10  # state to parking_spaces
+
+
 def _listing_order() -> list[str]:
     """State, suburb, type and price, then the other clean columns in output order."""
     return list(settings.LISTING_ORDER) + [c for c in settings.CLEAN_VALUE_COLUMNS if c not in settings.LISTING_ORDER]
@@ -106,7 +110,8 @@ def number_listings(rows: DataFrame, name: str = "listing_id", tiebreak: str | N
     order = _listing_order()
     if tiebreak and tiebreak in rows.columns:
         order.append(tiebreak)
-    numbered = assign_ordered_id(rows, order, name, label="listing_id")
+    # The first ten keys tell nearly all listings apart; long descriptions stay out of the range sample.
+    numbered = assign_ordered_id(rows, order, name, label="listing_id", range_keys=RANGE_KEYS)
     return numbered.select(name, *settings.CLEAN_VALUE_COLUMNS)
 
 
@@ -194,7 +199,7 @@ def clean_semantic(feed: DataFrame) -> DataFrame:
     rows = filter_allowed(rows)
     limits = settings.ROOM_LIMITS
     rows = rows.filter(
-        (F.col("bedrooms").try_cast("double") <= limits["bedrooms"])
-        & (F.col("parking_spaces").try_cast("double") <= limits["parking_spaces"])
+        (text_to_double("bedrooms") <= limits["bedrooms"])
+        & (text_to_double("parking_spaces") <= limits["parking_spaces"])
     )
     return _number_survivors(feed, rows)

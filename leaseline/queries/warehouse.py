@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from leaseline import settings
 from leaseline.operators import feed_health, profiling, quality, reports, star
+from leaseline.operators.cleaning import map_state_aliases
 from leaseline.operators.combine import one_row
 from leaseline.operators.loading import conform_schema, stamp_loaded_at as stamp
 from leaseline.operators.ordering import assign_ordered_id
 from leaseline.queries import _sql
-from leaseline.sources.tables import LOADED_TABLE, read_folder_table
+from leaseline.plans.cleaning import RANGE_KEYS
+from leaseline.sources.tables import ALIAS_TABLE, LOADED_TABLE, read_folder_table
 
 NUMERIC_PROFILE_COLUMNS = ("price_aud", "latitude", "longitude", "bedrooms", "bathrooms", "parking_spaces")
 TEXT_PROFILE_COLUMNS = ("property_type", "suburb", "state", "postcode", "agency_name", "amenities")
@@ -178,7 +180,9 @@ _LISTING_ORDER = (
 def assign_listing_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New gap-free ids 1..N for warehouse listings in state, suburb, type, price order, ties broken by every column."""
     loaded = _loaded(spark, tables_dir).select(*settings.CLEAN_COLUMNS)
-    numbered = assign_ordered_id(loaded, list(_LISTING_ORDER), "new_id", label="listing_id")
+    numbered = assign_ordered_id(
+        loaded, list(_LISTING_ORDER), "new_id", label="listing_id", range_keys=RANGE_KEYS, keep=["listing_id"]
+    )
     return numbered.select("listing_id", "new_id")
 
 
@@ -373,28 +377,38 @@ def approx_distinct_suburbs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.approx_distinct_per_group(_loaded(spark, tables_dir), "state", "suburb")
 
 
+def _loaded_by_state_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse listings with state spellings recoded, so that VICTORIA and VIC are one state."""
+    return map_state_aliases(_loaded(spark, tables_dir), read_folder_table(spark, tables_dir, ALIAS_TABLE))
+
+
+_LOADED_BY_STATE_CODE = """(
+  SELECT r.* REPLACE (coalesce(a.state_code, r.state) AS state)
+  FROM rentals_loaded r LEFT JOIN state_aliases a ON r.state = a.alias)"""
+
+
 def suburb_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Suburb names that occur in more than one state (kept apart by the suburb dimension), with listings."""
-    return feed_health.names_in_several_groups(_loaded(spark, tables_dir))
+    """Suburb names that occur in more than one state (after recoding state spellings), with listings."""
+    return feed_health.names_in_several_groups(_loaded_by_state_code(spark, tables_dir))
 
 
-SUBURB_NAME_COLLISIONS_SQL = """
+SUBURB_NAME_COLLISIONS_SQL = f"""
 SELECT suburb, count(*) AS states, CAST(sum(n) AS BIGINT) AS listings
-FROM (SELECT suburb, state, count(*) AS n FROM rentals_loaded
+FROM (SELECT suburb, state, count(*) AS n FROM {_LOADED_BY_STATE_CODE}
       WHERE suburb IS NOT NULL AND state IS NOT NULL GROUP BY suburb, state)
 GROUP BY suburb HAVING count(*) > 1
 """
 
 
 def agency_listing_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listings per agency within each state, and the agency's share of that state's listings."""
-    return reports.agency_share(_loaded(spark, tables_dir))
+    """Listings per agency within each state (spellings recoded), and the agency's share of that state's listings."""
+    return reports.agency_share(_loaded_by_state_code(spark, tables_dir))
 
 
-AGENCY_LISTING_SHARE_SQL = """
+AGENCY_LISTING_SHARE_SQL = f"""
 SELECT state, agency_name, count(*) AS listings,
        count(*) / sum(count(*)) OVER (PARTITION BY state) AS share
-FROM rentals_loaded
+FROM {_LOADED_BY_STATE_CODE}
 GROUP BY state, agency_name
 """
 
