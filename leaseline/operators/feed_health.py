@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaseline import settings
+from leaseline.functions import dollar_amount
 
 # Delivery files carry their year and day of year as whole path segments: .../YYYY/DDD/...
 DELIVERY_PATH_PATTERN = r"(^|/)([0-9]{4})/([0-9]{3})/"
@@ -86,3 +87,34 @@ def names_in_several_groups(df: DataFrame, name: str = "suburb", group: str = "s
         .agg(F.count(F.lit(1)).alias(groups), F.sum("__n").cast("bigint").alias(rows))
         .filter(F.col(groups) > 1)
     )
+
+
+def price_history(
+    feed: DataFrame,
+    compare: Sequence[str] = tuple(c for c in settings.FEED_ADVERT_COLUMNS if c != "price_display"),
+) -> DataFrame:
+    """One row per advert (lines equal in ``compare`` and capture time, NULL equal to NULL) delivered at least twice.
+
+    Lines are grouped by a SHA-256 digest, so advert texts are not shuffled.
+    ``displayed_prices`` keeps every line's price text in file order; prices
+    that cannot be read are passed over in ``first_price``, ``last_price`` and
+    ``price_moves``.
+    """
+    # JSON leaves NULL fields out, which tells them from empty text.
+    advert = F.sha2(F.to_json(F.struct(*compare, F.unix_micros("scraped_at").alias("captured"))), 256)
+    delivery = F.struct("source_row", "price_display", dollar_amount("price_display").alias("price"))
+    grouped = feed.groupBy(advert.alias("advert")).agg(F.sort_array(F.collect_list(delivery)).alias("lines")).where(F.size("lines") > 1)
+    read = F.filter(F.col("lines.price"), lambda p: p.isNotNull())
+    moves = F.aggregate(
+        "read",
+        F.struct(F.try_element_at("read", F.lit(1)).alias("last"), F.lit(0).cast("bigint").alias("n")),
+        lambda a, p: F.struct(p.alias("last"), (a["n"] + (p != a["last"]).cast("bigint")).alias("n")),
+    )["n"]
+    return grouped.withColumn("read", read).select(
+        F.col("lines")[0]["source_row"].alias("source_row"),
+        F.size("lines").cast("bigint").alias("deliveries"),
+        F.col("lines.price_display").alias("displayed_prices"),
+        F.try_element_at("read", F.lit(1)).alias("first_price"),
+        F.try_element_at("read", F.lit(-1)).alias("last_price"),
+        moves.alias("price_moves"),
+    )

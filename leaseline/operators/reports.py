@@ -104,3 +104,25 @@ def agency_share(listings: DataFrame) -> DataFrame:
         "listings",
         (F.col("listings").cast("double") / F.sum("listings").over(state)).alias("share"),
     )
+
+
+def rent_change(lines: DataFrame, time_column: str = "scraped_at") -> DataFrame:
+    """Listings and exact median rent per suburb in January to June and July to December (UTC), and the change.
+
+    Lines without a capture time are left out. A half without listings has a
+    NULL median. The median is computed from counts per distinct price.
+    """
+    early = F.month(utc_month(F.col(time_column))) <= 6
+    halves = lines.where(F.col(time_column).isNotNull()).select("suburb", "state", "price_aud", early.alias("early"))
+    median = lambda half: F.percentile(F.when(half, F.col("price_aud")), 0.5)
+    change = F.col("second_half_median") - F.col("first_half_median")
+    return (
+        halves.groupBy("suburb", "state")
+        .agg(
+            F.count_if("early").alias("first_half_listings"),
+            F.count_if(~F.col("early")).alias("second_half_listings"),
+            median(F.col("early")).alias("first_half_median"),
+            median(~F.col("early")).alias("second_half_median"),
+        )
+        .withColumn("change", change)
+    )

@@ -47,12 +47,19 @@ ALIASED_STATE = (
 )
 
 
-def standardised_feed(carry: tuple[str, ...] = ("source_row",), state: str = UPPER_STATE) -> str:
+FIRST_DIGITS = "TRY_CAST(regexp_extract(price_display, '([0-9]+)', 1) AS INTEGER)"
+# The first amount with a dollar sign, thousands commas accepted; else the first digits.
+DOLLAR_AMOUNT = rf"""CASE WHEN regexp_extract(price_display, '\$([0-9]+(,[0-9]{{3}})*)([^0-9]|$)', 1) <> ''
+            THEN TRY_CAST(replace(regexp_extract(price_display, '\$([0-9]+(,[0-9]{{3}})*)([^0-9]|$)', 1), ',', '') AS INTEGER)
+            ELSE {FIRST_DIGITS} END"""
+
+
+def standardised_feed(carry: tuple[str, ...] = ("source_row",), state: str = UPPER_STATE, price: str = FIRST_DIGITS) -> str:
     """Per-line rules of production cleaning over listing_feed, before filtering."""
     front = "".join(f"{c}, " for c in carry)
     return f"""
 SELECT
-  {front}TRY_CAST(regexp_extract(price_display, '([0-9]+)', 1) AS INTEGER) AS price_aud,
+  {front}{price} AS price_aud,
   lower({trim('propertyType')}) AS property_type,
   {initcap(trim('suburb'))} AS suburb,
   {state} AS state,
@@ -69,14 +76,14 @@ FROM listing_feed
 """
 
 
-def clean_rows(carry: tuple[str, ...] = ("source_row",), state: str = UPPER_STATE) -> str:
+def clean_rows(carry: tuple[str, ...] = ("source_row",), state: str = UPPER_STATE, price: str = FIRST_DIGITS) -> str:
     """Lines surviving production filters, with the type in display case (no ids)."""
     front = "".join(f"{c}, " for c in carry)
     return f"""
 SELECT {front}price_aud, {initcap('property_type')} AS property_type, suburb, state, postcode,
        latitude, longitude, bedrooms, bathrooms, parking_spaces, agency_name, amenities,
        listing_description
-FROM ({standardised_feed(carry, state)}) s
+FROM ({standardised_feed(carry, state, price)}) s
 WHERE property_type IN ({ACCEPTED_TYPES})
   AND {ROOM_LIMITS}
   AND {REQUIRED}

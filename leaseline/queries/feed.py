@@ -169,13 +169,7 @@ def parse_price_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _feed(spark, tables_dir).select("source_row", dollar_amount("price_display").alias("price_aud"))
 
 
-PARSE_PRICE_AMOUNT_SQL = r"""
-SELECT source_row,
-       CASE WHEN regexp_extract(price_display, '\$([0-9]+(,[0-9]{3})*)([^0-9]|$)', 1) <> ''
-            THEN TRY_CAST(replace(regexp_extract(price_display, '\$([0-9]+(,[0-9]{3})*)([^0-9]|$)', 1), ',', '') AS INTEGER)
-            ELSE TRY_CAST(regexp_extract(price_display, '([0-9]+)', 1) AS INTEGER) END AS price_aud
-FROM listing_feed
-"""
+PARSE_PRICE_AMOUNT_SQL = f"SELECT source_row, {_sql.DOLLAR_AMOUNT} AS price_aud FROM listing_feed"
 
 
 def cast_numeric_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,13 +342,51 @@ HAVING count(*) > 1
 def monthly_rent_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean weekly rent and listings per state (recoded through the alias table) and UTC capture month of clean lines."""
     aliases = read_folder_table(spark, tables_dir, ALIAS_TABLE)
-    lines = plans.clean_rows(_feed(spark, tables_dir), aliases, keep=("scraped_at",))
+    lines = plans.clean_rows(_feed(spark, tables_dir), aliases, price_mode="amount", keep=("scraped_at",))
     return reports.rent_by_month(lines)
 
 
 MONTHLY_RENT_BY_STATE_SQL = f"""
 SELECT state, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(epoch(scraped_at) / 86400) AS INTEGER)) AS DATE) AS month,
        count(*) AS listings, avg(price_aud) AS avg_price
-FROM ({_sql.clean_rows(carry=("scraped_at",), state=_sql.ALIASED_STATE)}) c
+FROM ({_sql.clean_rows(("scraped_at",), _sql.ALIASED_STATE, _sql.DOLLAR_AMOUNT)}) c
 GROUP BY ALL
 """
+
+
+def advert_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Displayed prices of every repeated advert in delivery order, with its first and last price and its price moves."""
+    return feed_health.price_history(_feed(spark, tables_dir))
+
+
+ADVERT_PRICE_HISTORY_SQL = f"""
+WITH d AS (
+  SELECT {_REPEAT_KEYS}, source_row, price_display, {_sql.DOLLAR_AMOUNT} AS price FROM listing_feed),
+g AS (
+  SELECT min(source_row) AS source_row, count(*) AS deliveries, list(price_display ORDER BY source_row) AS displayed_prices,
+         coalesce(list(price ORDER BY source_row) FILTER (WHERE price IS NOT NULL), []) AS p
+  FROM d GROUP BY {_REPEAT_KEYS} HAVING count(*) > 1)
+SELECT source_row, deliveries, displayed_prices, p[1] AS first_price, p[len(p)] AS last_price,
+       CAST(len(list_filter(range(2, len(p) + 1), lambda i: p[i] <> p[i - 1])) AS BIGINT) AS price_moves
+FROM g
+"""
+
+
+def suburb_rent_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median weekly rent of each suburb in the first and second half of the year (by capture time), and the change."""
+    aliases = read_folder_table(spark, tables_dir, ALIAS_TABLE)
+    return reports.rent_change(plans.clean_rows(_feed(spark, tables_dir), aliases, price_mode="amount", keep=("scraped_at",)))
+
+
+SUBURB_RENT_CHANGE_SQL = f"""
+WITH h AS (
+  SELECT suburb, state, price_aud,
+         month(DATE '1970-01-01' + CAST(floor(epoch(scraped_at) / 86400) AS INTEGER)) <= 6 AS early
+  FROM ({_sql.clean_rows(("scraped_at",), _sql.ALIASED_STATE, _sql.DOLLAR_AMOUNT)}) c WHERE scraped_at IS NOT NULL),
+m AS (
+  SELECT suburb, state, count(*) FILTER (WHERE early) AS first_half_listings, count(*) FILTER (WHERE NOT early) AS second_half_listings,
+         median(CAST(price_aud AS DOUBLE)) FILTER (WHERE early) AS first_half_median,
+         median(CAST(price_aud AS DOUBLE)) FILTER (WHERE NOT early) AS second_half_median
+  FROM h GROUP BY suburb, state)
+SELECT *, second_half_median - first_half_median AS change FROM m
+"""
