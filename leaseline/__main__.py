@@ -28,7 +28,7 @@ from leaseline.sources.feed import read_feed_csv, read_raw_listings
 
 
 def _feed(spark, path: str, csv: bool):
-    return read_feed_csv(spark, path) if csv else read_raw_listings(spark.read.parquet(path))
+    return read_feed_csv(spark, path) if csv else read_raw_listings(jobs.require_feed_columns(spark.read.parquet(path)))
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -40,12 +40,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--clean", help="clean Parquet folder to read")
     parser.add_argument("--database", help="catalog database of the warehouse table and models")
     parser.add_argument("--max-removal-pct", type=float, default=settings.MAX_REMOVAL_PCT)
+    parser.add_argument("--state-aliases", help="Parquet table (alias, state_code) that recodes state spellings in clean and refresh")
+    parser.add_argument("--dollar-amounts", action="store_true", help="read $1,200 as 1200 in clean and refresh, not as 1")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     spark = build_session(f"leaseline-{args.job}")
     try:
+        cleaning = {
+            "aliases": spark.read.parquet(args.state_aliases) if args.state_aliases else None,
+            "price_mode": "amount" if args.dollar_amounts else "first_digits",
+        }
         if args.job == "clean":
-            jobs.clean_rentals_job(_feed(spark, args.feed, args.csv), args.output)
+            jobs.clean_rentals_job(_feed(spark, args.feed, args.csv), args.output, **cleaning)
         elif args.job == "gates":
             clean = spark.read.parquet(args.clean)
             report = jobs.validation_report(clean, _feed(spark, args.feed, args.csv), args.max_removal_pct).collect()
@@ -65,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
             views = jobs.dashboard_refresh(spark.table(f"{args.database}.{settings.LOADED_TABLE}"), args.database)
             logging.info("dashboard rows: %d", views.count())
         elif args.job == "refresh":
-            outcome = jobs.full_refresh(_feed(spark, args.feed, args.csv), args.output, args.database, max_removal_pct=args.max_removal_pct)
+            outcome = jobs.full_refresh(_feed(spark, args.feed, args.csv), args.output, args.database, max_removal_pct=args.max_removal_pct, **cleaning)
             for stage, check, value, passed in outcome.report:
                 logging.info("%s %s = %s (%s)", stage, check, value, "pass" if passed else "FAIL")
             if not outcome.succeeded:

@@ -20,7 +20,7 @@ from leaseline import settings
 from leaseline.operators import profiling, reports, star
 from leaseline.operators.combine import one_row
 from leaseline.operators.loading import conform_schema, stamp_loaded_at
-from leaseline.operators.quality import GateFailure, business_rules, check_not_null, check_unique
+from leaseline.operators.quality import GateFailure, business_rules, check_columns, check_not_null, check_unique, enforce
 from leaseline.plans.cleaning import accepted, clean_listings, standardise_rows
 from leaseline.schemas import STAGING_COLUMNS
 from leaseline.sources.catalog import ensure_database, materialize, publish_view, replace_table
@@ -42,14 +42,22 @@ class CleanRun:
     rows_per_type: list[tuple[str, int]]
 
 
-def clean_rentals_job(feed: DataFrame, output_path: str, aliases: DataFrame | None = None) -> CleanRun:
+def require_feed_columns(feed: DataFrame) -> DataFrame:
+    """The feed itself; raises, naming every one, when advert columns are missing."""
+    enforce(check_columns(feed), "column_name", what="feed columns", passed_column="present", name_all=True)
+    return feed
+
+
+def clean_rentals_job(
+    feed: DataFrame, output_path: str, aliases: DataFrame | None = None, *, price_mode: str = "first_digits"
+) -> CleanRun:
     """Clean the whole feed, replace the Parquet folder at ``output_path`` and report counts.
 
     Counts come from the written table and the feed's metadata, so the
     cleaning plan runs once (the write) and is not repeated by the reports.
     """
     spark = feed.sparkSession
-    write_parquet(clean_listings(feed, aliases), output_path)
+    write_parquet(clean_listings(feed, aliases, price_mode=price_mode), output_path)
     written = spark.read.parquet(output_path)
     raw_rows = feed.count()
     clean_rows = written.count()
@@ -293,6 +301,8 @@ def full_refresh(
     location: str | None = None,
     max_removal_pct: float = settings.MAX_REMOVAL_PCT,
     at: datetime | None = None,
+    aliases: DataFrame | None = None,
+    price_mode: str = "first_digits",
 ) -> RefreshOutcome:
     """Clean, write, gate, load, model and test; stop after the first gate group with a failure.
 
@@ -301,7 +311,7 @@ def full_refresh(
     the warehouse table keeps its earlier rows. After the load come the
     stored row count and the nineteen model tests.
     """
-    run = clean_rentals_job(feed, clean_path)
+    run = clean_rentals_job(feed, clean_path, aliases, price_mode=price_mode)
     gate_rows = {r["check"]: r for r in validation_report(run.clean, run.raw_rows, max_removal_pct).collect()}
     outcome = RefreshOutcome()
     for stage in ("schema", "rules", "volume"):
