@@ -8,11 +8,12 @@ do all the work; these functions only stage input and drive start/stop.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import uuid
-
+from leaseline.queries import _sql
 from leaseline.session import scratch_path, stable_path
 from leaseline.sources.catalog import ensure_database
 from leaseline.sources.tables import FEED_TABLE, read_folder_table
@@ -20,7 +21,6 @@ from leaseline.streaming.feed_stream import start_clean_feed_stream, start_subur
 
 # Delivery day (from the file path) that ends the first wave.
 FIRST_WAVE_LAST_DAY = 182
-FILES_PER_WAVE = 4
 
 
 def _delivery_day():
@@ -32,7 +32,7 @@ def stage_wave(spark: SparkSession, tables_dir: str, landing: str, wave: int) ->
     feed = read_folder_table(spark, tables_dir, FEED_TABLE)
     day = _delivery_day()
     part = feed.filter(day <= FIRST_WAVE_LAST_DAY) if wave == 1 else feed.filter(~(day <= FIRST_WAVE_LAST_DAY) | day.isNull())
-    part.repartition(FILES_PER_WAVE).write.parquet(f"{landing}/wave_{wave}")
+    part.write.parquet(f"{landing}/wave_{wave}")
 
 
 def _run_waves(spark: SparkSession, tables_dir: str, start) -> None:
@@ -74,15 +74,8 @@ def suburb_price_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-
-def _clean_rows_sql() -> str:
-    from leaseline.queries import _sql
-
-    return _sql.CLEAN_ROWS
-
-
 # The streamed result equals the row rules of production cleaning over the whole feed.
-CLEAN_FEED_STREAM_SQL = _clean_rows_sql()
+CLEAN_FEED_STREAM_SQL = _sql.CLEAN_ROWS
 
 SUBURB_PRICE_STREAM_SQL = f"""
 SELECT suburb, state, count(*) AS total_listings, avg(price_aud) AS avg_price,
