@@ -26,7 +26,7 @@ from leaseline.llm.arrow_text import BYTE_CODES, SPACED_WORD, TextSlice, Words,
 from leaseline.sources.tables import read_folder_table
 
 WINDOW_WORDS = 13
-SEED_WORDS = 5
+SEED_WORDS = 4
 SETTLE_ROWS = 1_000_000  # seeds or windows of one batch that are settled together
 _FIRST = -(1 << 63)  # stands for a null id, which counts as the smallest
 
@@ -192,8 +192,12 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, key: str
         .groupBy("row")
         .agg(F.flatten(F.collect_list(F.coalesce("found", F.array("k0")))).alias("found"))
     )
+    # A text that an earlier document has as a whole needs no windows.
+    digests = base.select("id", "row", F.md5(F.col(names[at]).cast("binary")).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("id").alias("first"))
+    copies = digests.join(first, "digest").where("id > first").select("row").distinct()
     windows = (
-        base.join(shared, "row")
+        base.join(shared.join(copies, "row", "left_anti"), "row")
         .withColumnRenamed(names[at], "text")
         .mapInArrow(_repeated_windows(size), "k0 long, k1 long, id long, row long, known boolean, found array<long>")
     )
@@ -213,6 +217,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, key: str
                 start = lists.flatten().to_numpy() + words.first[of]
                 n = len(words.starts)
                 removed = np.cumsum(np.bincount(start, minlength=n + 1) - np.bincount(start + size, minlength=n + 1))[:n] > 0
+                whole = part.rows.column("copy").is_valid().to_numpy(zero_copy_only=False) & (words.counts >= size)
+                removed |= whole[words.row]
                 n_removed = np.bincount(words.row[removed], minlength=len(part.rows))
                 yield pa.RecordBatch.from_arrays(
                     [*(part.rows.column(c) for c in names), pa.array(words.counts), pa.array(n_removed), _kept_text(part, words, removed)],
@@ -220,7 +226,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, key: str
                 )
 
     schema = StructType([*fields, StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept", StringType())])
-    return base.join(repeats, "row", "left").mapInArrow(cut, schema)
+    found = repeats.join(copies.withColumn("copy", F.lit(True)), "row", "full")
+    return base.join(found, "row", "left").mapInArrow(cut, schema)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
