@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaseline.llm.arrow_text import LOWER_CODES, SPACED_WORD, TextSlice, find_words, mix, span_hashes, text_slices, window_hashes
-from leaseline.llm.components import connected_components, written
+from leaseline.llm.components import connected_components, hang_on_smallest, written
 from leaseline.sources.tables import read_folder_table
 
 SHINGLE_WORDS = 5
@@ -202,15 +202,18 @@ def group_near_duplicates(
         .drop("texts"),
         "tokens",
     )
-    groups = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    # Between rounds, texts of one group may still have different labels; that costs comparisons, not links.
+    links = links.select(F.col("a").alias("u"), F.col("b").alias("v"))
     one_each = 1  # the first round compares each text with the first one that has its token
     while True:
-        state = tokens.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+        labels = links.groupBy("u").agg(F.min("v").alias("label")).withColumnRenamed("u", "id")
+        state = tokens.join(labels, "id", "left").withColumn("group", F.coalesce("label", "id"))
         # Tokens whose texts are all in one group have nothing left to join.
         state = state.withColumns({"low": F.min("group").over(sharing), "high": F.max("group").over(sharing)}).where("low < high")
         place = F.row_number().over(Window.partitionBy("token").orderBy("id"))
-        state = written(state.select("token", "rank", "id", "n", "group", place.alias("place")), "tokens")
-        if state.isEmpty():
+        state = written(state.select("token", "rank", "id", "n", "group", place.alias("place")), "tokens", tokens.count())
+        left = state.count()
+        if not left:
             break
         first = state.where(F.col("place") <= one_each).select("token", *(F.col(c).alias(f"{c}_b") for c in ("rank", "id", "n", "group", "place")))
         pairs = (
@@ -222,11 +225,14 @@ def group_near_duplicates(
             .select(F.col("id").alias("a"), F.col("id_b").alias("b"))
             .distinct()
         )
-        pairs = written(pairs, "pairs")
+        pairs = written(pairs, "pairs", left * one_each)
         if not pairs.isEmpty():
-            groups = connected_components(_similar_pairs(pairs, texts, _compare(size, percent, levels)).unionAll(groups))
+            similar = _similar_pairs(pairs, texts, _compare(size, percent, levels))
+            new = similar.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+            links = hang_on_smallest(written(new.where("u > v").unionAll(links), "links"))
         tokens = state.where(F.col("place") > one_each).select("token", "rank", "id", "n")
         one_each *= MORE_TEXTS
+    groups = connected_components(links)
 
     return (
         sets.join(groups, "id", "left")
