@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +11,11 @@ from pyspark.sql import functions as F
 def one_row(*aggregates: DataFrame, value_type: str = "bigint") -> DataFrame:
     """One row holding every column of the given one-row aggregates (names must be distinct).
 
-    The values are stacked as (name, value) rows and folded by a global
-    aggregate, so the plan holds unions and aggregates only.
+    Each aggregate becomes one row of a union, with NULL in the others' columns,
+    and a global aggregate folds the rows, so no input is computed twice.
     """
-    names: list[str] = []
-    stacked = None
-    for df in aggregates:
-        for c in df.columns:
-            names.append(c)
-            part = df.select(F.lit(c).alias("__name"), F.col(c).cast(value_type).alias("__value"))
-            stacked = part if stacked is None else stacked.unionByName(part)
+    names = [c for df in aggregates for c in df.columns]
     if len(set(names)) != len(names):
         raise ValueError(f"column names repeat across aggregates: {names}")
-    return stacked.agg(*[F.max(F.when(F.col("__name") == n, F.col("__value"))).alias(n) for n in names])
+    rows = [df.select(*[(F.col(n) if n in df.columns else F.lit(None)).cast(value_type).alias(n) for n in names]) for df in aggregates]
+    return reduce(DataFrame.unionAll, rows).agg(*[F.max(n).alias(n) for n in names])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leaseline import settings
 from leaseline.functions import dollar_amount
+from leaseline.operators.dedup import row_digest
 
 # Delivery files carry their year and day of year as whole path segments: .../YYYY/DDD/...
 DELIVERY_PATH_PATTERN = r"(^|/)([0-9]{4})/([0-9]{3})/"
@@ -60,11 +61,13 @@ def repeated_price_changes(
     """Groups of lines equal in ``compare`` (NULL equals NULL) whose displayed price differs between copies.
 
     One row per such group: its first line, number of copies and number of
-    distinct displayed prices (NULL counts as one).
+    distinct displayed prices (NULL counts as one). Lines are grouped by a
+    digest, so advert texts are not shuffled.
     """
-    per_price = feed.groupBy(*compare, price).agg(F.min(position).alias("__first"), F.count(F.lit(1)).alias("__n"))
+    advert = row_digest(feed, compare).alias("__advert")
+    per_price = feed.groupBy(advert, price).agg(F.min(position).alias("__first"), F.count(F.lit(1)).alias("__n"))
     return (
-        per_price.groupBy(*compare)
+        per_price.groupBy("__advert")
         .agg(
             F.min("__first").alias(position),
             F.sum("__n").cast("bigint").alias("copies"),
@@ -100,8 +103,7 @@ def price_history(
     that cannot be read are passed over in ``first_price``, ``last_price`` and
     ``price_moves``.
     """
-    # JSON leaves NULL fields out, which tells them from empty text.
-    advert = F.sha2(F.to_json(F.struct(*compare, F.unix_micros("scraped_at").alias("captured"))), 256)
+    advert = row_digest(feed, (*compare, "scraped_at"))
     delivery = F.struct("source_row", "price_display", dollar_amount("price_display").alias("price"))
     grouped = feed.groupBy(advert.alias("advert")).agg(F.sort_array(F.collect_list(delivery)).alias("lines")).where(F.size("lines") > 1)
     read = F.filter(F.col("lines.price"), lambda p: p.isNotNull())

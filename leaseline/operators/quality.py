@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from leaseline import settings
 from leaseline.operators.combine import one_row
@@ -179,8 +179,13 @@ def check_not_null(df: DataFrame, columns: Sequence[str], *, count: str = "null_
 
 
 def _exact_text(df: DataFrame, c: str) -> Column:
-    """A value as text that is equal exactly when the values are equal (used to test several columns at once)."""
+    """A value as text that is equal exactly when the values are equal (used to test several columns at once).
+
+    Text becomes its SHA-256 digest, so long descriptions are not shuffled.
+    """
     col = F.col(c)
+    if isinstance(df.schema[c].dataType, StringType):
+        return F.sha2(col.cast("binary"), 256)
     if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
         col = F.when(col == 0, F.lit(0.0)).otherwise(col)  # -0.0 equals 0.0
     return col.cast("string")

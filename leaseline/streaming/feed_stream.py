@@ -85,13 +85,15 @@ def start_clean_feed_stream(
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Start appending cleaned feed lines from ``landing`` to the Parquet folder ``output``.
 
     ``available_now`` processes every file present at start and stops (a
     scheduled catch-up run); otherwise the query polls every ``interval``.
+    ``file_format`` is that of the arriving files, ``parquet`` or ``csv``.
     """
-    lines = read_feed_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    lines = read_feed_stream(spark, landing, file_format=file_format, max_files_per_trigger=max_files_per_trigger)
     writer = (
         clean_stream(lines)
         .writeStream.format("parquet")
@@ -135,14 +137,16 @@ def start_suburb_price_stream(
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Start keeping per-suburb rent statistics of arriving lines in the catalog table ``database.table``.
 
     After each batch the complete summary (one row per suburb) is written to
     a new version folder and the table is switched to it, so readers always
     see a whole snapshot and a replayed batch rewrites the same rows.
+    ``file_format`` is that of the arriving files, ``parquet`` or ``csv``.
     """
-    lines = read_feed_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    lines = read_feed_stream(spark, landing, file_format=file_format, max_files_per_trigger=max_files_per_trigger)
     totals = suburb_price_totals(clean_stream(lines))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

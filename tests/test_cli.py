@@ -76,3 +76,14 @@ sys.exit(main(["dashboard", "--database", "dash_db"]))
     result = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600, cwd=work)
     assert result.returncode == 0, result.stderr[-2000:]
     assert "dashboard rows: " in result.stderr
+
+
+def test_stream_cleans_files_that_arrived_since_its_last_run(spark):
+    work = tempfile.mkdtemp(prefix="leaseline-cli-")
+    write_feed(spark, f"{work}/feed", {}, {"propertyType": "acreage"})
+    for _ in range(2):
+        result = run_cli(
+            "stream", "--csv", "--feed", f"{work}/feed", "--output", f"{work}/clean", "--checkpoint", f"{work}/checkpoint", checkpoint_dir=work
+        )
+        assert result.returncode == 0, result.stderr[-2000:]
+    assert spark.read.parquet(f"{work}/clean").count() == 1

@@ -6,8 +6,12 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
+from leaseline.operators.combine import one_row
+from leaseline.operators.dedup import row_digest
 from leaseline.plans import cleaning
-from leaseline.queries import warehouse
+from leaseline.queries import feed, warehouse
 from leaseline.sources.tables import read_folder_table
 
 
@@ -44,3 +48,21 @@ def test_listing_numbering_has_no_single_partition_exchange_of_rows(spark, data_
     main, _, broadcast_side = plan.partition("BroadcastExchange")
     assert "SinglePartition" not in main
     assert "Window" not in main
+
+
+def test_comparing_adverts_shuffles_no_text(spark, data_dir):
+    for query in (feed.drop_duplicate_listings, feed.repeated_advert_price_changes, warehouse.check_unique):
+        plan = plan_text(query(spark, f"{data_dir}/sf0.001"))
+        assert not re.search(r"hashpartitioning\([^)]*description", plan)
+
+
+def test_one_row_reads_each_input_once(spark, data_dir):
+    loaded = read_folder_table(spark, f"{data_dir}/sf0.001", "rentals_loaded")
+    prices = loaded.agg(F.min("price_aud").alias("lowest"), F.max("price_aud").alias("highest"), F.count("*").alias("listings"))
+    assert plan_text(one_row(prices)).count("FileScan") == 1
+
+
+def test_row_digests_agree_with_grouping(spark):
+    rows = [(None, 0.0, ""), (None, -0.0, ""), (None, 0.0, None), ("", 0.0, None), ("a", float("nan"), "b"), ("a", float("nan"), "b")]
+    df = spark.createDataFrame(rows, "x string, y double, z string")
+    assert df.select(row_digest(df, df.columns)).distinct().count() == df.distinct().count() == 4

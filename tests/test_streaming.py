@@ -72,21 +72,15 @@ def test_suburb_stream_equals_batch_grouping(spark):
 
 def test_clean_stream_reads_arriving_csv_files(spark):
     from leaseline.sources.files import write_csv
-    from leaseline.streaming.feed_stream import read_feed_stream
 
     landing, output, checkpoint = (scratch_path(spark, n) for n in ("landing", "out", "ckpt"))
     lines_csv = lines(spark, 0, [{}, {"description": 'Bright, "quiet"\nnear shops'}, {"propertyType": "acreage"}])
     write_csv(lines_csv.select("source_row", *settings.FEED_ADVERT_COLUMNS), f"{landing}/a")
-    stream = read_feed_stream(spark, f"{landing}/*", file_format="csv")
-    from leaseline.streaming.feed_stream import clean_stream
-
-    query = (
-        clean_stream(stream).writeStream.format("parquet").option("path", output)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    start_clean_feed_stream(spark, f"{landing}/*", output, checkpoint, file_format="csv").awaitTermination()
+    write_csv(lines(spark, 100, [{"description": "Later"}]).select("source_row", *settings.FEED_ADVERT_COLUMNS), f"{landing}/b")
+    start_clean_feed_stream(spark, f"{landing}/*", output, checkpoint, file_format="csv").awaitTermination()
     got = sorted(r["listing_description"] for r in spark.read.parquet(output).collect())
-    assert got == ["Bright, \"quiet\"\nnear shops", "Home"]
+    assert got == ["Bright, \"quiet\"\nnear shops", "Home", "Later"]
 
 
 def test_csv_stream_rejects_a_shifted_header(spark):
