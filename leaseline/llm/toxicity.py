@@ -88,7 +88,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label")
     empty = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), bias)
     if not 0 < y.sum() < len(y):
         return empty
-    seen = [sum((np.bincount(g, minlength=1 << BUCKET_BITS) for g, t in zip(grams, y) if t == c), np.zeros(1 << BUCKET_BITS, np.int64)) for c in (0, 1)]
+    seen = [np.bincount(np.concatenate([g for g, t in zip(grams, y) if t == c]), minlength=1 << BUCKET_BITS) for c in (0, 1)]
     ratio = np.log((seen[1] + 1) / (y.sum() + 2)) - np.log((seen[0] + 1) / (len(y) - y.sum() + 2))
     common = np.flatnonzero(seen[0] + seen[1] >= 2)
     if not len(common):
