@@ -11,6 +11,10 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 CACHE_ENTRIES = 500_000  # per Python worker, about 80 MB
 GROUP_CHARACTERS = 4_000_000  # texts encoded together
 
@@ -22,18 +26,14 @@ _CHUNK = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[
 _AS_IS = "\n"  # marks a chunk without a space before it; all others have one, which is left out
 
 
-def cut(text: str) -> list[str]:
-    """The chunks of a text, as keys that :func:`chunk_of` turns back into text."""
-    if _ADJACENT_SPACE.search(text):
-        return [_AS_IS + c for c in _CHUNK.findall(text)]
-    out: list[str] = []
-    for k, line in enumerate(text.split("\n")):
-        parts = line.split(" ")
-        parts[0] = _AS_IS + parts[0]
-        if k:
-            out.append("\n\n")
-        out += parts
-    return out
+def cut(texts: list[str]) -> tuple[list[int], pa.ListArray]:
+    """The chunks of each text, as keys that :func:`chunk_of` turns back into text, and the order they are in."""
+    plain, spaced = [], []
+    for i, text in enumerate(texts):
+        (spaced if _ADJACENT_SPACE.search(text) else plain).append(i)
+    lines = pa.array([_AS_IS + texts[i].replace("\n", " \n\n \n") for i in plain], pa.large_string())
+    pieces = pa.array([[_AS_IS + c for c in _CHUNK.findall(texts[i])] for i in spaced], pa.list_(pa.large_string()))
+    return plain + spaced, pa.concat_arrays([pc.split_pattern(lines, " "), pieces])
 
 
 def chunk_of(key: str) -> str:
@@ -62,10 +62,23 @@ class ChunkEncoder:
         self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        keys = [cut(t) for t in texts]
-        wanted = set().union(*keys)
+        order, keys = cut(texts)
+        coded = keys.flatten().dictionary_encode()
+        wanted = coded.dictionary.to_pylist()
         if len(self.known) + len(wanted) > CACHE_ENTRIES:
             self.known = {k: self.known[k] for k in wanted if k in self.known}
         new = [k for k in wanted if k not in self.known]
         self.known.update(zip(new, self.encode([chunk_of(k) for k in new]), strict=True))
-        return [b"".join(map(self.known.__getitem__, k)) for k in keys]
+
+        found = [self.known[k] for k in wanted]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        chunk = coded.indices.to_numpy()
+        ends = np.cumsum(sizes[chunk])
+        shift = (np.cumsum(sizes) - sizes)[chunk] - ends + sizes[chunk]  # from a place in the texts to one in ids
+        data = ids[np.repeat(shift, sizes[chunk]) + np.arange(ends[-1] if len(ends) else 0)]
+        edges = np.append(0, ends)[keys.offsets.to_numpy()]
+        out = [b""] * len(texts)
+        for i, a, b in zip(order, edges[:-1].tolist(), edges[1:].tolist()):
+            out[i] = data[a:b].tobytes()
+        return out

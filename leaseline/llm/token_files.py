@@ -11,6 +11,7 @@ slot are listed apart; their slot holds the escape code 0.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,16 +42,16 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     wide = ids >= _ESCAPE_FROM
     codes = np.where(wide, 0, ids.astype(np.uint64) + np.uint64(1))
     left = np.minimum(n, (np.arange(n) // FRAME + 1) * FRAME) - np.arange(n)  # ids to the end of the frame
-    selector = np.zeros(n, np.int64)
-    undecided = np.ones(n, bool)
-    for s, count in enumerate(COUNTS):
-        too_wide = np.zeros(n + count + 1, np.int32)
-        np.cumsum(codes >> np.uint64(60 // count) != 0, out=too_wide[1 : n + 1])
-        too_wide[n + 1 :] = too_wide[n]
+    selector = np.full(n, len(COUNTS) - 1)
+    fits = np.arange(n)  # where the narrower slots tried so far do; ids that fit more to a word also fit fewer
+    for s in range(len(COUNTS) - 2, -1, -1):
+        too_wide = np.zeros(n + 1, np.int32)
+        np.cumsum(codes >> np.uint64(60 // COUNTS[s]) != 0, out=too_wide[1:])
         # the last ids of a frame may leave slots of their word unused
-        fits = undecided & (too_wide[np.arange(n) + np.minimum(left, count)] == too_wide[:n])
+        fits = fits[too_wide[fits + np.minimum(left[fits], COUNTS[s])] == too_wide[fits]]
+        if not len(fits):
+            break
         selector[fits] = s
-        undecided &= ~fits
     step = np.minimum(np.array(COUNTS)[selector], left)
     at, ends, starts = np.arange(0, n, FRAME), np.minimum(np.arange(0, n, FRAME) + FRAME, n), []
     while len(at):  # one word of every frame at a time
@@ -101,7 +102,7 @@ def _encoder(name: str) -> ChunkEncoder:
 
         def encode(chunks: list[str]) -> list[bytes]:
             found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-            return [np.array(e.ids, "<u4").tobytes() for e in found]
+            return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
 
         _encoders[name] = ChunkEncoder(encode)
     return _encoders[name]
