@@ -60,6 +60,12 @@ def _settle(keys: list[np.ndarray], ids: np.ndarray) -> tuple[np.ndarray, np.nda
     return order, later, np.bincount(group, later, len(smallest))[group] > 0 if len(order) else later
 
 
+def _by_text(some: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Places of ``some`` in the order of their texts, whose equal ids then compress well in a shuffle."""
+    places = np.flatnonzero(some)
+    return places[np.argsort(of[places], kind="stable")]
+
+
 def _rows(keys: list[np.ndarray], ids: np.ndarray, rows: np.ndarray, known: np.ndarray, found: pa.Array) -> pa.RecordBatch:
     names = [*(f"k{i}" for i in range(len(keys))), "id", "row", "known", "found"]
     return pa.RecordBatch.from_arrays(
@@ -84,8 +90,8 @@ def _shared_seeds(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         if later.any():
             own, lists = _listed(key[later].view(np.int64), at[later])
             yield _rows([rows[own]], ids[own], rows[own], np.ones(len(own), bool), lists)
-        asks = ~later
-        yield _rows([key[asks]], ids[at[asks]], rows[at[asks]], shared[asks], pa.nulls(int(asks.sum()), pa.list_(pa.int64())))
+        asks = _by_text(~later, at)
+        yield _rows([key[asks]], ids[at[asks]], rows[at[asks]], shared[asks], pa.nulls(len(asks), pa.list_(pa.int64())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +124,7 @@ def _repeated_windows(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         if later.any():
             own, lists = _listed(start[later], at[later])
             yield _rows([rows[own], rows[own]], ids[own], rows[own], np.ones(len(own), bool), lists)
-        asks = np.flatnonzero(~later)
+        asks = _by_text(~later, at)
         single = pa.ListArray.from_arrays(pa.array(np.arange(len(asks) + 1), pa.int32()), pa.array(start[asks]))
         yield _rows([whole[asks], seed[asks]], ids[at[asks]], rows[at[asks]], np.zeros(len(asks), bool), single)
 
