@@ -47,7 +47,7 @@ def _grams(part: TextSlice) -> np.ndarray:
     for k in range(1, GRAM):
         packed |= codes[k : n + k] << np.uint64(8 * k)
     buckets = (mix(packed) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-    for k in range(1, GRAM):  # n-grams that would take bytes of the next text
+    for k in range(GRAM - 1):  # n-grams that would take bytes of the next text, from the one at the space between them
         buckets[np.maximum(part.offsets[1:] - 1 - k, 0)] = -1
     return buckets
 

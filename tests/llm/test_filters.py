@@ -49,6 +49,20 @@ def test_toxicity_learns_a_word(spark, documents):
     assert {r["score"] for r in score_toxicity(documents(texts), nothing).collect()} == {0.5}
 
 
+def test_toxicity_does_not_depend_on_the_next_text(spark):
+    # "grumbold" is an invented insult
+    labelled = [(f"plain thing {i}", 0) for i in range(60)] + [(f"grumbold {i}", 1) for i in range(20)]
+    model = fit_toxicity(spark.createDataFrame(labelled, "text string, label int"))
+    short = [None, "", "he", "grumbold"]
+    scores = []
+    for following in ("grumbold", "plain", ""):
+        rows = [(i, t) for k, text in enumerate(short) for i, t in ((k, text), (-1, following))]
+        found = score_toxicity(spark.createDataFrame(rows, "doc_id int, text string").coalesce(1), model).collect()
+        scores.append([r["score"] for r in found if r["doc_id"] >= 0])
+    assert scores[0] == scores[1] == scores[2]
+    assert scores[0][0] == scores[0][1] == 1 / (1 + np.exp(-model.bias)) and scores[0][3] > 0.5
+
+
 def test_captures_are_judged_by_the_entry_in_force(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("a.org", True, day(5)), ("a.org", False, day(9)), ("ok.a.org", False, day(6)), ("a.org", False, day(5)), (None, True, day(1))]
