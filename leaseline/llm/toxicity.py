@@ -122,12 +122,16 @@ def _logistic(row: np.ndarray, column: np.ndarray, scale: np.ndarray, y: np.ndar
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
-    """Up to ``per_class`` toxic and as many other texts, chosen by a hash of their id (``text``, ``label``)."""
+    """Up to ``per_class`` toxic and as many other texts, chosen by a hash of their id (``text``, ``label``).
+
+    Of several texts with one id, the smallest counts.
+    """
     known = labels.select(F.col("doc_id"), F.col("toxic").cast("int").alias("label"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = known.where("label = 1").orderBy(*order).limit(per_class).unionAll(known.where("label = 0").orderBy(*order).limit(per_class))
     # at most 2 * per_class rows of two numbers
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:

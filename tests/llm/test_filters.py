@@ -9,7 +9,7 @@ import numpy as np
 from leaseline.llm import benchmark_overlap
 from leaseline.llm.benchmark_overlap import find_benchmark_overlap
 from leaseline.llm.licenses import scan_licenses
-from leaseline.llm.toxicity import fit_toxicity, score_toxicity
+from leaseline.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 from leaseline.llm.url_lists import judge_captures
 from leaseline.llm.vector_search import nearest_vectors, whole_vectors
 
@@ -63,6 +63,14 @@ def test_toxicity_does_not_depend_on_the_next_text(spark):
     assert scores[0][0] == scores[0][1] == 1 / (1 + np.exp(-model.bias)) and scores[0][3] > 0.5
 
 
+def test_labelled_sample_is_bounded_when_ids_repeat(spark):
+    docs = spark.createDataFrame([(i % 4, f"text {i}") for i in range(400)] + [(4, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (1, 0), (2, 1), (4, 0), (9, 1)], "doc_id long, toxic int")
+    rows = sorted(tuple(r) for r in labelled_sample(docs, labels).fillna("").collect())
+    assert rows == [("", 0), ("text 0", 1), ("text 1", 0), ("text 10", 1)]
+    assert labelled_sample(docs, labels, per_class=1).count() <= 2
+
+
 def test_captures_are_judged_by_the_entry_in_force(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("a.org", True, day(5)), ("a.org", False, day(9)), ("ok.a.org", False, day(6)), ("a.org", False, day(5)), (None, True, day(1))]
