@@ -14,6 +14,9 @@ wanted length, nothing earlier does. The mirrored test finds later matches.
 Equal stretches of a batch are settled there and sent once. The strings of very
 frequent seeds are sent one by one, each to its own group, and settle the same
 way, so no group grows with the number of documents.
+
+To keep the first copy of each string, stretches are compared in the order of
+their texts and only the test for earlier matches counts.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -33,6 +36,7 @@ LENGTH = 200
 SEED_BYTES = 32
 FREQUENT = 10_000  # times that a seed occurs, above which its strings are sent singly
 ARRAY_BYTES = 2_000_000  # text in one suffix array, which takes about 100 bytes for each
+_FIRST = -(1 << 63)  # stands for a null id, which counts as the smallest
 
 
 _SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
@@ -94,8 +98,8 @@ def _among(keys: np.ndarray, row: np.ndarray, lists: pa.ListArray) -> np.ndarray
     return np.isin(mix(keys ^ row.astype(np.uint64) * salt), mix(listed ^ of.astype(np.uint64) * salt))
 
 
-def _stretches(length: int):
-    """Stretches of text whose strings have a shared seed; a null ``piece`` is known to repeat."""
+def _stretches(length: int, keep_first: bool):
+    """Stretches of text whose strings have a shared seed; a null ``piece`` is known to repeat (earlier, to keep the first)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,24 +121,25 @@ def _stretches(length: int):
                 row = np.searchsorted(part.offsets, first, side="right") - 1
                 whole = span_hashes(BYTE_CODES[part.data], first, first + n + length - 1)
                 key = np.where(hot, whole, seed[first])
-                order = np.argsort(whole, kind="stable")
+                ids, rank = (part.rows.column(name).to_numpy()[row] for name in ("row", "id"))
+                order = np.lexsort([first, ids, rank, whole]) if keep_first else np.argsort(whole, kind="stable")
                 copy, twin = np.zeros(len(first), bool), np.zeros(len(first), bool)
                 data = part.data.tobytes()
                 pieces = [data[a : a + k + length - 1] for a, k in zip(first.tolist(), n.tolist())]
                 for a, b in zip(order[:-1], order[1:]):
                     if whole[a] == whole[b] and pieces[a] == pieces[b]:
-                        copy[b] = twin[a] = True
-                ids = part.rows.column("row").to_numpy()[row]
+                        copy[b], twin[a] = True, not keep_first
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.where(copy, ids, key.view(np.int64))),
+                        pa.array(rank),
                         pa.array(ids),
                         pa.array(first - part.offsets[row]),
                         pa.array(n),
                         pa.array(copy | twin),
                         pa.array([None if c else p for p, c in zip(pieces, copy)], pa.binary()),
                     ],
-                    names=["seed", "row", "start", "n", "known", "piece"],
+                    names=["seed", "id", "row", "start", "n", "known", "piece"],
                 )
 
     return run
@@ -211,25 +216,29 @@ def repeated_starts(pieces: list[bytes], length: int, earlier_only: bool = False
     return found
 
 
-def _repeats(length: int):
+def _repeats(length: int, keep_first: bool):
     """Runs of string starts that repeat, from stretches sorted by seed."""
 
     def settle(rows: list[tuple]) -> pa.RecordBatch:
         groups: dict[int, dict[bytes, list[tuple]]] = {}
+        if keep_first:
+            rows = sorted(rows, key=lambda r: (r[6], r[1], r[2]))
         for r in rows:
             groups.setdefault(r[0], {}).setdefault(r[5], []).append(r)
         out, compared = [], []
         for pieces in groups.values():
             for piece, own in pieces.items():
-                if len(own) > 1 or own[0][4]:
+                if keep_first:
+                    out += [(r[1], r[2], r[3]) for r in own[1:]]
+                elif len(own) > 1 or own[0][4]:
                     out += [(r[1], r[2], r[3]) for r in own]
                     if len(pieces) == 1:
                         continue  # nothing else could repeat with it
                 compared.append((piece, own))
-        starts, at = repeated_starts([p for p, _ in compared], length), 0
+        starts, at = repeated_starts([p for p, _ in compared], length, earlier_only=keep_first), 0
         for piece, own in compared:
             n = own[0][3]
-            if len(own) == 1 and not own[0][4] and starts[at : at + n].any():
+            if (keep_first or len(own) == 1 and not own[0][4]) and starts[at : at + n].any():
                 edges = np.flatnonzero(np.diff(starts[at : at + n].view(np.int8), prepend=0, append=0)).tolist()
                 out += [(own[0][1], own[0][2] + a, b - a) for a, b in zip(edges[::2], edges[1::2])]
             at += n
@@ -243,7 +252,7 @@ def _repeats(length: int):
             passed = batch.filter(batch.column("piece").is_null())
             yield passed.select(["row", "start", "n"])
             rest = batch.filter(batch.column("piece").is_valid())
-            for r in zip(*(rest.column(c).to_pylist() for c in ("seed", "row", "start", "n", "known", "piece"))):
+            for r in zip(*(rest.column(c).to_pylist() for c in ("seed", "row", "start", "n", "known", "piece", "id"))):
                 if group and group[0][0] != r[0]:
                     # a stretch alone with its seed can only repeat within itself
                     ready += group
@@ -260,7 +269,7 @@ def _repeats(length: int):
 
 
 def remove_repeated_strings(
-    docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text", frequent: int = FREQUENT
+    docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text", frequent: int = FREQUENT, keep_first: bool = False
 ) -> DataFrame:
     """Remove every byte inside a string of ``length`` bytes that also starts anywhere else, in any text.
 
@@ -269,29 +278,47 @@ def remove_repeated_strings(
     bytes; null is empty. All copies go, the first one too, and repeats are
     judged on the input. Repeated rows count as texts of their own. Other
     columns are not carried.
+
+    With ``keep_first``, a string only counts as repeated where it also starts
+    earlier: in a text with a smaller ``key``, or further ahead in the same text.
+    ``key`` must then be a whole number; null counts as the smallest.
     """
     base = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     # Equal rows share a number, so each learns of the others' repeats; they have the same ones.
     base = base.withColumn("row", F.xxhash64("key", "text"))
-    seeds = base.select("row", "text").mapInArrow(_text_seeds(length), "seed long, row long, times long")
+    # Of equal rows, the first stands for all when the first copy stays; the others go as a whole further down.
+    texts = base.dropDuplicates(["row"]) if keep_first else base
+    texts = texts.withColumn("id", F.coalesce(F.col("key").cast("long"), F.lit(_FIRST)) if keep_first else F.lit(0).cast("long"))
+    seeds = texts.select("row", "text").mapInArrow(_text_seeds(length), "seed long, row long, times long")
     repeated = seeds.groupBy("seed").agg(F.sum("times").alias("n")).where("n > 1")
     shared = (
         seeds.join(repeated, "seed")
         .groupBy("row")
         .agg(F.collect_list("seed").alias("found"), F.collect_list(F.when(F.col("n") > frequent, F.col("seed"))).alias("hot"))
     )
-    stretches = base.join(shared, "row").mapInArrow(
-        _stretches(length), "seed long, row long, start long, n long, known boolean, piece binary"
+    stretches = texts.join(shared, "row").mapInArrow(
+        _stretches(length, keep_first), "seed long, id long, row long, start long, n long, known boolean, piece binary"
     )
     repeats = (
         stretches.repartition("seed")
         .sortWithinPartitions("seed")
-        .mapInArrow(_repeats(length), "row long, start long, n long")
+        .mapInArrow(_repeats(length, keep_first), "row long, start long, n long")
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "n")).alias("runs"))
         .select("row", F.col("runs.start").alias("starts"), F.col("runs.n").alias("counts"))
     )
 
+    found = base.join(repeats, "row", "left")
+    if keep_first:
+        strings = F.octet_length("text").cast("long") - (length - 1)
+        again = (F.row_number().over(Window.partitionBy("row").orderBy("row")) > 1) & (strings > 0)
+        found = found.withColumn("again", again).withColumns(
+            {
+                "starts": F.when(F.col("again"), F.array(F.lit(0).cast("long"))).otherwise(F.col("starts")),
+                "counts": F.when(F.col("again"), F.array(strings)).otherwise(F.col("counts")),
+            }
+        )
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -329,7 +356,7 @@ def remove_repeated_strings(
             StructField("kept", BinaryType()),
         ]
     )
-    return base.join(repeats, "row", "left").mapInArrow(cut, schema).withColumnRenamed("key", key)
+    return found.mapInArrow(cut, schema).withColumnRenamed("key", key)
 
 
 def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:

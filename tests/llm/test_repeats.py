@@ -22,6 +22,25 @@ def made_up_texts(seed: int, joint: str) -> list[str | None]:
     return [None, "", "  \n ", "A b", "a B", "x " * 400, *texts, *texts[:5]]
 
 
+def test_first_copies_of_repeated_strings_can_stay(documents):
+    texts, length = made_up_texts(4, " "), 50
+    seen: set[bytes] = set()
+    expected = {}
+    for k, d in enumerate((t or "").encode() for t in texts):
+        gone = bytearray(len(d))
+        for i in range(len(d) - length + 1):
+            if d[i : i + length] in seen:
+                gone[i : i + length] = b"\1" * length
+            seen.add(d[i : i + length])
+        expected[k] = (sum(gone), bytes(c for c, g in zip(d, gone) if not g))
+    for frequent in (10_000, 1):
+        rows = remove_repeated_strings(documents(texts), length, frequent=frequent, keep_first=True).collect()
+        assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in rows} == expected
+    twice = documents(["".join(map(str, range(60))), "short"])
+    rows = remove_repeated_strings(twice.unionAll(twice), length, keep_first=True).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in rows) == [(0, 0), (0, 110), (1, 0), (1, 0)]
+
+
 def test_repeated_strings_match_brute_force(documents):
     texts, length = made_up_texts(1, " "), 50
     data = [(t or "").encode() for t in texts]
