@@ -1,17 +1,19 @@
-"""Find licence notices in texts through their rarest words.
+"""Find licence phrases and notices in texts through their rarest words.
 
 All licence notices together have a small vocabulary. One pass counts in how
-many documents each of its words stands. The second pass looks up only these
-words: each notice's rarest words propose where the notice would begin, its
-other words are compared at their places from there, and a notice counts when
-enough of it (weighted by rarity) stands in place and the phrases it must have
-are found.
+many documents each of its words stands. The second pass lists the places of
+only these words. The rarest words of a phrase or notice propose where it would
+begin, and its other words are compared at their places from there. A phrase
+must stand there whole, so only beginnings that all its rarest words propose are
+compared. A notice counts when enough of it (weighted by rarity) stands in place
+and the phrase it must have is found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +56,7 @@ NOTICES = (
     Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
 )
 SHARE_IN_PLACE = 0.8
-SEED_WORDS = 3  # rarest words of a notice that propose its place; more wrong ones than this leave under 80 % of the weight
+SEED_WORDS = 3  # rarest words of a phrase or notice that propose its place; in a notice, more wrong ones than this leave under 80 % of the weight
 
 
 def _hash(word: str) -> int:
@@ -81,14 +83,31 @@ class _Index:
         return np.where(self.hashes[at] == found, self.order[at], -1)
 
 
-def _places(numbers: np.ndarray, row: np.ndarray, phrase: np.ndarray) -> np.ndarray:
-    """Where the words of a phrase stand consecutively in one row."""
-    at = np.flatnonzero(numbers == phrase[0])
-    at = at[at + len(phrase) <= len(numbers)]
-    at = at[row[at] == row[at + len(phrase) - 1]]
-    for k in range(1, len(phrase)):
-        at = at[numbers[at + k] == phrase[k]]
-    return at
+class Postings:
+    """The places of each vocabulary word in a slice, from the vocabulary number (or -1) and row of each word."""
+
+    def __init__(self, numbers: np.ndarray, row: np.ndarray, weight: np.ndarray):
+        self.numbers, self.row, self.weight = numbers, row, weight
+        known = np.flatnonzero(numbers >= 0)
+        self.places = known[np.argsort(numbers[known], kind="stable")]
+        self.first = np.searchsorted(numbers[self.places], np.arange(len(weight) + 1))
+
+    def proposed(self, own: np.ndarray) -> list[np.ndarray]:
+        """Where the words ``own`` would begin, by each of the rarest of them."""
+        rarest = np.argsort(-self.weight[own], kind="stable")[:SEED_WORDS]
+        return [self.places[self.first[own[k]] : self.first[own[k] + 1]] - k for k in rarest]
+
+    def within(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """The starts from which ``size`` words lie in one row."""
+        starts = starts[(starts >= 0) & (starts + size <= len(self.numbers))]
+        return starts[self.row[starts] == self.row[starts + size - 1]]
+
+    def phrase(self, own: np.ndarray) -> np.ndarray:
+        """Where the words of a phrase stand consecutively in one row."""
+        at = self.within(reduce(np.intersect1d, self.proposed(own)), len(own))
+        for k, word in enumerate(own):
+            at = at[self.numbers[at + k] == word]
+        return at
 
 
 def word_rarity(docs: DataFrame, text: str = "text", phrases: dict[str, str] = PHRASES, notices: tuple[Notice, ...] = NOTICES) -> dict[str, float]:
@@ -139,28 +158,26 @@ def scan_licenses(
                 n = len(part.rows)
                 words = find_words(part, LETTER_WORD)
                 numbers = index.look_up(part.data, words)
+                postings = Postings(numbers, words.row, weight)
                 score = np.zeros(n)
                 places: list[list[int]] = [[] for _ in range(n)]
                 named: list[set[str]] = [set() for _ in range(n)]
                 noticed: list[set[str]] = [set() for _ in range(n)]
                 for phrase, label in phrases.items():
-                    for at in _places(numbers, words.row, index.numbers(phrase)):
+                    for at in postings.phrase(index.numbers(phrase)):
                         row = words.row[at]
                         places[row].append(int(at - words.first[row]))
                         named[row].add(label)
                         score[row] = 1.0
                 for notice in notices:
                     own = index.numbers(notice.text)
-                    rarest = np.argsort(-weight[own], kind="stable")[:SEED_WORDS]
-                    starts = np.unique(np.concatenate([np.flatnonzero(numbers == own[k]) - k for k in rarest]))
-                    starts = starts[(starts >= 0) & (starts + len(own) <= len(numbers))]
-                    starts = starts[words.row[starts] == words.row[starts + len(own) - 1]]
+                    starts = postings.within(np.unique(np.concatenate(postings.proposed(own))), len(own))
                     if not len(starts):
                         continue
                     in_place = numbers[starts[:, None] + np.arange(len(own))] == own
                     share = in_place @ weight[own] / weight[own].sum()
                     has_key = np.zeros(n, bool)
-                    has_key[words.row[_places(numbers, words.row, index.numbers(notice.key_phrase))]] = True
+                    has_key[words.row[postings.phrase(index.numbers(notice.key_phrase))]] = True
                     row = words.row[starts]
                     np.maximum.at(score, row, np.minimum(share, 1.0))
                     for r in row[(share >= SHARE_IN_PLACE) & has_key[row]]:

@@ -8,7 +8,7 @@ import numpy as np
 
 from leaseline.llm import benchmark_overlap
 from leaseline.llm.benchmark_overlap import find_benchmark_overlap
-from leaseline.llm.licenses import scan_licenses
+from leaseline.llm.licenses import Postings, scan_licenses
 from leaseline.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 from leaseline.llm.url_lists import judge_captures
 from leaseline.llm.vector_search import nearest_vectors, whole_vectors
@@ -38,6 +38,18 @@ def test_licences(documents):
     }
 
 
+def test_phrases_are_proposed_by_their_rarest_words():
+    rng = np.random.default_rng(2)
+    numbers, row = rng.integers(-1, 4, 3_000), np.sort(rng.integers(0, 300, 3_000))
+    postings = Postings(numbers, row, np.array([1.0, 4.0, 2.0, 3.0]))
+    for phrase in ([2], [0, 1], [0, 0, 3], [0, 2, 0, 1]):
+        n = len(phrase)
+        expected = [i for i in range(3_001 - n) if numbers[i : i + n].tolist() == phrase and row[i] == row[i + n - 1]]
+        assert expected and postings.phrase(np.array(phrase)).tolist() == expected
+    by_rarest = postings.proposed(np.array([0, 2, 0, 1]))[0]
+    assert by_rarest.tolist() == (np.flatnonzero(numbers == 1) - 3).tolist()
+
+
 def test_toxicity_learns_a_word(spark, documents):
     # "grumbold" is an invented insult
     labelled = [(f"a plain text about thing {i}", 0) for i in range(60)] + [(f"you grumbold number {i}", 1) for i in range(20)]
