@@ -7,15 +7,18 @@ often enough, from whichever shard comes next, until every shard has been
 scanned once for it. Phrases of all lengths are therefore counted in the same
 scans, and most long ones never are.
 
-What has been seen often enough, and since which scan, is held in a table of
-fixed size that is sent to every task. Phrases that share a place in it are
-counted without need; none is missed, and counts are exact.
+While they are counted, phrases are known by short keys, which take a few bytes
+each on their way between tasks. What has been seen often enough, and since
+which scan, is held in a table of fixed size that every task receives. Phrases
+that share a key or a place in it are counted without need; none is missed. The
+phrases found in this way are then counted as text, so the results are exact.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -36,6 +39,8 @@ PART_OF_LONGER = 80  # percent of a phrase's places at which a longer one makes
 BEST = 2000
 SHARDS = 3
 MOST_PLACES = 24  # of the table of frequent phrases, as a power of two: 32 MB
+HELD_PHRASES = 8_000_000  # that a task counts before it sends them on
+SLICE_WORDS = 2_000_000  # words for each slice of the counts, about
 _NEVER = 255
 
 _BREAKS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
@@ -87,61 +92,131 @@ def _texts_of(part: TextSlice, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(part.data[at]))
 
 
-def _count_active(scan: int, since: np.ndarray | None, bits: int, size: int):
-    """Rows (lang, words, phrase, since, n) for phrases that are being counted in this scan."""
+def _code(lang: str) -> bytes:
+    return hashlib.blake2b(lang.encode(), digest_size=8).digest()
+
+
+@dataclass
+class _Keys:
+    """Hashes cut to 32 bits beside the number of their slice; there are more slices the more words there are."""
+
+    slice_bits: int
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes >> np.uint64(32 - self.slice_bits)
+
+
+def _scan(batches: Iterator[pa.RecordBatch], size: int):
+    """(texts, words, languages, phrases as :func:`_phrase_hashes` gives them) for slices of all texts."""
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            langs = part.rows.column("lang").dictionary_encode()
+            words = find_words(part, _WORD_BYTES)
+            codes = np.frombuffer(b"".join(map(_code, langs.dictionary.to_pylist())), np.uint64)[langs.indices.to_numpy()]
+            yield part, words, langs, _phrase_hashes(part, words, codes, size)
+
+
+def _count_active(scan: int, since: np.ndarray | None, keys: _Keys, size: int, least: int):
+    """Count the phrases that are due in this scan: rows (slice, words, since, keys, counts)."""
+
+    def flush(held: dict[tuple[int, int], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for (k, began), parts in held.items():
+            yield _sliced(k, began, *np.unique(np.concatenate(parts), return_counts=True), least)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[int, int], list[np.ndarray]] = {}
+        n_held = 0
+        for *_, phrases in _scan(batches, 1 if since is None else size):
+            phrases = [(first, keys.of(whole)) for first, whole in phrases]
+            for k, (first, key) in enumerate(phrases, 1):
+                if k == 1:
+                    began = np.zeros(len(first), np.uint8)
+                else:
+                    shorter = _often_since(since, phrases[k - 2][1])
+                    began = np.maximum(shorter[first], shorter[first + 1])
+                for b in range(max(scan - SHARDS, 0), scan):
+                    due = key[first[began == b]]
+                    if len(due):
+                        held.setdefault((k, b), []).append(due)
+                        n_held += len(due)
+            if n_held > HELD_PHRASES:
+                yield from flush(held)
+                held, n_held = {}, 0
+        yield from flush(held)
+
+    return run
+
+
+def _often_since(since: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    a, b = places(keys, since.shape[1].bit_length() - 1)
+    return np.maximum(since[0, a], since[1, b])
+
+
+def _sliced(words: int, since: int, keys: np.ndarray, counts: np.ndarray, least: int) -> pa.RecordBatch:
+    """Sorted keys and counts as one row for each slice; counts stop at ``least``, beyond which they do not matter."""
+    counts = np.minimum(counts, least).astype(np.min_scalar_type(least))
+    slices, first = np.unique(keys >> np.uint64(32), return_index=True)
+    cuts = list(zip(first, np.append(first[1:], len(keys))))
+    low = keys.astype("<u4")
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(slices.astype(np.int32)),
+            pa.array([words] * len(cuts), pa.int32()),
+            pa.array([since] * len(cuts), pa.int32()),
+            pa.array([low[i:j].tobytes() for i, j in cuts], pa.binary()),
+            pa.array([counts[i:j].tobytes() for i, j in cuts], pa.binary()),
+            pa.array([keys[i:j][counts[i:j] == least].view(np.int64) for i, j in cuts], pa.list_(pa.int64())),
+        ],
+        names=["slice", "words", "since", "keys", "counts", "often"],
+    )
+
+
+def _add_up(least: int):
+    """One row for each (slice, words, since) of rows that come slice by slice."""
 
-    def often_since(hashes: np.ndarray) -> np.ndarray:
-        a, b = places(hashes, bits)
-        return np.maximum(since[0, a], since[1, b])
+    def flush(at: int, held: dict[tuple[int, int], list[tuple[bytes, bytes]]]) -> Iterator[pa.RecordBatch]:
+        for (words, since), parts in held.items():
+            keys = np.frombuffer(b"".join(k for k, _ in parts), "<u4")
+            counts = np.frombuffer(b"".join(c for _, c in parts), np.min_scalar_type(least))
+            order = np.argsort(keys, kind="stable")
+            keys = keys[order].astype(np.uint64) | np.uint64(at << 32)
+            new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            yield _sliced(words, since, keys[new], np.add.reduceat(counts[order].astype(np.int64), new), least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, held = -1, {}
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                langs = part.rows.column("lang").dictionary_encode()
-                words = find_words(part, _WORD_BYTES)
-                codes = np.frombuffer(b"".join(_code(v) for v in langs.dictionary.to_pylist()), np.uint64)[langs.indices.to_numpy()]
-                phrases = _phrase_hashes(part, words, codes, size if since is not None else 1)
-                for k, (first, whole) in enumerate(phrases, 1):
-                    if k == 1:
-                        began = np.zeros(len(first), np.uint8)
-                    else:
-                        shorter = often_since(phrases[k - 2][1])
-                        began = np.maximum(shorter[first], shorter[first + 1])
-                    active = (began < scan) & (began.astype(np.int64) + SHARDS >= scan)
-                    first, began = first[active], began[active]
-                    if not len(first):
-                        continue
-                    _, one, n = np.unique(whole[first], return_index=True, return_counts=True)
-                    first, began = first[one], began[one]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            langs.dictionary.take(langs.indices.take(pa.array(words.row[first]))),
-                            pa.array(np.full(len(first), k, np.int32)),
-                            _texts_of(part, words.starts[first], words.ends[first + k - 1]),
-                            pa.array(began.astype(np.int32)),
-                            pa.array(n),
-                        ],
-                        names=["lang", "words", "phrase", "since", "n"],
-                    )
+            for row in batch.to_pylist():
+                if row["slice"] != at:
+                    yield from flush(at, held)
+                    at, held = row["slice"], {}
+                held.setdefault((row["words"], row["since"]), []).append((row["keys"], row["counts"]))
+        yield from flush(at, held)
 
     return run
 
 
-def _code(lang: str) -> bytes:
-    return hashlib.blake2b(lang.encode(), digest_size=8).digest()
+def _spell_out(often: np.ndarray, keys: _Keys, size: int):
+    """Rows (lang, words, phrase, n) for phrases whose keys have been seen often."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, langs, phrases in _scan(batches, size):
+            for k, (first, whole) in enumerate(phrases, 1):
+                a, b = places(keys.of(whole[first]), often.shape[1].bit_length() - 1)
+                first = first[often[0, a] & often[1, b]]
+                _, one, n = np.unique(whole[first], return_index=True, return_counts=True)
+                first = first[one]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        langs.dictionary.take(langs.indices.take(pa.array(words.row[first]))),
+                        pa.array(np.full(len(first), k, np.int32)),
+                        _texts_of(part, words.starts[first], words.ends[first + k - 1]),
+                        pa.array(n.astype(np.int64)),
+                    ],
+                    names=["lang", "words", "phrase", "n"],
+                )
 
-def _hash_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash that a scan gives to each phrase of (lang, words, phrase)."""
-    for batch in batches:
-        for part in text_slices(batch, "phrase"):
-            words = find_words(part, _WORD_BYTES)
-            size = part.rows.column("words").to_numpy()
-            lang = np.frombuffer(b"".join(map(_code, part.rows.column("lang").to_pylist())), np.uint64)
-            found = np.zeros(len(size), np.uint64)
-            for k, (_, whole) in enumerate(_phrase_hashes(part, words, lang, int(size.max())), 1):
-                found[size == k] = whole[words.first[:-1][size == k]]
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["h"])
+    return run
 
 
 def count_phrases(docs: DataFrame, size: int = MAX_WORDS, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -154,31 +229,37 @@ def count_phrases(docs: DataFrame, size: int = MAX_WORDS, least: int = LEAST_COU
     path = scratch_path(spark, "shards")
     docs.mapInArrow(_tidy, "lang string, text string, n_words long, shard int").write.partitionBy("shard").parquet(path)
     tidy = spark.read.schema("lang string, text string, n_words long, shard int").parquet(path)
+    totals = written(tidy.groupBy("lang").agg(F.sum("n_words").alias("n")), "words")
+    n_words = totals.agg(F.sum("n")).first()[0] or 0
+    keys = _Keys(min(max((n_words // SLICE_WORDS).bit_length(), 4), 24))
 
     counting: DataFrame | None = None
-    finished = []
-    since, bits, scan, last_new = None, 0, 1, 0
+    longest = []
+    since, scan, last_new = None, 1, 0
+    schema = "slice int, words int, since int, keys binary, counts binary, often array<long>"
     while scan <= last_new + SHARDS:
         texts = tidy.where(F.col("shard") == scan % SHARDS).select("lang", "text")
-        seen = texts.mapInArrow(_count_active(scan, since, bits, size), "lang string, words int, phrase string, since int, n long")
-        seen = seen.withColumn("often", F.lit(False))
+        seen = texts.mapInArrow(_count_active(scan, since, keys, size, least), schema).drop("often")
         if counting is not None:
-            seen = counting.unionByName(seen)
-        counts = written(seen.groupBy("lang", "words", "phrase", "since").agg(F.sum("n").alias("n"), F.max("often").alias("often")), "phrases")
-
-        new = counts.where((F.col("n") >= least) & ~F.col("often") & (F.col("words") < size))
-        n_new = new.count()
-        if n_new:
-            if since is None:
-                bits = min(fitting_bits(8 * n_new), MOST_PLACES)
-                since = np.full((2, 1 << bits), _NEVER, np.uint8)
-            since[counted(new.select("lang", "words", "phrase").mapInArrow(_hash_phrases, "h long"), F.col("h"), bits, 1) & (since == _NEVER)] = scan
+            seen = seen.unionByName(counting.drop("often"))
+        counts = written(seen.repartition("slice").sortWithinPartitions("slice").mapInArrow(_add_up(least), schema), "phrases")
+
+        often = counts.select("words", F.explode("often").alias("key"))
+        if since is None:
+            since = np.full((2, 1 << min(fitting_bits(8 * often.count()), MOST_PLACES)), _NEVER, np.uint8)
+        new = counted(often.where(F.col("words") < size), F.col("key"), since.shape[1].bit_length() - 1, 1) & (since == _NEVER)
+        if new.any():
+            since[new] = scan
             last_new = scan
         whole_cycle = F.col("since") + SHARDS == scan
-        finished.append(counts.where(whole_cycle & (F.col("n") >= least)).select("lang", "words", "phrase", "n"))
-        counting = counts.where(~whole_cycle).withColumn("often", F.col("n") >= least)
+        longest.append(counts.where(whole_cycle & (F.col("words") == size)).select(F.explode("often").alias("key")))
+        counting = counts.where(~whole_cycle)
         scan += 1
-    return written(reduce(DataFrame.unionAll, finished), "phrases"), tidy.groupBy("lang").agg(F.sum("n_words").alias("n"))
+
+    # Keys stand for phrases up to rare coincidences, so the few that are left are counted as text.
+    often = (since != _NEVER) | counted(reduce(DataFrame.unionAll, longest), F.col("key"), since.shape[1].bit_length() - 1, 1)
+    phrases = tidy.select("lang", "text").mapInArrow(_spell_out(often, keys, size), "lang string, words int, phrase string, n long")
+    return written(phrases.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases"), totals
 
 
 def mine_phrases(
