@@ -15,6 +15,7 @@ no shared token joins two groups. The groups are those that all pairs would give
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,14 @@ from pyspark.sql import functions as F
 
 from leaseline.llm.arrow_text import LOWER_CODES, SPACED_WORD, TextSlice, find_words, mix, span_hashes, text_slices, window_hashes
 from leaseline.llm.components import connected_components, hang_on_smallest, written
+from leaseline.llm.counters import counted, fitting_bits, places
+from leaseline.llm.key_counts import COUNT_SCHEMA, Keys, add_up, counted_keys, keys_and_counts
 from leaseline.sources.tables import read_folder_table
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-COUNTER_BITS = 20  # counters that tell frequent shingles; they set the speed, not the result
+FREQUENT = (16, 256)  # numbers of texts from which on a shingle ranks later; they set the speed, not the result
+HELD_SHINGLES = 8_000_000  # that a task counts before it sends them on
 OTHER_ORDERS = (0x2545F4914F6CDD1D, 0x9E6C63D0876A9A47)
 MORE_TEXTS = 16  # how many times more texts of a token the others are compared with in each round
 _ID_BUCKETS = 1 << 20
@@ -58,52 +62,73 @@ def _firsts(n: int, percent: int) -> int:
 
 
 def _describe_sets(size: int):
-    """A row for each text (size and digest of its set), then the task's shingle counters in slots."""
+    """The size and two digests of each text's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "n", "h1", "h2", "slot", "counts"]
-        counts = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 sets = _shingle_sets(part, size)
-                every = np.concatenate(sets)
-                counts += np.bincount((every >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(counts))
                 digests = [[int(mix(s ^ np.uint64(c)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for c in OTHER_ORDERS]
-                empty = pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part.rows.column("id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, digests), *empty], names=names
+                    [part.rows.column("id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, digests)], names=["id", "n", "h1", "h2"]
                 )
-        slots = counts.astype("<i8").reshape(16, -1)
-        none = pa.nulls(16, pa.int64())
-        yield pa.RecordBatch.from_arrays([none] * 4 + [pa.array(range(16), pa.int32()), pa.array([s.tobytes() for s in slots])], names=names)
 
     return run
 
 
-def _frequency_levels(described: DataFrame) -> np.ndarray:
-    """For each counter, by how many powers of two it is above the mean."""
+def _count_shingles(size: int, keys: Keys):
+    """In how many texts each shingle is."""
 
-    def add(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in groups:
-            for slot, counts in zip(batch.column("slot").to_pylist(), batch.column("counts").to_pylist()):
-                total[slot] = total.get(slot, 0) + np.frombuffer(counts, "<i8")
-        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())], names=["slot", "counts"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                held.append(keys.of(np.concatenate(_shingle_sets(part, size))))
+                n_held += len(held[-1])
+                if n_held > HELD_SHINGLES:
+                    yield from counted_keys({(): held}, FREQUENT[-1])
+                    held, n_held = [], 0
+        if n_held:
+            yield from counted_keys({(): held}, FREQUENT[-1])
+
+    return run
+
+
+def _frequent_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of frequent shingles, and how many of the bounds in ``FREQUENT`` they reach."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            keys, counts = keys_and_counts(row["slice"], row["keys"], row["counts"], FREQUENT[-1])
+            level = np.searchsorted(FREQUENT, counts, side="right").astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[level > 0].view(np.int64)), pa.array(level[level > 0])], names=["key", "level"])
+
+
+@dataclass
+class _Order:
+    """An order of all shingles in which frequent ones come last."""
+
+    keys: Keys
+    levels: np.ndarray  # of shingles that share a place, in two rows
 
-    slots = described.where("slot IS NOT NULL").select("slot", "counts").repartition(16, "slot").mapInArrow(add, "slot int, counts binary")
-    counts = np.zeros((16, (1 << COUNTER_BITS) // 16))
-    for row in slots.collect():  # 16 rows, 8 MB together
-        counts[row["slot"]] = np.frombuffer(row["counts"], "<i8")
-    return np.log2(np.maximum(counts.ravel() / max(counts.mean(), 1), 1)).astype(np.uint8)
+    def ranked(self, tokens: np.ndarray, other: int = 0) -> np.ndarray:
+        """Values that rank tokens; ``other`` gives further orders."""
+        a, b = places(self.keys.of(tokens), self.levels.shape[1].bit_length() - 1)
+        level = np.minimum(self.levels[0, a], self.levels[1, b]).astype(np.uint64)
+        return level << np.uint64(61) | mix(tokens ^ np.uint64(other)) >> np.uint64(3)
 
 
-def _ranked(tokens: np.ndarray, levels: np.ndarray, order: int = 0) -> np.ndarray:
-    """Values that rank tokens: frequent ones last, the others by a hash."""
-    level = levels[(tokens >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64)
-    return level << np.uint64(58) | mix(tokens ^ np.uint64(order)) >> np.uint64(6)
+def _rarest_first(texts: DataFrame, size: int) -> _Order:
+    """Count every shingle of all texts and order them by how frequent they are."""
+    length = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    keys = Keys.for_about(length // 6)
+    counts = texts.mapInArrow(_count_shingles(size, keys), COUNT_SCHEMA).repartition("slice").sortWithinPartitions("slice")
+    frequent = written(counts.mapInArrow(add_up(FREQUENT[-1]), COUNT_SCHEMA).mapInArrow(_frequent_keys, "key long, level int"), "frequent")
+    bits = fitting_bits(2 * frequent.count())
+    reached = [counted(frequent.where(F.col("level") > k), F.col("key"), bits, 1) for k in range(len(FREQUENT))]
+    return _Order(keys, np.sum(reached, axis=0, dtype=np.uint8))
 
 
-def _first_tokens(size: int, percent: int, levels: np.ndarray):
+def _first_tokens(size: int, percent: int, order: _Order):
     """Rows (token, its rank in the set, id, n) for the first tokens of each set; a batch sends equal sets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +140,7 @@ def _first_tokens(size: int, percent: int, levels: np.ndarray):
                 for i, own in zip(ids, _shingle_sets(part, size)):
                     if not len(own):
                         continue
-                    ranked = np.sort(_ranked(own, levels))[: _firsts(len(own), percent)]
+                    ranked = np.sort(order.ranked(own))[: _firsts(len(own), percent)]
                     digest = mix(own).sum(dtype=np.uint64).tobytes() + ranked[:1].tobytes()
                     if digest in sent:
                         continue
@@ -134,7 +159,7 @@ def _first_tokens(size: int, percent: int, levels: np.ndarray):
     return run
 
 
-def _compare(size: int, percent: int, levels: np.ndarray):
+def _compare(size: int, percent: int, order: _Order):
     """Keep pairs whose sets are similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,20 +168,20 @@ def _compare(size: int, percent: int, levels: np.ndarray):
                 b = part.rows.column("b").to_numpy()
                 new = np.append(True, b[1:] != b[:-1])[: len(b)]  # rows of one b stand together
                 (other,) = text_slices(part.rows.take(pa.array(np.flatnonzero(new))), "text_b", _WHOLE)
-                ranked = [_with_firsts(y, percent, levels) for y in _shingle_sets(other, size)]
+                ranked = [_with_firsts(y, percent, order) for y in _shingle_sets(other, size)]
                 similar = []
                 for x, k in zip(_shingle_sets(part, size), (np.cumsum(new) - 1).tolist()):
                     y, firsts = ranked[k]
-                    similar.append(_share_first_tokens(_with_firsts(x, percent, levels)[1], firsts) and _are_similar(x, y, percent))
+                    similar.append(_share_first_tokens(_with_firsts(x, percent, order)[1], firsts) and _are_similar(x, y, percent))
                 yield part.rows.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     return run
 
 
-def _with_firsts(own: np.ndarray, percent: int, levels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+def _with_firsts(own: np.ndarray, percent: int, order: _Order) -> tuple[np.ndarray, list[np.ndarray]]:
     """A set and its first tokens under each further order."""
     k = _firsts(len(own), percent)
-    return own, [np.partition(_ranked(own, levels, order), k - 1)[:k] for order in OTHER_ORDERS]
+    return own, [np.partition(order.ranked(own, other), k - 1)[:k] for other in OTHER_ORDERS]
 
 
 def _share_first_tokens(x: list[np.ndarray], y: list[np.ndarray]) -> bool:
@@ -187,16 +212,15 @@ def group_near_duplicates(
     alone. Other columns are not carried.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    described = written(texts.mapInArrow(_describe_sets(size), "id long, n long, h1 long, h2 long, slot int, counts binary"), "sets")
-    levels = _frequency_levels(described)
-    sets = described.where("slot IS NULL").select("id", "n", "h1", "h2")
+    sets = written(texts.mapInArrow(_describe_sets(size), "id long, n long, h1 long, h2 long"), "sets")
+    order = _rarest_first(texts, size)
     equal = sets.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("id").alias("first"))
     links = written(sets.join(equal, ["n", "h1", "h2"]).where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")), "links")
 
     sharing = Window.partitionBy("token")
     tokens = written(
         texts.where("id IS NOT NULL")
-        .mapInArrow(_first_tokens(size, percent, levels), "token long, rank int, id long, n int")
+        .mapInArrow(_first_tokens(size, percent, order), "token long, rank int, id long, n int")
         .withColumn("texts", F.count("*").over(sharing))
         .where("texts > 1")
         .drop("texts"),
@@ -227,7 +251,7 @@ def group_near_duplicates(
         )
         pairs = written(pairs, "pairs", left * one_each)
         if not pairs.isEmpty():
-            similar = _similar_pairs(pairs, texts, _compare(size, percent, levels))
+            similar = _similar_pairs(pairs, texts, _compare(size, percent, order))
             new = similar.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
             links = hang_on_smallest(written(new.where("u > v").unionAll(links), "links"))
         tokens = state.where(F.col("place") > one_each).select("token", "rank", "id", "n")

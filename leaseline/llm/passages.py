@@ -26,7 +26,7 @@ from leaseline.llm.arrow_text import BYTE_CODES, SPACED_WORD, TextSlice, Words,
 from leaseline.sources.tables import read_folder_table
 
 WINDOW_WORDS = 13
-SEED_WORDS = 4
+SEED_WORDS = 6  # fewer are often shared by chance, more make more seeds
 SETTLE_ROWS = 1_000_000  # seeds or windows of one batch that are settled together
 _FIRST = -(1 << 63)  # stands for a null id, which counts as the smallest
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 from leaseline.llm.arrow_text import BYTE_CODES, TextSlice, Words, find_words, mix, rolling_hashes, span_hashes, text_slices
 from leaseline.llm.components import written
 from leaseline.llm.counters import counted, fitting_bits, places
+from leaseline.llm.key_counts import COUNT_SCHEMA, Keys, add_up, counted_keys
 from leaseline.operators.joins import lookup_join
 from leaseline.session import scratch_path
 from leaseline.sources.tables import read_folder_table
@@ -38,9 +38,8 @@ LEAST_COUNT = 30
 PART_OF_LONGER = 80  # percent of a phrase's places at which a longer one makes it superfluous
 BEST = 2000
 SHARDS = 3
-MOST_PLACES = 24  # of the table of frequent phrases, as a power of two: 32 MB
+MOST_PLACES = 25  # of the table of frequent phrases, as a power of two: 64 MB
 HELD_PHRASES = 8_000_000  # that a task counts before it sends them on
-SLICE_WORDS = 2_000_000  # words for each slice of the counts, about
 _NEVER = 255
 
 _BREAKS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
@@ -96,16 +95,6 @@ def _code(lang: str) -> bytes:
     return hashlib.blake2b(lang.encode(), digest_size=8).digest()
 
 
-@dataclass
-class _Keys:
-    """Hashes cut to 32 bits beside the number of their slice; there are more slices the more words there are."""
-
-    slice_bits: int
-
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes >> np.uint64(32 - self.slice_bits)
-
-
 def _scan(batches: Iterator[pa.RecordBatch], size: int):
     """(texts, words, languages, phrases as :func:`_phrase_hashes` gives them) for slices of all texts."""
     for batch in batches:
@@ -116,12 +105,8 @@ def _scan(batches: Iterator[pa.RecordBatch], size: int):
             yield part, words, langs, _phrase_hashes(part, words, codes, size)
 
 
-def _count_active(scan: int, since: np.ndarray | None, keys: _Keys, size: int, least: int):
-    """Count the phrases that are due in this scan: rows (slice, words, since, keys, counts)."""
-
-    def flush(held: dict[tuple[int, int], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for (k, began), parts in held.items():
-            yield _sliced(k, began, *np.unique(np.concatenate(parts), return_counts=True), least)
+def _count_active(scan: int, since: np.ndarray | None, keys: Keys, size: int, least: int):
+    """Count the phrases that are due in this scan, in groups of (words, since)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, int], list[np.ndarray]] = {}
@@ -140,9 +125,9 @@ def _count_active(scan: int, since: np.ndarray | None, keys: _Keys, size: int, l
                         held.setdefault((k, b), []).append(due)
                         n_held += len(due)
             if n_held > HELD_PHRASES:
-                yield from flush(held)
+                yield from counted_keys(held, least)
                 held, n_held = {}, 0
-        yield from flush(held)
+        yield from counted_keys(held, least)
 
     return run
 
@@ -152,51 +137,7 @@ def _often_since(since: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.maximum(since[0, a], since[1, b])
 
 
-def _sliced(words: int, since: int, keys: np.ndarray, counts: np.ndarray, least: int) -> pa.RecordBatch:
-    """Sorted keys and counts as one row for each slice; counts stop at ``least``, beyond which they do not matter."""
-    counts = np.minimum(counts, least).astype(np.min_scalar_type(least))
-    slices, first = np.unique(keys >> np.uint64(32), return_index=True)
-    cuts = list(zip(first, np.append(first[1:], len(keys))))
-    low = keys.astype("<u4")
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(slices.astype(np.int32)),
-            pa.array([words] * len(cuts), pa.int32()),
-            pa.array([since] * len(cuts), pa.int32()),
-            pa.array([low[i:j].tobytes() for i, j in cuts], pa.binary()),
-            pa.array([counts[i:j].tobytes() for i, j in cuts], pa.binary()),
-            pa.array([keys[i:j][counts[i:j] == least].view(np.int64) for i, j in cuts], pa.list_(pa.int64())),
-        ],
-        names=["slice", "words", "since", "keys", "counts", "often"],
-    )
-
-
-def _add_up(least: int):
-    """One row for each (slice, words, since) of rows that come slice by slice."""
-
-    def flush(at: int, held: dict[tuple[int, int], list[tuple[bytes, bytes]]]) -> Iterator[pa.RecordBatch]:
-        for (words, since), parts in held.items():
-            keys = np.frombuffer(b"".join(k for k, _ in parts), "<u4")
-            counts = np.frombuffer(b"".join(c for _, c in parts), np.min_scalar_type(least))
-            order = np.argsort(keys, kind="stable")
-            keys = keys[order].astype(np.uint64) | np.uint64(at << 32)
-            new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            yield _sliced(words, since, keys[new], np.add.reduceat(counts[order].astype(np.int64), new), least)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, held = -1, {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["slice"] != at:
-                    yield from flush(at, held)
-                    at, held = row["slice"], {}
-                held.setdefault((row["words"], row["since"]), []).append((row["keys"], row["counts"]))
-        yield from flush(at, held)
-
-    return run
-
-
-def _spell_out(often: np.ndarray, keys: _Keys, size: int):
+def _spell_out(often: np.ndarray, keys: Keys, size: int):
     """Rows (lang, words, phrase, n) for phrases whose keys have been seen often."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,28 +172,27 @@ def count_phrases(docs: DataFrame, size: int = MAX_WORDS, least: int = LEAST_COU
     tidy = spark.read.schema("lang string, text string, n_words long, shard int").parquet(path)
     totals = written(tidy.groupBy("lang").agg(F.sum("n_words").alias("n")), "words")
     n_words = totals.agg(F.sum("n")).first()[0] or 0
-    keys = _Keys(min(max((n_words // SLICE_WORDS).bit_length(), 4), 24))
+    keys = Keys.for_about(n_words)
 
     counting: DataFrame | None = None
     longest = []
     since, scan, last_new = None, 1, 0
-    schema = "slice int, words int, since int, keys binary, counts binary, often array<long>"
     while scan <= last_new + SHARDS:
         texts = tidy.where(F.col("shard") == scan % SHARDS).select("lang", "text")
-        seen = texts.mapInArrow(_count_active(scan, since, keys, size, least), schema).drop("often")
+        seen = texts.mapInArrow(_count_active(scan, since, keys, size, least), COUNT_SCHEMA).drop("often")
         if counting is not None:
             seen = seen.unionByName(counting.drop("often"))
-        counts = written(seen.repartition("slice").sortWithinPartitions("slice").mapInArrow(_add_up(least), schema), "phrases")
+        counts = written(seen.repartition("slice").sortWithinPartitions("slice").mapInArrow(add_up(least), COUNT_SCHEMA), "phrases")
 
-        often = counts.select("words", F.explode("often").alias("key"))
+        often = counts.select(F.col("group")[0].alias("words"), F.explode("often").alias("key"))
         if since is None:
-            since = np.full((2, 1 << min(fitting_bits(8 * often.count()), MOST_PLACES)), _NEVER, np.uint8)
+            since = np.full((2, 1 << min(fitting_bits(64 * often.count()), MOST_PLACES)), _NEVER, np.uint8)
         new = counted(often.where(F.col("words") < size), F.col("key"), since.shape[1].bit_length() - 1, 1) & (since == _NEVER)
         if new.any():
             since[new] = scan
             last_new = scan
-        whole_cycle = F.col("since") + SHARDS == scan
-        longest.append(counts.where(whole_cycle & (F.col("words") == size)).select(F.explode("often").alias("key")))
+        whole_cycle = F.col("group")[1] + SHARDS == scan
+        longest.append(counts.where(whole_cycle & (F.col("group")[0] == size)).select(F.explode("often").alias("key")))
         counting = counts.where(~whole_cycle)
         scan += 1
 
