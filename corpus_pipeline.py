@@ -28,20 +28,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are near duplicates, keep the one with the smallest id."""
+    """Of documents that are near duplicates, keep the one with the smallest id; of rows that repeat an id and its text, keep one."""
     groups = group_near_duplicates(docs)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return once.unionAll(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that earlier documents have; documents without any stay as they are, and emptied ones go."""
-    cut = remove_repeated_passages(docs).where("n_removed = 0 OR kept <> ''")
+    own = {c: f"own_{c}" for c in docs.columns}  # keeps them apart from the columns that the operator adds
+    cut = remove_repeated_passages(docs.withColumnsRenamed(own), key="own_doc_id", text="own_text").where("n_removed = 0 OR kept <> ''")
     changed = F.col("n_removed") > 0
-    cut = cut.withColumn("text", F.when(changed, F.col("kept")).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+    new = {"own_text": F.when(changed, F.col("kept")).otherwise(F.col("own_text"))}
+    if "n_chars" in own:
+        length = F.length("kept").cast(docs.schema["n_chars"].dataType)
+        new["own_n_chars"] = F.when(changed, length).otherwise(F.col("own_n_chars"))
+    return cut.withColumns(new).select(*(F.col(f"`{name}`").alias(c) for c, name in own.items()))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

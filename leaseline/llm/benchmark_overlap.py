@@ -15,6 +15,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaseline.llm.components import written
 from leaseline.sources.tables import read_folder_table
 
 WINDOW_WORDS = 10
@@ -59,9 +60,10 @@ def find_benchmark_overlap(
     words have no hits. Repeated rows stay, each with its own result; other
     columns are not carried.
     """
-    windows = item_windows(items, size).persist()
+    windows = written(item_windows(items, size), "windows")
     n_windows = windows.count()
-    texts = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("text_hash"), plain_words(F.col(text)).alias("words"))
+    # Texts are cut into words once; the row number of the written table tells repeated rows apart.
+    texts = written(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), plain_words(F.col(text)).alias("words")), "words")
 
     vocabulary = windows.select(F.explode("window").alias("word")).distinct()
     doc_words = texts.select(F.explode("words").alias("word"))
@@ -73,7 +75,7 @@ def find_benchmark_overlap(
         ),
     )
     # Words in no document have no count; a window with one of them occurs nowhere.
-    rarest = (
+    rarest = written(
         windows.select("window", "items", F.posexplode("window").alias("offset", "word"))
         .join(counts, "word", "left")
         .groupBy("window")
@@ -81,23 +83,24 @@ def find_benchmark_overlap(
             F.min_by(F.struct("offset", "word"), F.struct(F.coalesce("n", F.lit(0)), "word", "offset")).alias("rarest"),
             F.first("items").alias("items"),
         )
-        .select("window", "items", "rarest.*")
+        .select("window", "items", "rarest.*"),
+        "windows",
     )
 
     start = F.col("position") - F.col("offset")
     stands = (start >= 0) & (start + F.size("window") <= F.size("words"))
-    placed = texts.select("key", "text_hash", "words", F.posexplode("words").alias("position", "word"))
+    placed = texts.select("row", "words", F.posexplode("words").alias("position", "word"))
     hits = reduce(
         DataFrame.unionAll,
         (
             placed.join(F.broadcast(part), "word")
             .where(stands)
             .where(F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window"))
-            .select("key", "text_hash", F.struct(start.alias("start"), (start + F.size("window")).alias("end")).alias("span"), "items")
+            .select("row", F.struct(start.alias("start"), (start + F.size("window")).alias("end")).alias("span"), "items")
             for part in _in_slices(rarest, n_windows, "window")
         ),
     )
-    by_text = hits.groupBy("key", "text_hash").agg(
+    by_text = hits.groupBy("row").agg(
         F.sort_array(F.collect_set("span")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
     )
     covered = F.aggregate(
@@ -107,10 +110,9 @@ def find_benchmark_overlap(
             (a["n"] + F.greatest(s["end"] - F.greatest(s["start"], a["end"]), F.lit(0))).alias("n"), F.greatest(a["end"], s["end"]).alias("end")
         ),
     )["n"]
-    every = texts.select("key", "text_hash", F.size("words").cast("long").alias("n_words")).alias("t")
-    joined = every.join(by_text.alias("h"), F.col("t.key").eqNullSafe(F.col("h.key")) & (F.col("t.text_hash") == F.col("h.text_hash")), "left")
+    joined = texts.select("row", "key", F.size("words").cast("long").alias("n_words")).join(by_text, "row", "left")
     return joined.select(
-        F.col("t.key").alias(key),
+        F.col("key").alias(key),
         "n_words",
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"),
