@@ -6,12 +6,14 @@
     python -m leaseline models  --database DB
     python -m leaseline dashboard --database DB
     python -m leaseline refresh --feed FEED --output CLEAN_DIR --database DB [--csv]
+    python -m leaseline market  --feed FEED --output CLEAN_DIR --quarantine DIR --database DB [--state-aliases TABLE] [--csv]
     python -m leaseline stream  --feed LANDING_DIR --output CLEAN_DIR --checkpoint DIR [--csv]
 
 On a cluster, ship the package with ``--py-files`` and pass this file to
 ``spark-submit`` followed by the same arguments.
 
 FEED is a Parquet table of feed lines, or headered CSV files with ``--csv``.
+``market`` is a refresh that sets bad listings aside instead of stopping at them.
 ``stream`` cleans the files that arrived since its last run and stops.
 Exit status is non-zero when a gate or a test fails.
 """
@@ -25,21 +27,24 @@ import sys
 from leaseline import settings
 from leaseline.operators.quality import GateFailure
 from leaseline.plans import jobs
+from leaseline.plans.refresh import market_refresh
 from leaseline.session import build_session
+from leaseline.sources.catalog import ensure_database
 from leaseline.sources.feed import read_feed_csv, read_raw_listings
 from leaseline.streaming.feed_stream import start_clean_feed_stream
 
 
 def _feed(spark, path: str, csv: bool):
-    return read_feed_csv(spark, path) if csv else read_raw_listings(jobs.require_feed_columns(spark.read.parquet(path)))
+    return read_raw_listings(jobs.require_feed_columns(read_feed_csv(spark, path) if csv else spark.read.parquet(path)))
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="leaseline", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=["clean", "gates", "load", "models", "dashboard", "refresh", "stream"])
+    parser.add_argument("job", choices=["clean", "gates", "load", "models", "dashboard", "refresh", "market", "stream"])
     parser.add_argument("--feed")
     parser.add_argument("--csv", action="store_true", help="the feed is headered CSV files")
     parser.add_argument("--output", help="clean Parquet folder to write")
+    parser.add_argument("--quarantine", help="Parquet folder for the listings that market sets aside")
     parser.add_argument("--checkpoint", help="folder in which stream keeps what it has read")
     parser.add_argument("--clean", help="clean Parquet folder to read")
     parser.add_argument("--database", help="catalog database of the warehouse table and models")
@@ -80,6 +85,12 @@ def main(argv: list[str] | None = None) -> int:
                 logging.info("%s %s = %s (%s)", stage, check, value, "pass" if passed else "FAIL")
             if not outcome.succeeded:
                 return 1
+        elif args.job == "market":
+            ensure_database(spark, args.database)
+            outcome = market_refresh(_feed(spark, args.feed, args.csv), cleaning["aliases"], args.output, args.quarantine, args.database)
+            if not outcome.succeeded:
+                logging.error("rows loaded: %d, failed tests: %s", outcome.loaded_rows, outcome.failed_tests)
+                return 1
         elif args.job == "stream":
             file_format = "csv" if args.csv else "parquet"
             start_clean_feed_stream(spark, args.feed, args.output, args.checkpoint, file_format=file_format).awaitTermination()

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from leaseline import settings
 from leaseline.operators import star
 from leaseline.plans import cleaning, jobs
+from leaseline.plans.refresh import market_refresh
 from leaseline.queries import _sql, warehouse
 from leaseline.schemas import FEED_TEXT_SCHEMA
 from leaseline.session import scratch_path, stable_path
-from leaseline.sources.catalog import ensure_database
+from leaseline.sources.catalog import ensure_database, replace_table
 from leaseline.sources.feed import read_raw_listings
 from leaseline.sources.files import read_csv, write_csv, write_parquet
-from leaseline.sources.tables import FEED_TABLE, LOADED_TABLE, read_folder_table
+from leaseline.sources.tables import ALIAS_TABLE, FEED_TABLE, LOADED_TABLE, read_folder_table
 
 
 def _database(spark: SparkSession, name: str) -> str:
@@ -131,6 +132,36 @@ def full_refresh_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.refresh_report(spark, outcome)
 
 
+def market_refresh_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh a warehouse that holds the earlier load from the feed; return the suburb price mart afterwards."""
+    database = _database(spark, "leaseline_market")
+    replace_table(read_folder_table(spark, tables_dir, LOADED_TABLE), database, settings.LOADED_TABLE)
+    outcome = market_refresh(
+        read_folder_table(spark, tables_dir, FEED_TABLE),
+        read_folder_table(spark, tables_dir, ALIAS_TABLE),
+        scratch_path(spark, "market_clean"),
+        scratch_path(spark, "market_quarantine"),
+        database,
+    )
+    return outcome.models.mart
+
+
+MARKET_REFRESH_FLOW_SQL = f"""
+WITH loadable AS (
+  SELECT suburb, state, CAST(price_aud AS BIGINT) AS price_aud
+  FROM ({_sql.clean_rows(state=_sql.ALIASED_STATE, price=_sql.DOLLAR_AMOUNT)}) c
+  WHERE price_aud > 0 AND bathrooms IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)),
+n AS (SELECT (SELECT count(*) FROM loadable) AS good, (SELECT count(*) FROM listing_feed) AS lines),
+stored AS (
+  SELECT l.* FROM loadable l, n WHERE good > 0 AND 100 * (lines - good) <= 20 * lines
+  UNION ALL
+  SELECT suburb, state, price_aud FROM rentals_loaded, n WHERE good = 0 OR 100 * (lines - good) > 20 * lines)
+SELECT suburb, state, count(*) AS total_listings, avg(price_aud) AS avg_price,
+       min(price_aud) AS min_price, max(price_aud) AS max_price
+FROM stored GROUP BY suburb, state
+"""
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five dashboard views recomputed from the warehouse table, stacked in one table."""
     return jobs.dashboard_refresh(read_folder_table(spark, tables_dir, LOADED_TABLE))

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from leaseline.queries import _sql
 from leaseline.session import scratch_path, stable_path
 from leaseline.sources.catalog import ensure_database
-from leaseline.sources.tables import FEED_TABLE, read_folder_table
-from leaseline.streaming.feed_stream import start_clean_feed_stream, start_suburb_price_stream
+from leaseline.sources.tables import ALIAS_TABLE, FEED_TABLE, read_folder_table
+from leaseline.sources.files import write_csv
+from leaseline.streaming.current_listings import IDENTITY, update_current_listings
+from leaseline.streaming.feed_stream import STREAM_COLUMNS, start_clean_feed_stream, start_suburb_price_stream
 
 # Delivery day (from the file path) that ends the first wave.
 FIRST_WAVE_LAST_DAY = 182
@@ -56,7 +58,7 @@ def clean_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables_dir,
         lambda landing: start_clean_feed_stream(spark, landing, output, checkpoint, max_files_per_trigger=2),
     )
-    return spark.read.parquet(output)
+    return spark.read.parquet(output).select(*STREAM_COLUMNS)
 
 
 def suburb_price_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,6 +75,29 @@ def suburb_price_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(f"{database}.{table}")
 
 
+def current_listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current listing of every advert after its CSV feed files arrived, the later half of the year first."""
+    feed = read_folder_table(spark, tables_dir, FEED_TABLE).withColumn("scraped_at", F.col("scraped_at").cast("string"))
+    landing, store = scratch_path(spark, "landing"), scratch_path(spark, "current_listings")
+    database, table = "leaseline_streams", f"current_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, database, stable_path(spark, "warehouse", f"{database}.db"))
+    aliases = read_folder_table(spark, tables_dir, ALIAS_TABLE)
+    early = F.coalesce(_delivery_day() <= FIRST_WAVE_LAST_DAY, F.lit(False))
+    for wave, lines in enumerate((feed.where(~early), feed.where(early))):
+        write_csv(lines.repartition("source_file"), f"{landing}/wave_{wave}")
+        current = update_current_listings(spark, f"{landing}/*", database, table, store, aliases, max_files_per_trigger=5)
+    return current
+
+
+CURRENT_LISTINGS_STREAM_SQL = f"""
+WITH versions AS (
+  SELECT source_row, row_number() OVER (
+           PARTITION BY {', '.join(IDENTITY)} ORDER BY scraped_at DESC NULLS LAST, source_row DESC) AS age
+  FROM listing_feed)
+SELECT c.* FROM ({_sql.clean_rows(state=_sql.ALIASED_STATE, price=_sql.DOLLAR_AMOUNT)}) c
+JOIN versions v ON v.source_row = c.source_row AND v.age = 1
+"""
+
 
 # The streamed result equals the row rules of production cleaning over the whole feed.
 CLEAN_FEED_STREAM_SQL = _sql.CLEAN_ROWS

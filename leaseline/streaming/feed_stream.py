@@ -1,70 +1,72 @@
 """Streaming cleaning and running suburb statistics over arriving feed files.
 
-Both jobs read a landing folder with Spark's file source, which records in
+Both jobs follow a landing folder with Spark's file source, which records in
 its checkpoint which files each micro-batch took. After a stop, a restart
 with the same checkpoint continues with the files not yet committed, so no
 line is lost or counted twice.
 
-* :func:`start_clean_feed_stream` appends cleaned lines to a Parquet folder
-  through the file sink, whose commit log makes each batch's files visible
-  exactly once to readers of that folder.
-* :func:`start_suburb_price_stream` keeps (count, sum, min, max) of rent per
-  suburb and state in the state store and, after every batch, publishes the
-  complete summary (one row per suburb) as a new version of a catalog table.
-  Rewriting the whole small table makes a replayed batch harmless, and the
-  version switch means readers never see a partial snapshot.
-
-A file sink's output folder belongs to one checkpoint: its commit log is
-keyed by batch number, so pointing a new checkpoint at an existing output
-folder would skip batches. Start over with a new output folder too.
+The columns of every arriving file are checked before its lines are read. A
+file that lacks feed columns stops the stream, which names them; its batch is
+not committed, so a corrected file is read by the next run.
+
+* :func:`start_clean_feed_stream` writes the cleaned lines of each batch to a
+  folder of their own, which a repeated batch replaces.
+* :func:`start_suburb_price_stream` adds each batch to stored totals per suburb
+  and state, and publishes the summary as a new version of a catalog table.
+
+Results belong to one checkpoint: start over with new folders for all of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from leaseline import settings
 from leaseline.plans.cleaning import clean_rows
-from leaseline.schemas import FEED_TABLE_SCHEMA, FEED_TEXT_SCHEMA
 from leaseline.sources.catalog import replace_table
-from leaseline.sources.feed import CSV_OPTIONS
+from leaseline.sources.feed import read_feed_files
 
 # Columns of a streamed clean line: the file position and the thirteen clean values.
 STREAM_COLUMNS: tuple[str, ...] = ("source_row",) + settings.CLEAN_VALUE_COLUMNS
 
+# What Spark tells of a file; the content is never read from it.
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
-def read_feed_stream(
+def start_on_arrival(
     spark: SparkSession,
     landing: str,
+    checkpoint: str,
+    apply: Callable[[DataFrame, int], None],
     *,
-    schema: StructType | None = None,
     file_format: str = "parquet",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """A stream of feed lines from files arriving under ``landing`` (a folder or glob), all advert columns as text.
-
-    Parquet files are matched by column name against the feed table's
-    schema. CSV files default to the feed's CSV layout (the position and the
-    fifteen advert columns); their header must name the schema's columns in
-    order, otherwise the stream fails instead of shifting values between columns.
+    available_now: bool = True,
+    interval: str = "1 minute",
+    max_files_per_trigger: int | None = 1000,
+) -> StreamingQuery:
+    """Call ``apply(lines, batch number)`` with the feed lines of each batch of files arriving under ``landing``.
+
+    ``landing`` is a folder or glob, ``file_format`` is ``parquet`` or ``csv``.
+    ``available_now`` takes every file present at start and stops (a scheduled
+    catch-up run); otherwise the query polls every ``interval``. After a failure
+    a batch is repeated with the same number and files, so ``apply`` must
+    replace what it wrote for that number. Lines have the feed table's columns.
     """
-    if file_format == "csv":
-        reader = (
-            spark.readStream.schema(schema or FEED_TEXT_SCHEMA)
-            .format("csv")
-            .options(**CSV_OPTIONS)
-            .option("enforceSchema", "false")
-        )
-    else:
-        reader = spark.readStream.schema(schema or FEED_TABLE_SCHEMA).format(file_format)
     # By default Spark silently ignores files a week older than the newest one, which backfills and copies can be.
-    reader = reader.option("maxFileAge", "36500d")
+    files = spark.readStream.schema(_FILE_SCHEMA).format("binaryFile").option("maxFileAge", "36500d")
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(landing)
+        files = files.option("maxFilesPerTrigger", str(max_files_per_trigger))
+
+    def take(batch: DataFrame, number: int) -> None:
+        paths = sorted(row["path"] for row in batch.collect())  # names of files, not lines
+        apply(read_feed_files(batch.sparkSession, paths, file_format), number)
+
+    writer = files.load(landing).select("path").writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 
 
 def clean_stream(lines: DataFrame) -> DataFrame:
@@ -72,36 +74,17 @@ def clean_stream(lines: DataFrame) -> DataFrame:
     return clean_rows(lines).select(*STREAM_COLUMNS)
 
 
-def _trigger(writer, available_now: bool, interval: str):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+def start_clean_feed_stream(spark: SparkSession, landing: str, output: str, checkpoint: str, **options) -> StreamingQuery:
+    """Start adding cleaned feed lines from ``landing`` to the Parquet folder ``output``.
 
+    Each batch has a folder of its own there, so readers also see its number, as
+    the column ``batch``. ``options`` are those of :func:`start_on_arrival`.
+    """
 
-def start_clean_feed_stream(
-    spark: SparkSession,
-    landing: str,
-    output: str,
-    checkpoint: str,
-    *,
-    available_now: bool = True,
-    interval: str = "1 minute",
-    max_files_per_trigger: int | None = None,
-    file_format: str = "parquet",
-) -> StreamingQuery:
-    """Start appending cleaned feed lines from ``landing`` to the Parquet folder ``output``.
+    def write(lines: DataFrame, number: int) -> None:
+        clean_stream(lines).write.mode("overwrite").parquet(f"{output}/batch={number}")
 
-    ``available_now`` processes every file present at start and stops (a
-    scheduled catch-up run); otherwise the query polls every ``interval``.
-    ``file_format`` is that of the arriving files, ``parquet`` or ``csv``.
-    """
-    lines = read_feed_stream(spark, landing, file_format=file_format, max_files_per_trigger=max_files_per_trigger)
-    writer = (
-        clean_stream(lines)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, available_now, interval).start()
+    return start_on_arrival(spark, landing, checkpoint, write, **options)
 
 
 def suburb_price_totals(clean: DataFrame) -> DataFrame:
@@ -128,33 +111,27 @@ def price_summary_from_totals(totals: DataFrame) -> DataFrame:
 
 
 def start_suburb_price_stream(
-    spark: SparkSession,
-    landing: str,
-    database: str,
-    table: str,
-    checkpoint: str,
-    *,
-    available_now: bool = True,
-    interval: str = "1 minute",
-    max_files_per_trigger: int | None = None,
-    file_format: str = "parquet",
+    spark: SparkSession, landing: str, database: str, table: str, checkpoint: str, **options
 ) -> StreamingQuery:
     """Start keeping per-suburb rent statistics of arriving lines in the catalog table ``database.table``.
 
-    After each batch the complete summary (one row per suburb) is written to
-    a new version folder and the table is switched to it, so readers always
-    see a whole snapshot and a replayed batch rewrites the same rows.
-    ``file_format`` is that of the arriving files, ``parquet`` or ``csv``.
+    The totals after each batch (one row per suburb) are kept beside the
+    checkpoint under the batch's number and made from those of the batch before,
+    so a repeated batch counts once. The table is switched to a new version
+    after each batch, so readers always see a whole snapshot. ``options`` are
+    those of :func:`start_on_arrival`.
     """
-    lines = read_feed_stream(spark, landing, file_format=file_format, max_files_per_trigger=max_files_per_trigger)
-    totals = suburb_price_totals(clean_stream(lines))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_table(price_summary_from_totals(batch), database, table)
-
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, available_now, interval).start()
+    totals_after = lambda number: f"{checkpoint}/totals/{number}"
+
+    def publish(lines: DataFrame, number: int) -> None:
+        totals = suburb_price_totals(clean_stream(lines))
+        if number:
+            totals = totals.unionByName(lines.sparkSession.read.parquet(totals_after(number - 1))).groupBy("suburb", "state").agg(
+                *(F.sum(c).alias(c) for c in ("total_listings", "priced_listings", "price_sum")),
+                F.min("min_price").alias("min_price"),
+                F.max("max_price").alias("max_price"),
+            )
+        totals.write.mode("overwrite").parquet(totals_after(number))
+        replace_table(price_summary_from_totals(lines.sparkSession.read.parquet(totals_after(number))), database, table)
+
+    return start_on_arrival(spark, landing, checkpoint, publish, **options)

@@ -87,3 +87,25 @@ def test_stream_cleans_files_that_arrived_since_its_last_run(spark):
         )
         assert result.returncode == 0, result.stderr[-2000:]
     assert spark.read.parquet(f"{work}/clean").count() == 1
+
+
+def test_a_csv_feed_without_columns_is_refused_naming_them(spark):
+    work = tempfile.mkdtemp(prefix="leaseline-cli-")
+    lines = spark.createDataFrame([(0, *[GOOD[c] for c in settings.FEED_ADVERT_COLUMNS])], FEED_TEXT_SCHEMA)
+    write_csv(lines.drop("bedrooms", "postcode"), f"{work}/feed")
+    result = run_cli("clean", "--csv", "--feed", f"{work}/feed", "--output", f"{work}/clean", checkpoint_dir=work)
+    assert result.returncode == 1 and "['postcode', 'bedrooms']" in result.stderr
+    assert not os.path.exists(f"{work}/clean")
+
+
+def test_market_reads_dollar_amounts_recodes_states_and_sets_bad_listings_aside(spark):
+    work = tempfile.mkdtemp(prefix="leaseline-cli-")
+    write_feed(spark, f"{work}/feed", *[{"price_display": "$1,200", "state": "Victoria"}] * 5, {"bathrooms": "none"})
+    spark.createDataFrame([("VICTORIA", "VIC")], "alias string, state_code string").write.parquet(f"{work}/aliases")
+    result = run_cli(
+        "market", "--csv", "--feed", f"{work}/feed", "--output", f"{work}/clean", "--quarantine", f"{work}/aside",
+        "--state-aliases", f"{work}/aliases", "--database", f"cli_{uuid.uuid4().hex[:8]}", checkpoint_dir=work,
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    assert {(r["price_aud"], r["state"]) for r in spark.read.parquet(f"{work}/clean").collect()} == {(1200, "VIC")}
+    assert [r["reasons"] for r in spark.read.parquet(f"{work}/aside").collect()] == [["bathrooms_missing"]]

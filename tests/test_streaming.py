@@ -5,9 +5,11 @@ Feed files here are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 
 from leaseline import settings
@@ -15,9 +17,12 @@ from leaseline.plans.cleaning import clean_rows
 from leaseline.schemas import FEED_TABLE_SCHEMA
 from leaseline.session import scratch_path
 from leaseline.sources.catalog import ensure_database
+from leaseline.sources.files import write_csv
+from leaseline.streaming.current_listings import update_current_listings
 from leaseline.streaming.feed_stream import (
     price_summary_from_totals,
     start_clean_feed_stream,
+    start_on_arrival,
     start_suburb_price_stream,
     suburb_price_totals,
 )
@@ -47,7 +52,7 @@ def test_clean_stream_survives_restarts_without_repeats(spark):
     second.write.parquet(f"{landing}/b")
     start_clean_feed_stream(spark, f"{landing}/*", output, checkpoint).awaitTermination()
     start_clean_feed_stream(spark, f"{landing}/*", output, checkpoint).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(output).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(output).drop("batch").collect())
     expected = sorted(tuple(r) for r in clean_rows(first.unionByName(second)).select("source_row", *settings.CLEAN_VALUE_COLUMNS).collect())
     assert got == expected and len(got) == 5
 
@@ -71,8 +76,6 @@ def test_suburb_stream_equals_batch_grouping(spark):
 
 
 def test_clean_stream_reads_arriving_csv_files(spark):
-    from leaseline.sources.files import write_csv
-
     landing, output, checkpoint = (scratch_path(spark, n) for n in ("landing", "out", "ckpt"))
     lines_csv = lines(spark, 0, [{}, {"description": 'Bright, "quiet"\nnear shops'}, {"propertyType": "acreage"}])
     write_csv(lines_csv.select("source_row", *settings.FEED_ADVERT_COLUMNS), f"{landing}/a")
@@ -83,16 +86,64 @@ def test_clean_stream_reads_arriving_csv_files(spark):
     assert got == ["Bright, \"quiet\"\nnear shops", "Home", "Later"]
 
 
-def test_csv_stream_rejects_a_shifted_header(spark):
-    from leaseline.sources.files import write_csv
-    from leaseline.streaming.feed_stream import clean_stream, read_feed_stream
-
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_missing_columns_stop_the_stream_and_leave_the_file_unread(spark, file_format):
     landing, output, checkpoint = (scratch_path(spark, n) for n in ("landing", "out", "ckpt"))
-    write_csv(lines(spark, 0, [{}]), f"{landing}/a")  # carries source_file and scraped_at too
-    query = (
-        clean_stream(read_feed_stream(spark, f"{landing}/*", file_format="csv"))
-        .writeStream.format("parquet").option("path", output)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    with pytest.raises(Exception):
-        query.awaitTermination()
+
+    def deliver(df, name):
+        df.coalesce(1).write.mode("overwrite").option("header", True).format(file_format).save(f"{landing}/{name}")
+
+    start = lambda: start_clean_feed_stream(spark, f"{landing}/*", output, checkpoint, file_format=file_format).awaitTermination()
+    deliver(lines(spark, 0, [{}]), "a")
+    start()
+    deliver(lines(spark, 100, [{}, {}]).drop("bedrooms", "postcode"), "b")
+    with pytest.raises(Exception, match=r"\['postcode', 'bedrooms'\]"):
+        start()
+    assert spark.read.parquet(output).count() == 1
+    # The next delivery is read together with a corrected one; columns may be in another order and have company.
+    whole = lines(spark, 100, [{}, {}])
+    (path,) = spark.read.format(file_format).load(f"{landing}/b").inputFiles()
+    deliver(whole.select(*reversed(whole.columns), F.lit("x").alias("extra")), "c")
+    (fixed,) = spark.read.format(file_format).load(f"{landing}/c").inputFiles()
+    for name in (lambda p: p, lambda p: os.path.join(os.path.dirname(p), f".{os.path.basename(p)}.crc")):
+        os.replace(*(name(p.removeprefix("file://")) for p in (fixed, path)))
+    start()
+    assert sorted(r["source_row"] for r in spark.read.parquet(output).collect()) == [0, 100, 101]
+
+
+def test_an_interrupted_batch_counts_once(spark):
+    landing, checkpoint = scratch_path(spark, "landing"), scratch_path(spark, "ckpt")
+    lines(spark, 0, [{}, {}]).write.parquet(f"{landing}/a")
+    seen = []
+
+    def fail_once(batch, number):
+        seen.append((number, batch.count()))
+        if len(seen) == 1:
+            raise RuntimeError("made up for the test")
+
+    with pytest.raises(Exception, match="made up"):
+        start_on_arrival(spark, f"{landing}/*", checkpoint, fail_once).awaitTermination()
+    start_on_arrival(spark, f"{landing}/*", checkpoint, fail_once).awaitTermination()
+    assert seen == [(0, 2), (0, 2)]
+
+
+def test_current_listings_follow_new_versions_and_withdrawals(spark):
+    database = f"test_current_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, database, scratch_path(spark, "db"))
+    landing, store = scratch_path(spark, "landing"), scratch_path(spark, "store")
+
+    def deliver(name, rows):
+        columns = ["source_row", "scraped_at", *settings.FEED_ADVERT_COLUMNS]
+        made = [(row, seen, *[{**GOOD, **changes}[c] for c in settings.FEED_ADVERT_COLUMNS]) for row, seen, changes in rows]
+        schema = ", ".join(f"{c} {'BIGINT' if c == 'source_row' else 'STRING'}" for c in columns)
+        write_csv(spark.createDataFrame(made, schema), f"{landing}/{name}")
+        current = update_current_listings(spark, f"{landing}/*", database, "current", store)
+        return {r["source_row"]: r["price_aud"] for r in current.collect()}
+
+    loft = {"title": "Loft"}
+    assert deliver("b", [(5, "2026-03-01 10:00:00", {"price_display": "$1,200"}), (6, None, loft)]) == {5: 1200, 6: 650}
+    # An older version that arrives later changes nothing; any dated version replaces an undated one.
+    assert deliver("a", [(9, "2026-02-01 10:00:00", {}), (1, "2025-01-01 00:00:00", {**loft, "price_display": "$700"})]) == {5: 1200, 1: 700}
+    # Withdrawn, and the same time decided by position.
+    assert deliver("c", [(7, "2026-03-01 10:00:00", {"price_display": "Under application"})]) == {1: 700}
+    assert update_current_listings(spark, f"{landing}/*", database, "current", store).count() == 1
