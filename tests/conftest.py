@@ -42,6 +42,8 @@ def normalise(value):
         if math.isnan(value):
             return "NaN"
         return round(value, 9)
+    if isinstance(value, list):
+        return tuple(value)
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return value

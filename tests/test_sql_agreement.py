@@ -6,12 +6,14 @@ repeated rows and repeated keys.
 
 from __future__ import annotations
 
+import statistics
+
 import pytest
 
-from leaseline.queries import cleaning, feed, flows, warehouse
+from leaseline.queries import cleaning, feed, flows, streams, valuation, warehouse
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
-MODULES = (cleaning, feed, warehouse, flows)
+MODULES = (cleaning, feed, warehouse, flows, streams, valuation)
 
 CASES = [
     (module, name[: -len("_SQL")].lower())
@@ -76,3 +78,10 @@ def test_stamp_loaded_at_is_one_instant_within_the_run(spark, data_dir):
     # Collected timestamps are naive local times of this Python process.
     assert start <= instant.astimezone(dt.timezone.utc) <= end
     assert df.count() == duck_rows(f"{data_dir}/sf0.001", "SELECT count(*) FROM rentals_loaded")[0][0]
+
+
+def test_rent_estimates_explain_most_of_the_price(spark, data_dir):
+    rows = valuation.fair_rent_estimates(spark, f"{data_dir}/sf0.01").collect()
+    middle = statistics.median(r["price_aud"] for r in rows)
+    assert len(rows) > 5000 and all(0 < r["estimated_rent"] < float("inf") for r in rows)
+    assert sum(abs(r["gap"]) for r in rows) <= 0.6 * sum(abs(r["price_aud"] - middle) for r in rows)
