@@ -85,3 +85,10 @@ def test_rent_estimates_explain_most_of_the_price(spark, data_dir):
     middle = statistics.median(r["price_aud"] for r in rows)
     assert len(rows) > 5000 and all(0 < r["estimated_rent"] < float("inf") for r in rows)
     assert sum(abs(r["gap"]) for r in rows) <= 0.6 * sum(abs(r["price_aud"] - middle) for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_comparables_match_their_statement_to_the_millimetre(spark, data_dir, folder):
+    short = lambda rows: [(*r[:4], r[4] and round(r[4], 6)) for r in rows]
+    tables_dir = f"{data_dir}/{folder}"
+    assert_same_rows(short(spark_rows(valuation.comparable_rents(spark, tables_dir))), short(duck_rows(tables_dir, valuation.NEAREST_LISTINGS)))
