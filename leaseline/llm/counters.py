@@ -8,6 +8,7 @@ that does not can look as if it did where its counters are shared.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,15 @@ def places(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
     return [(h >> np.uint64(64 - bits)).astype(np.int64) for h in (mix(hashes), mix(hashes ^ _OTHER))]
 
 
+def packed(table: np.ndarray) -> bytes:
+    """A table of two rows, nearly all of one value, small enough to go along with every task."""
+    return zlib.compress(table.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), kind).reshape(ROWS, -1)
+
+
 def counted(df: DataFrame, hashes: Column, bits: int, times: int) -> np.ndarray:
     """For each counter of each row: whether ``hashes`` (not null) meet it at least ``times`` times, 1 or 2."""
 

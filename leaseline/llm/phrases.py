@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from leaseline.llm.arrow_text import BYTE_CODES, TextSlice, Words, find_words, mix, rolling_hashes, span_hashes, text_slices
 from leaseline.llm.components import written
-from leaseline.llm.counters import counted, fitting_bits, places
+from leaseline.llm.counters import counted, fitting_bits, packed, places, unpacked
 from leaseline.llm.key_counts import COUNT_SCHEMA, Keys, add_up, counted_keys
 from leaseline.operators.joins import lookup_join
 from leaseline.session import scratch_path
@@ -37,7 +37,7 @@ MAX_WORDS = 4
 LEAST_COUNT = 30
 PART_OF_LONGER = 80  # percent of a phrase's places at which a longer one makes it superfluous
 BEST = 2000
-SHARDS = 3
+SHARDS = 2
 MOST_PLACES = 25  # of the table of frequent phrases, as a power of two: 64 MB
 HELD_PHRASES = 8_000_000  # that a task counts before it sends them on
 _NEVER = 255
@@ -105,12 +105,13 @@ def _scan(batches: Iterator[pa.RecordBatch], size: int):
             yield part, words, langs, _phrase_hashes(part, words, codes, size)
 
 
-def _count_active(scan: int, since: np.ndarray | None, keys: Keys, size: int, least: int):
+def _count_active(scan: int, sent: bytes | None, keys: Keys, size: int, least: int):
     """Count the phrases that are due in this scan, in groups of (words, since)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, int], list[np.ndarray]] = {}
         n_held = 0
+        since = unpacked(sent, np.uint8) if sent else None
         for *_, phrases in _scan(batches, 1 if since is None else size):
             phrases = [(first, keys.of(whole)) for first, whole in phrases]
             for k, (first, key) in enumerate(phrases, 1):
@@ -137,10 +138,11 @@ def _often_since(since: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.maximum(since[0, a], since[1, b])
 
 
-def _spell_out(often: np.ndarray, keys: Keys, size: int):
+def _spell_out(sent: bytes, keys: Keys, size: int):
     """Rows (lang, words, phrase, n) for phrases whose keys have been seen often."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = unpacked(sent, bool)
         for part, words, langs, phrases in _scan(batches, size):
             for k, (first, whole) in enumerate(phrases, 1):
                 a, b = places(keys.of(whole[first]), often.shape[1].bit_length() - 1)
@@ -179,7 +181,7 @@ def count_phrases(docs: DataFrame, size: int = MAX_WORDS, least: int = LEAST_COU
     since, scan, last_new = None, 1, 0
     while scan <= last_new + SHARDS:
         texts = tidy.where(F.col("shard") == scan % SHARDS).select("lang", "text")
-        seen = texts.mapInArrow(_count_active(scan, since, keys, size, least), COUNT_SCHEMA).drop("often")
+        seen = texts.mapInArrow(_count_active(scan, None if since is None else packed(since), keys, size, least), COUNT_SCHEMA).drop("often")
         if counting is not None:
             seen = seen.unionByName(counting.drop("often"))
         counts = written(seen.repartition("slice").sortWithinPartitions("slice").mapInArrow(add_up(least), COUNT_SCHEMA), "phrases")
@@ -198,7 +200,7 @@ def count_phrases(docs: DataFrame, size: int = MAX_WORDS, least: int = LEAST_COU
 
     # Keys stand for phrases up to rare coincidences, so the few that are left are counted as text.
     often = (since != _NEVER) | counted(reduce(DataFrame.unionAll, longest), F.col("key"), since.shape[1].bit_length() - 1, 1)
-    phrases = tidy.select("lang", "text").mapInArrow(_spell_out(often, keys, size), "lang string, words int, phrase string, n long")
+    phrases = tidy.select("lang", "text").mapInArrow(_spell_out(packed(often), keys, size), "lang string, words int, phrase string, n long")
     return written(phrases.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases"), totals
 
 
