@@ -21,7 +21,6 @@ from leaseline.operators.cleaning import (
     filter_required,
     filter_upper_bounds,
     map_state_aliases,
-    map_values,
     normalize_text,
     parse_price,
     select_rename,
@@ -32,8 +31,6 @@ from leaseline.operators.ordering import assign_ordered_id
 # The feed column that stands for file order; it is unique and never NULL.
 POSITION = "source_row"
 
-_IDENTITY_STATES = {code: code for code in settings.STATE_CODES}
-
 
 def standardise_rows(
     feed: DataFrame,
@@ -45,13 +42,12 @@ def standardise_rows(
     """The per-line rules of production cleaning, before any line is removed.
 
     Selects and renames the thirteen advert columns, trims and re-cases text,
-    recodes states (identity by default, or through ``aliases``), fills blank
+    recodes states through ``aliases`` if given, fills blank
     amenities, parses the price and converts counts and coordinates.
     Columns in ``keep`` (the file position by default) ride along in front.
     """
     rows = select_rename(feed, keep=tuple(c for c in keep if c in feed.columns))
     rows = normalize_text(rows)
-    rows = map_values(rows, "state", _IDENTITY_STATES)
     if aliases is not None:
         rows = map_state_aliases(rows, aliases)
     rows = fill_blank(rows)

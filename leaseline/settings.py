@@ -20,10 +20,6 @@ ACCEPTED_PROPERTY_TYPES: tuple[str, ...] = (
     "terrace",
 )
 
-# State codes production cleaning recodes; each code maps to itself, so the
-# default recoding is the identity and other spellings pass through unchanged.
-STATE_CODES: tuple[str, ...] = ("VIC", "QLD", "NSW", "WA", "SA", "TAS", "NT", "ACT")
-
 # Upper bounds on room counts kept by cleaning (inclusive); NULL fails them.
 ROOM_LIMITS: dict[str, int] = {"bedrooms": 8, "parking_spaces": 5}
 

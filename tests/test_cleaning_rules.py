@@ -174,7 +174,7 @@ def test_identity_mapping_adds_nothing_to_the_plan(spark):
     from leaseline.operators.cleaning import map_values
 
     df = spark.createDataFrame([("VIC",)], "state string")
-    assert map_values(df, "state", {c: c for c in settings.STATE_CODES}) is df
+    assert map_values(df, "state", {"VIC": "VIC", "NSW": "NSW"}) is df
 
 
 @pytest.mark.parametrize(
