@@ -130,6 +130,7 @@ def exact_quantiles(
     probabilities: Sequence[float] = (0.25, 0.5, 0.75),
     *,
     label: str = "quantiles",
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group: exact quantiles of ``value`` with linear interpolation between order statistics.
 
@@ -139,12 +140,14 @@ def exact_quantiles(
     holding a third of the rows shrinks to its distinct values), the counts
     become rank ranges through a distributed running total, and each group's
     needed ranks (two per probability) are picked by a join on the group.
-    Group keys match NULL to NULL.
+    Group keys match NULL to NULL. With ``weight``, a row stands for that many
+    equal ones.
     """
     groups = list(groups)
     labels = quantile_labels(probabilities)
-    values = df.select(*groups, _as_double(df, value).alias("__v")).filter(F.col("__v").isNotNull())
-    histogram = values.groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__w"))
+    rows = F.col(weight) if weight else F.lit(1)
+    values = df.select(*groups, _as_double(df, value).alias("__v"), rows.alias("__w")).filter(F.col("__v").isNotNull())
+    histogram = values.groupBy(*groups, "__v").agg(F.sum("__w").alias("__w"))
     cumulative = assign_running_total(histogram, [*groups, "__v"], "__w", "__through", label=label, materialize=True)
     # Per group: where its ranks start in the running total, and how many values it has.
     # Group keys are renamed on the derived side so each join names its columns unambiguously.

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaseline.operators.feed_health import delivery_date
 from leaseline.queries import _sql
 from leaseline.session import scratch_path, stable_path
 from leaseline.sources.catalog import ensure_database
@@ -20,6 +21,7 @@ from leaseline.sources.tables import ALIAS_TABLE, FEED_TABLE, read_folder_table
 from leaseline.sources.files import write_csv
 from leaseline.streaming.current_listings import IDENTITY, update_current_listings
 from leaseline.streaming.feed_stream import STREAM_COLUMNS, start_clean_feed_stream, start_suburb_price_stream
+from leaseline.streaming.weekly_rents import start_weekly_rent_stream, weekly_rents
 
 # Delivery day (from the file path) that ends the first wave.
 FIRST_WAVE_LAST_DAY = 182
@@ -99,6 +101,32 @@ JOIN versions v ON v.source_row = c.source_row AND v.age = 1
 """
 
 
+def late_rent_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly rent figures per suburb after four quarters of feed files arrived, with a stop after each."""
+    feed = read_folder_table(spark, tables_dir, FEED_TABLE)
+    aliases = read_folder_table(spark, tables_dir, ALIAS_TABLE)
+    landing, store = scratch_path(spark, "landing"), scratch_path(spark, "weekly_rents")
+    quarter = F.coalesce(F.quarter(delivery_date(F.col("source_file"))), F.lit(4))
+    for wave in (1, 2, 3, 4):
+        feed.where(quarter == wave).write.parquet(f"{landing}/quarter_{wave}")
+        # One batch for all files of a quarter: within a batch their order does not matter.
+        start_weekly_rent_stream(spark, f"{landing}/*", store, aliases, max_files_per_trigger=None).awaitTermination()
+    return weekly_rents(spark, store, include_open=True)
+
+
+LATE_RENT_STREAM_SQL = f"""
+WITH days AS (
+  SELECT suburb, state, price_aud, DATE '1970-01-01' + CAST(floor(epoch(scraped_at) / 86400) AS INTEGER) AS day,
+         DATE '2026-01-01' + CAST(regexp_extract(source_file, '/([0-9]{{3}})/', 1) AS INTEGER) - 1 AS delivered
+  FROM ({_sql.clean_rows(("source_file", "scraped_at"), _sql.ALIASED_STATE, _sql.DOLLAR_AMOUNT)})),
+weeks AS (SELECT *, CAST(date_trunc('week', day) AS DATE) AS week_start FROM days),
+judged AS (SELECT *, coalesce(delivered <= week_start + 8, false) AS in_time FROM weeks)
+SELECT suburb, state, week_start, count(*) FILTER (in_time) AS listings, avg(price_aud) FILTER (in_time) AS avg_price,
+       count(*) FILTER (NOT in_time) AS late_listings
+FROM judged GROUP BY suburb, state, week_start
+"""
+
+
 # The streamed result equals the row rules of production cleaning over the whole feed.
 CLEAN_FEED_STREAM_SQL = _sql.CLEAN_ROWS
 

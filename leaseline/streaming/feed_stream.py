@@ -19,7 +19,7 @@ Results belong to one checkpoint: start over with new folders for all of them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leaseline import settings
 from leaseline.plans.cleaning import clean_rows
 from leaseline.sources.catalog import replace_table
-from leaseline.sources.feed import read_feed_files
+from leaseline.sources.feed import OPTIONAL_COLUMNS, read_feed_files
 
 # Columns of a streamed clean line: the file position and the thirteen clean values.
 STREAM_COLUMNS: tuple[str, ...] = ("source_row",) + settings.CLEAN_VALUE_COLUMNS
@@ -47,6 +47,7 @@ def start_on_arrival(
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = 1000,
+    optional: Sequence[str] = OPTIONAL_COLUMNS,
 ) -> StreamingQuery:
     """Call ``apply(lines, batch number)`` with the feed lines of each batch of files arriving under ``landing``.
 
@@ -54,7 +55,8 @@ def start_on_arrival(
     ``available_now`` takes every file present at start and stops (a scheduled
     catch-up run); otherwise the query polls every ``interval``. After a failure
     a batch is repeated with the same number and files, so ``apply`` must
-    replace what it wrote for that number. Lines have the feed table's columns.
+    replace what it wrote for that number. Lines have the feed table's columns, of
+    which files may lack those that are ``optional``.
     """
     # By default Spark silently ignores files a week older than the newest one, which backfills and copies can be.
     files = spark.readStream.schema(_FILE_SCHEMA).format("binaryFile").option("maxFileAge", "36500d")
@@ -63,7 +65,7 @@ def start_on_arrival(
 
     def take(batch: DataFrame, number: int) -> None:
         paths = sorted(row["path"] for row in batch.collect())  # names of files, not lines
-        apply(read_feed_files(batch.sparkSession, paths, file_format), number)
+        apply(read_feed_files(batch.sparkSession, paths, file_format, optional), number)
 
     writer = files.load(landing).select("path").writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()

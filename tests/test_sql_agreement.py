@@ -10,10 +10,10 @@ import statistics
 
 import pytest
 
-from leaseline.queries import cleaning, feed, flows, streams, valuation, warehouse
+from leaseline.queries import cleaning, feed, flows, market, streams, valuation, warehouse
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
-MODULES = (cleaning, feed, warehouse, flows, streams, valuation)
+MODULES = (cleaning, feed, warehouse, flows, streams, valuation, market)
 
 CASES = [
     (module, name[: -len("_SQL")].lower())

@@ -5,6 +5,7 @@ Feed files here are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -26,6 +27,7 @@ from leaseline.streaming.feed_stream import (
     start_suburb_price_stream,
     suburb_price_totals,
 )
+from leaseline.streaming.weekly_rents import late_lines, start_weekly_rent_stream, weekly_rents
 
 GOOD = {
     "title": "Listing", "locality": "Area", "price_display": "$650 per week", "propertyType": "house",
@@ -147,3 +149,30 @@ def test_current_listings_follow_new_versions_and_withdrawals(spark):
     # Withdrawn, and the same time decided by position.
     assert deliver("c", [(7, "2026-03-01 10:00:00", {"price_display": "Under application"})]) == {1: 700}
     assert update_current_listings(spark, f"{landing}/*", database, "current", store).count() == 1
+
+
+def test_weekly_figures_are_published_once_and_late_lines_kept(spark):
+    landing, store = scratch_path(spark, "landing"), scratch_path(spark, "weekly")
+
+    def deliver(start, day, *lines_of_day):
+        """Captured on a day of January 2026; the week from Monday the 5th is open until Tuesday the 13th."""
+        rows = [
+            (start + i, f"raw/2026/{day:03d}/listings.csv", at and dt.datetime(2026, 1, at, 23), *[{**GOOD, "price_display": price}[c] for c in settings.FEED_ADVERT_COLUMNS])
+            for i, (at, price) in enumerate(lines_of_day)
+        ]
+        spark.createDataFrame(rows, FEED_TABLE_SCHEMA).write.parquet(f"{landing}/{start}")
+        for _ in range(2):  # a restart with nothing new changes nothing
+            start_weekly_rent_stream(spark, f"{landing}/*", store).awaitTermination()
+        rents = lambda **o: sorted((r["week_start"] and r["week_start"].day, r["listings"], r["avg_price"], r["late_listings"]) for r in weekly_rents(spark, store, **o).fillna({"late_listings": 0}).collect() if r["week_start"])
+        return rents(), rents(include_open=True)
+
+    assert deliver(0, 12, (5, "$100"), (11, "$1,300"), (12, "$50")) == ([], [(5, 2, 700.0, 0), (12, 1, 50.0, 0)])
+    assert deliver(10, 13, (7, "$400")) == ([], [(5, 3, 600.0, 0), (12, 1, 50.0, 0)])
+    published = (5, 3, 600.0, 1)
+    assert deliver(20, 14, (11, "$9"), (12, "$70"), (None, "$5")) == ([published], [published, (12, 2, 60.0, 0)])
+    # A file of an earlier day arrives after its week was published.
+    assert deliver(30, 13, (6, "$9"))[0] == [(5, 3, 600.0, 2)]
+    assert sorted(r["source_row"] for r in late_lines(spark, store).collect()) == [20, 22, 30]
+    spark.createDataFrame([(1, "x")], "source_row long, title string").write.parquet(f"{landing}/bad")
+    with pytest.raises(Exception, match="'source_file', 'scraped_at'.*'bedrooms'"):
+        start_weekly_rent_stream(spark, f"{landing}/*", store).awaitTermination()
