@@ -124,9 +124,15 @@ def _repeated_windows(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         if later.any():
             own, lists = _listed(start[later], at[later])
             yield _rows([rows[own], rows[own]], ids[own], rows[own], np.ones(len(own), bool), lists)
-        asks = _by_text(~later, at)
-        single = pa.ListArray.from_arrays(pa.array(np.arange(len(asks) + 1), pa.int32()), pa.array(start[asks]))
-        yield _rows([whole[asks], seed[asks]], ids[at[asks]], rows[at[asks]], np.zeros(len(asks), bool), single)
+        # A text asks once about a window that it repeats, however often.
+        unsettled = np.flatnonzero(~later)
+        new = np.ones(len(unsettled), bool)
+        new[1:] = np.logical_or.reduce([x[unsettled][1:] != x[unsettled][:-1] for x in (whole, seed, at)])
+        first = np.flatnonzero(new)
+        starts = pa.ListArray.from_arrays(pa.array(np.append(first, len(unsettled)), pa.int32()), pa.array(start[unsettled]))
+        by_text = _by_text(new, at[unsettled])
+        asks, starts = unsettled[by_text], starts.take(pa.array(np.searchsorted(first, by_text)))
+        yield _rows([whole[asks], seed[asks]], ids[at[asks]], rows[at[asks]], np.zeros(len(asks), bool), starts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
