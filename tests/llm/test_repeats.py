@@ -62,7 +62,7 @@ def test_repeated_strings_match_brute_force(documents):
 
 
 def test_repeated_passages_match_brute_force(documents):
-    texts = made_up_texts(2, " ")
+    texts = made_up_texts(2, " ") + ["new a b" + " a b" * 40, "old" + " a b" * 60]  # two windows many times in one text
     words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
     first: dict[tuple, int] = {}
     for k, w in enumerate(words):
