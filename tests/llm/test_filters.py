@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+import duckdb
 import numpy as np
+import pytest
 
-from leaseline.llm import benchmark_overlap
+from leaseline.llm import benchmark_overlap, url_lists
 from leaseline.llm.benchmark_overlap import find_benchmark_overlap
 from leaseline.llm.licenses import Postings, scan_licenses
 from leaseline.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 from leaseline.llm.url_lists import judge_captures
 from leaseline.llm.vector_search import nearest_vectors, whole_vectors
+from tests.conftest import assert_same_rows, normalise, spark_rows
 
 
 def test_benchmark_overlap(spark, documents, monkeypatch):
@@ -83,17 +86,54 @@ def test_labelled_sample_is_bounded_when_ids_repeat(spark):
     assert labelled_sample(docs, labels, per_class=1).count() <= 2
 
 
-def test_captures_are_judged_by_the_entry_in_force(spark):
+def test_captures_are_judged_by_the_entries_in_force(spark):
     day = lambda n: dt.datetime(2024, 1, n)
-    entries = [("a.org", True, day(5)), ("a.org", False, day(9)), ("ok.a.org", False, day(6)), ("a.org", False, day(5)), (None, True, day(1))]
-    captures = [(1, "http://x.a.org/p", day(4)), (2, "https://u@X.A.org:80/p", day(5)), (3, "http://ok.a.org", day(7)), (4, "http://a.org/", day(9)), (5, None, day(9)), (6, "http://a.org", None)]
-    rows = judge_captures(
-        spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
-        spark.createDataFrame(entries, "domain string, blocked boolean, since timestamp"),
-    ).collect()
-    assert {r["page_id"]: (r["blocked"], r["domain"]) for r in rows} == {
-        1: (False, None), 2: (True, "a.org"), 3: (False, "ok.a.org"), 4: (False, "a.org"), 5: (False, None), 6: (False, None),
-    }
+    entries = [
+        ("spam", "A.org", day(5), day(9)),
+        ("spam", "a.org", day(8), day(20)),
+        ("spam", "a.org", day(8), day(20)),
+        ("adult", "ok.a.org/caf%C3%A9/x", day(1), None),
+        ("spam", "0.0.1", day(1), None),
+        ("spam", "b.org", day(9), day(9)),
+        ("spam", None, day(1), None),
+        (None, "a.org", day(1), None),
+        ("spam", "a.org", None, None),
+    ]
+    captures = [
+        (1, "http://x.a.org/p", day(4)),
+        (2, "https://u@X.A.org.:80?http://b.org", day(5)),
+        (3, "http://www.ok.a.org/caf\u00e9/xy/z", day(19)),
+        (4, "http://ok.a.org/caf\u00e9/", day(20)),
+        (5, "http://10.0.0.1/", day(9)),
+        (6, "http://b.org", day(9)),
+        (7, "http://nota.org/" + "a/" * 50_000, day(9)),
+        (8, None, day(9)),
+        (9, "http://a.org", None),
+        (10, "a.org", day(9)),
+        (2, "https://u@X.A.org.:80?http://b.org", day(5)),
+    ]
+    schema = "list_name string, entry string, listed_from timestamp, listed_until timestamp, site string"
+    listed = spark.createDataFrame([(*e, "x") for e in entries], schema)
+    fetched = spark.createDataFrame([(*c, "x") for c in captures], "fetch_id long, url string, fetched_at timestamp, lists string")
+    rows = judge_captures(fetched, listed).collect()
+    assert len(rows) == len(captures)
+    named = {2: (["spam"], ["a.org"]), 3: (["adult", "spam"], ["a.org", "ok.a.org/caf\u00e9/x"])}
+    assert {r["fetch_id"]: (r["lists"], r["entries"]) for r in rows if r["blocked"]} == named
+    assert [r["host"] for r in sorted(rows, key=lambda r: r["fetch_id"])[:2]] == ["x.a.org", "x.a.org"]
+    assert judge_captures(fetched, listed.limit(0)).where("blocked").count() == 0
+    assert judge_captures(fetched.limit(0), listed).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_judged_fetches_match_their_statement(spark, data_dir, folder):
+    tables = {name: f"{data_dir}/{folder}/{name}.parquet" for name in ("fetched_pages", "url_list_entries")}
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name, path in tables.items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    expected = [tuple(normalise(v) for v in row) for row in con.execute(url_lists.JUDGED_FETCHES_SQL).fetchall()]
+    assert any(row[3] for row in expected)
+    assert_same_rows(spark_rows(url_lists.judged_fetches(spark, f"{data_dir}/{folder}").drop("entries")), expected)
 
 
 def test_nearest_vectors_match_all_products(spark, monkeypatch):
