@@ -17,6 +17,7 @@ phrases found in this way are then counted as text, so the results are exact.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -105,6 +106,38 @@ def _scan(batches: Iterator[pa.RecordBatch], size: int):
             yield part, words, langs, _phrase_hashes(part, words, codes, size)
 
 
+def _short_keys(keys: Keys, hashes: np.ndarray) -> np.ndarray:
+    """Keys of 24 bits beside their slice; the lowest byte stays zero."""
+    return keys.of(hashes) & ~np.uint64(0xFF)
+
+
+def _slim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the sorted keys of each row as the steps between them, byte by byte, and compress keys and counts."""
+    for batch in batches:
+        steps = (np.diff(np.frombuffer(k, "<u4"), prepend=np.uint32(0)) for k in batch.column("keys").to_pylist())
+        keys = [zlib.compress(s.view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for s in steps]
+        counts = [zlib.compress(c, 1) for c in batch.column("counts").to_pylist()]
+        yield _with_keys(batch, keys, counts)
+
+
+def _full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Undo :func:`_slim`."""
+    for batch in batches:
+        steps = (np.frombuffer(zlib.decompress(k), np.uint8).reshape(4, -1) for k in batch.column("keys").to_pylist())
+        keys = [np.cumsum(np.ascontiguousarray(s.T).view("<u4").ravel(), dtype="<u4").tobytes() for s in steps]
+        yield _with_keys(batch, keys, [zlib.decompress(c) for c in batch.column("counts").to_pylist()])
+
+
+def _with_keys(batch: pa.RecordBatch, keys: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
+    new = {"keys": pa.array(keys, pa.binary()), "counts": pa.array(counts, pa.binary())}
+    names = batch.schema.names
+    return pa.RecordBatch.from_arrays([new.get(name, batch.column(name)) for name in names], names=names)
+
+
+def _add_up_slim(least: int):
+    return lambda batches: _slim(add_up(least)(_full(batches)))
+
+
 def _count_active(scan: int, sent: bytes | None, keys: Keys, size: int, least: int):
     """Count the phrases that are due in this scan, in groups of (words, since)."""
 
@@ -113,7 +146,7 @@ def _count_active(scan: int, sent: bytes | None, keys: Keys, size: int, least: i
         n_held = 0
         since = unpacked(sent, np.uint8) if sent else None
         for *_, phrases in _scan(batches, 1 if since is None else size):
-            phrases = [(first, keys.of(whole)) for first, whole in phrases]
+            phrases = [(first, _short_keys(keys, whole)) for first, whole in phrases]
             for k, (first, key) in enumerate(phrases, 1):
                 if k == 1:
                     began = np.zeros(len(first), np.uint8)
@@ -126,9 +159,9 @@ def _count_active(scan: int, sent: bytes | None, keys: Keys, size: int, least: i
                         held.setdefault((k, b), []).append(due)
                         n_held += len(due)
             if n_held > HELD_PHRASES:
-                yield from counted_keys(held, least)
+                yield from _slim(counted_keys(held, least))
                 held, n_held = {}, 0
-        yield from counted_keys(held, least)
+        yield from _slim(counted_keys(held, least))
 
     return run
 
@@ -145,10 +178,11 @@ def _spell_out(sent: bytes, keys: Keys, size: int):
         often = unpacked(sent, bool)
         for part, words, langs, phrases in _scan(batches, size):
             for k, (first, whole) in enumerate(phrases, 1):
-                a, b = places(keys.of(whole[first]), often.shape[1].bit_length() - 1)
+                a, b = places(_short_keys(keys, whole[first]), often.shape[1].bit_length() - 1)
                 first = first[often[0, a] & often[1, b]]
                 _, one, n = np.unique(whole[first], return_index=True, return_counts=True)
-                first = first[one]
+                in_text = np.argsort(one)  # neighbours share words, which compress well
+                first, n = first[one[in_text]], n[in_text]
                 yield pa.RecordBatch.from_arrays(
                     [
                         langs.dictionary.take(langs.indices.take(pa.array(words.row[first]))),
@@ -170,7 +204,7 @@ def count_phrases(docs: DataFrame, size: int = MAX_WORDS, least: int = LEAST_COU
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "shards")
-    docs.mapInArrow(_tidy, "lang string, text string, n_words long, shard int").write.partitionBy("shard").parquet(path)
+    docs.mapInArrow(_tidy, "lang string, text string, n_words long, shard int").write.partitionBy("shard").option("compression", "zstd").parquet(path)
     tidy = spark.read.schema("lang string, text string, n_words long, shard int").parquet(path)
     totals = written(tidy.groupBy("lang").agg(F.sum("n_words").alias("n")), "words")
     n_words = totals.agg(F.sum("n")).first()[0] or 0
@@ -184,7 +218,7 @@ def count_phrases(docs: DataFrame, size: int = MAX_WORDS, least: int = LEAST_COU
         seen = texts.mapInArrow(_count_active(scan, None if since is None else packed(since), keys, size, least), COUNT_SCHEMA).drop("often")
         if counting is not None:
             seen = seen.unionByName(counting.drop("often"))
-        counts = written(seen.repartition("slice").sortWithinPartitions("slice").mapInArrow(add_up(least), COUNT_SCHEMA), "phrases")
+        counts = written(seen.repartition("slice").sortWithinPartitions("slice").mapInArrow(_add_up_slim(least), COUNT_SCHEMA), "phrases")
 
         often = counts.select(F.col("group")[0].alias("words"), F.explode("often").alias("key"))
         if since is None:
