@@ -20,9 +20,11 @@ import hashlib
 import zlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,7 @@ BEST = 2000
 SHARDS = 2
 MOST_PLACES = 25  # of the table of frequent phrases, as a power of two: 64 MB
 HELD_PHRASES = 8_000_000  # that a task counts before it sends them on
+SPELLED_PHRASES = 2_000_000  # that a task holds as text before it sends them on
 _NEVER = 255
 
 _BREAKS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
@@ -172,26 +175,66 @@ def _often_since(since: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _spell_out(sent: bytes, keys: Keys, size: int):
-    """Rows (lang, words, phrase, n) for phrases whose keys have been seen often."""
+    """Count the phrases whose keys have been seen often: rows (slice, lang, phrases, counts), compressed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = unpacked(sent, bool)
+        held: list[pa.Table] = []
         for part, words, langs, phrases in _scan(batches, size):
             for k, (first, whole) in enumerate(phrases, 1):
                 a, b = places(_short_keys(keys, whole[first]), often.shape[1].bit_length() - 1)
                 first = first[often[0, a] & often[1, b]]
-                _, one, n = np.unique(whole[first], return_index=True, return_counts=True)
-                in_text = np.argsort(one)  # neighbours share words, which compress well
-                first, n = first[one[in_text]], n[in_text]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        langs.dictionary.take(langs.indices.take(pa.array(words.row[first]))),
-                        pa.array(np.full(len(first), k, np.int32)),
-                        _texts_of(part, words.starts[first], words.ends[first + k - 1]),
-                        pa.array(n.astype(np.int64)),
-                    ],
-                    names=["lang", "words", "phrase", "n"],
-                )
+                hashes, one, n = np.unique(whole[first], return_index=True, return_counts=True)
+                first = first[one]
+                lang = langs.dictionary.take(langs.indices.take(pa.array(words.row[first])))
+                held.append(pa.table({"hash": hashes, "lang": lang, "phrase": _texts_of(part, words.starts[first], words.ends[first + k - 1]), "n": n}))
+            if sum(map(len, held)) > SPELLED_PHRASES:
+                yield _as_blocks(pa.concat_tables(held), keys)
+                held = []
+        if held:
+            yield _as_blocks(pa.concat_tables(held), keys)
+
+    return run
+
+
+def _as_blocks(found: pa.Table, keys: Keys) -> pa.RecordBatch:
+    """One row for each slice and language, with its phrases in order, one to a line."""
+    hashes, one, where = np.unique(found["hash"].to_numpy(), return_index=True, return_inverse=True)
+    n = np.bincount(where, found["n"].to_numpy(), len(one)).astype("<i8")
+    slices = (keys.of(hashes) >> np.uint64(32)).astype(np.int32)
+    rows = pa.table({"slice": slices, "lang": found["lang"].take(one), "phrase": found["phrase"].take(one), "n": n})
+    rows = rows.sort_by([("slice", "ascending"), ("lang", "ascending"), ("phrase", "ascending")]).combine_chunks()
+    lang = rows["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
+    slices, n = rows["slice"].to_numpy(), rows["n"].to_numpy()
+    starts = np.flatnonzero(np.append(True, (slices[1:] != slices[:-1]) | (lang[1:] != lang[:-1]))[: len(rows)])
+    ends = np.append(starts[1:], len(rows))[: len(starts)]
+    phrases = rows["phrase"].combine_chunks()
+    lines = (pc.binary_join(pa.ListArray.from_arrays([0, j - i], phrases.slice(i, j - i)), "\n")[0].as_py().encode() for i, j in zip(starts, ends))
+    columns = [
+        pa.array(slices[starts]),
+        rows["lang"].take(starts).combine_chunks(),
+        pa.array([zlib.compress(block, 6) for block in lines], pa.binary()),
+        pa.array([zlib.compress(n[i:j].view(np.uint8).reshape(-1, 8).T.tobytes(), 1) for i, j in zip(starts, ends)], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=["slice", "lang", "phrases", "counts"])
+
+
+def _add_up_blocks(least: int):
+    """Rows (lang, phrase, n) for phrases that occur often enough; blocks come sorted by slice and language."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (row for batch in batches for row in batch.to_pylist())
+        for (_, lang), rows in groupby(blocks, lambda row: (row["slice"], row["lang"])):
+            tables = []
+            for row in rows:
+                phrases = pc.split_pattern(pa.array([zlib.decompress(row["phrases"]).decode()]), "\n").flatten()
+                n = np.frombuffer(zlib.decompress(row["counts"]), np.uint8).reshape(8, -1)
+                tables.append(pa.table({"phrase": phrases, "n": np.ascontiguousarray(n.T).view("<i8").ravel()}))
+            total = pa.concat_tables(tables).group_by("phrase").aggregate([("n", "sum")])
+            total = total.filter(pc.greater_equal(total["n_sum"], least)).combine_chunks()
+            for batch in total.to_batches():
+                langs = pa.array([lang] * len(batch), pa.string())
+                yield pa.RecordBatch.from_arrays([langs, batch.column("phrase"), batch.column("n_sum")], names=["lang", "phrase", "n"])
 
     return run
 
@@ -234,8 +277,10 @@ def count_phrases(docs: DataFrame, size: int = MAX_WORDS, least: int = LEAST_COU
 
     # Keys stand for phrases up to rare coincidences, so the few that are left are counted as text.
     often = (since != _NEVER) | counted(reduce(DataFrame.unionAll, longest), F.col("key"), since.shape[1].bit_length() - 1, 1)
-    phrases = tidy.select("lang", "text").mapInArrow(_spell_out(packed(often), keys, size), "lang string, words int, phrase string, n long")
-    return written(phrases.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases"), totals
+    blocks = tidy.select("lang", "text").mapInArrow(_spell_out(packed(often), keys, size), "slice int, lang string, phrases binary, counts binary")
+    together = blocks.repartition("slice").sortWithinPartitions("slice", "lang")
+    phrases = together.mapInArrow(_add_up_blocks(least), "lang string, phrase string, n long")
+    return written(phrases.select("lang", F.size(F.split("phrase", " ")).alias("words"), "phrase", "n"), "phrases"), totals
 
 
 def mine_phrases(
