@@ -127,7 +127,10 @@ def build_prefix_trie(
     if conversations is not None:
         listed = conversations.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("conv"))
         said = said.unionByName(listed, allowMissingColumns=True)
-    in_order = said.repartition("conv").sortWithinPartitions("conv", "place", "who", "start", "digest").select("conv", "digest", "size")
+    # By a hash of the id: Spark takes a union of tables that are dealt by an id as dealt already and skips a repartition
+    # by that id, though later changes to the plan can leave a conversation in several partitions.
+    dealt = said.repartition(F.xxhash64("conv"))
+    in_order = dealt.sortWithinPartitions("conv", "place", "who", "start", "digest").select("conv", "digest", "size")
     prefixes = written(
         in_order.mapInArrow(_chain_turns, "conv long, depth int, node binary, parent binary, size long, continues boolean"), "prefixes"
     )
@@ -152,13 +155,16 @@ def build_prefix_trie(
         F.lit(0).alias("saved_tokens"),
         F.when(F.col("continues"), F.lit(_NO_ENDS)).otherwise(F.sha2(F.col("conv").cast("string").cast("binary"), 256)).alias("ends_sha256"),
     )
-    nodes = _group_shared(screened.where("NOT tail"))
+    nodes = _group_shared(screened.where("NOT tail"), screened.where("tail AND NOT continues").select("conv", "depth"))
     numbers = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
     return nodes.unionByName(tails).select(*(F.col(c).cast("long").alias(c) for c in numbers), "ends_sha256")
 
 
-def _group_shared(shared: DataFrame) -> DataFrame:
-    """The nodes of prefixes that may be shared, and of the first ones after them."""
+def _group_shared(shared: DataFrame, tail_ends: DataFrame) -> DataFrame:
+    """The nodes of prefixes that may be shared, and of the first ones after them; ``tail_ends`` are the last prefixes of tails.
+
+    The sketch can miss that a prefix inside a tail is alone, so there can be tails above such nodes too.
+    """
     nodes = written(
         shared.groupBy("node").agg(
             F.min("conv").alias("conv_id"),
@@ -175,9 +181,10 @@ def _group_shared(shared: DataFrame) -> DataFrame:
     own = nodes.select(
         F.col("conv_id").alias("conv"),
         "depth",
-        (F.col("alone") | ~F.col("continues")).cast("long").alias("leaves"),
+        (~F.col("continues")).cast("long").alias("leaves"),
         ((F.col("n_convs") - 1) * F.col("size")).alias("saved"),
     )
+    own = own.unionByName(tail_ends.select("conv", "depth", F.lit(1).cast("long").alias("leaves"), F.lit(0).cast("long").alias("saved")))
     upwards = Window.partitionBy("conv").orderBy(F.desc("depth"))
     sums = (
         shared.select("conv", "depth", "node")
@@ -199,12 +206,13 @@ def _group_shared(shared: DataFrame) -> DataFrame:
     whole = parts.groupBy("node").agg(
         *(F.max(c).alias(c) for c in ("conv_id", "depth", "parent", "n_convs", "continues", "alone", "n_children", "ends")),
         *(F.sum(c).alias(c) for c in ("n_leaves", "saved_tokens")),
-    )
+    ).where("conv_id IS NOT NULL")  # children are also counted for tails, which are finished
     above = nodes.where("continues").select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     return lookup_join(whole, above, ["parent"], lookup_rows=nodes.count(), salt_from=["node"]).select(
         "conv_id",
         "depth",
-        "parent_conv_id",
+        # A parent that is no node here is part of a tail, so it belongs to the same conversation.
+        F.when(F.col("parent").isNotNull(), F.coalesce("parent_conv_id", "conv_id")).alias("parent_conv_id"),
         "n_convs",
         F.when(F.col("alone"), F.col("continues").cast("long")).otherwise(F.coalesce("n_children", F.lit(0))).alias("n_children"),
         "n_leaves",

@@ -11,7 +11,10 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from leaseline.llm import conversation_trie
 from leaseline.llm.conversation_trie import build_prefix_trie
 from leaseline.llm.phrases import mine_phrases
 from leaseline.llm.secrets import find_secrets
@@ -108,6 +111,38 @@ def test_trie_matches_brute_force(spark, copies):
     assert sorted((tuple(r) for r in got), key=order) == sorted(expected, key=order)
 
 
+def _made_up_turns(spark, conversations: int):
+    """Turns made up for the test; few different words, so that many conversations begin alike."""
+    rng = random.Random(conversations)
+    rows = [(c, k, "user", rng.choice(["hi", "no", "yes"]), "x") for c in range(conversations) for k in range(rng.randrange(1, 12))]
+    return spark.createDataFrame(rows, TURNS)
+
+
+def test_trie_is_the_same_with_a_sketch_that_is_too_small(spark, monkeypatch):
+    turns = _made_up_turns(spark, 100)
+    expected = sorted(map(tuple, build_prefix_trie(turns).collect()))
+    monkeypatch.setattr(conversation_trie, "fitting_bits", lambda hashes: 10)
+    assert [tuple(r) for r in build_prefix_trie(turns).orderBy("conv_id", "depth").collect()] == expected
+
+
+def test_trie_keeps_conversations_whole_whose_turns_come_from_two_tables(spark):
+    by_turn = Window.partitionBy("conv_id").orderBy("turn")
+    numbered = _made_up_turns(spark, 100).select("conv_id", "role", "text", F.row_number().over(by_turn).alias("turn"))
+    both = numbered.where("turn >= 4").unionByName(numbered.where("turn < 4 AND conv_id % 5 = 0"))
+    stored = spark.createDataFrame(both.collect(), both.schema)
+    expected = sorted(map(tuple, build_prefix_trie(stored).collect()))
+    # Partitions of the two tables are put together differently, as they are with large tables.
+    small = {"coalescePartitions.enabled": "true", "coalescePartitions.minPartitionSize": "1", "advisoryPartitionSizeInBytes": "3000"}
+    before = {key: spark.conf.get(f"spark.sql.adaptive.{key}") for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(f"spark.sql.adaptive.{key}", value)
+        assert [tuple(r) for r in build_prefix_trie(both).orderBy("conv_id", "depth").collect()] == expected
+    finally:
+        for key, value in before.items():
+            spark.conf.set(f"spark.sql.adaptive.{key}", value)
+
+
 def test_empty_tables(spark):
     assert mine_phrases(spark.createDataFrame([], TEXT)).count() == 0
     assert find_secrets(spark.createDataFrame([], TEXT)).count() == 0
