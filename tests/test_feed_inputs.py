@@ -10,7 +10,7 @@ import pytest
 from leaseline import settings
 from leaseline.operators.quality import GateFailure
 from leaseline.plans import jobs
-from leaseline.plans.cleaning import clean_semantic
+from leaseline.plans.cleaning import clean_listings, clean_semantic
 from leaseline.queries import flows
 from leaseline.sources.tables import read_folder_table
 from leaseline.streaming.feed_stream import start_clean_feed_stream
@@ -44,5 +44,10 @@ def test_room_counts_must_be_decimal_numbers(spark):
 
 
 def test_load_stops_on_missing_bathrooms(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    stored = flows.load_rentals_job(spark, folder)
+    earlier = read_folder_table(spark, folder, "rentals_loaded").select(*stored.columns)
+    assert stored.count() == earlier.count() > 0
+    assert stored.exceptAll(earlier).isEmpty()
     with pytest.raises(GateFailure, match="bathrooms"):
-        flows.load_rentals_job(spark, f"{data_dir}/sf0.01")
+        jobs.load_rentals_job(clean_listings(read_folder_table(spark, folder, "listing_feed")), "leaseline_feed_load")
