@@ -21,6 +21,13 @@ def km(a, b):
     return 2 * 6371 * math.asin(min(1, math.sqrt(h)))
 
 
+def test_comparables_send_no_table_of_listings_to_every_machine(spark, capsys):
+    rows = [(i, "House", 2, -37.8 + i / 1000, 144.9, 100 + i, "x") for i in range(20)]
+    comparable_rents(spark.createDataFrame(rows, LISTING)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_comparables_equal_all_pairs_at_poles_date_line_and_crowded_points(spark):
     rng = random.Random(1)
     spots = [(-37.8 + rng.random() / 50, 144.9 + rng.random() / 50) for _ in range(60)]
