@@ -5,8 +5,8 @@ displayed price is a newer version of the same advert. The newest version
 counts. If cleaning rejects it (the price became 'Under application', say), the
 advert has no current listing.
 
-Each batch of files leaves the newest version of its adverts in a log. A run
-ends by folding the log into the stored versions. Choosing the newest version
+Each batch of files leaves its versions in a log, without a shuffle. A run ends
+by folding the log into the stored versions. Choosing the newest version
 gives the same answer in any order and however often a line is taken in, so
 neither the order of files nor a repeated batch matters.
 """
@@ -29,23 +29,25 @@ _BEFORE_ALL = "0001-01-01 00:00:00"
 
 
 def advert_versions(lines: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
-    """The newest version of every advert in ``lines``.
+    """Every line as a version of its advert.
 
     Columns: ``advert`` (a digest of its identity), ``seen_at`` (capture time; a
     missing one is the earliest), ``source_row`` and ``listing``, the clean values,
-    or NULL where cleaning rejects the line. Equal times go to the greatest
-    ``source_row``. Prices are read as dollar amounts.
+    or NULL where cleaning rejects the line. Prices are read as dollar amounts.
     """
     known = lines.withColumns(
         {"advert": row_digest(lines, IDENTITY), "seen_at": F.coalesce("scraped_at", F.lit(_BEFORE_ALL).cast("timestamp"))}
     )
     rows = standardise_rows(known, aliases, price_mode="amount", keep=("advert", "seen_at", "source_row"))
     values = F.struct(*((title_words(c) if c == "property_type" else F.col(c)).alias(c) for c in settings.CLEAN_VALUE_COLUMNS))
-    return newest(rows.select("advert", "seen_at", "source_row", F.when(accepted(), values).alias("listing")))
+    return rows.select("advert", "seen_at", "source_row", F.when(accepted(), values).alias("listing"))
 
 
 def newest(versions: DataFrame) -> DataFrame:
-    """One version of each advert; copies of one advert shrink in each task before they are shuffled."""
+    """The latest version of each advert, of equal times the one with the greatest ``source_row``.
+
+    Copies of one advert shrink in each task before they are shuffled.
+    """
     latest = F.max_by(F.struct("seen_at", "source_row", "listing"), F.struct("seen_at", "source_row"))
     return versions.groupBy("advert").agg(latest.alias("latest")).select("advert", "latest.*")
 

@@ -19,7 +19,7 @@ from leaseline.schemas import FEED_TABLE_SCHEMA
 from leaseline.session import scratch_path
 from leaseline.sources.catalog import ensure_database
 from leaseline.sources.files import write_csv
-from leaseline.streaming.current_listings import update_current_listings
+from leaseline.streaming.current_listings import advert_versions, update_current_listings
 from leaseline.streaming.feed_stream import (
     price_summary_from_totals,
     start_clean_feed_stream,
@@ -176,3 +176,10 @@ def test_weekly_figures_are_published_once_and_late_lines_kept(spark):
     spark.createDataFrame([(1, "x")], "source_row long, title string").write.parquet(f"{landing}/bad")
     with pytest.raises(Exception, match="'source_file', 'scraped_at'.*'bedrooms'"):
         start_weekly_rent_stream(spark, f"{landing}/*", store).awaitTermination()
+
+
+def test_versions_of_a_batch_are_kept_without_a_shuffle(spark, capsys):
+    versions = advert_versions(lines(spark, 0, [{}, {"price_display": "$700"}]))
+    versions.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert len({r["advert"] for r in versions.select("advert").collect()}) == 1
