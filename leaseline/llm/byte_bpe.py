@@ -25,7 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaseline.llm.chunks import CACHE_ENTRIES, WHITE_SPACE, ChunkEncoder, groups
+from leaseline.llm.chunks import GROUP_CHARACTERS, WHITE_SPACE, ChunkEncoder, groups
 from leaseline.sources.tables import read_folder_table
 
 #: How text is split before merging: contractions, words, numbers, other marks, white space.
@@ -33,6 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 LONG_PIECE = 64
+CACHE_ENTRIES = 250_000  # chunks, and as many pre-tokens, in each Python worker: about 40 MB each
 _LEAF_BITS = 8
 _MARKS = ".,;:!?"
 _NONE = np.int64(1 << 40)  # rank of a pair that never merges
@@ -209,7 +210,7 @@ class BytePairCodec:
         exact = pattern.replace(r"[^\s", f"[^{WHITE_SPACE}").replace(r"\s", f"[{WHITE_SPACE}]")
         self.split = regex.compile(exact.replace(r"\S", f"[^{WHITE_SPACE}]")).findall
         self.pieces: dict[str, bytes] = {}
-        self.encode = ChunkEncoder(self._encode_chunks)
+        self.encode = ChunkEncoder(self._encode_chunks, CACHE_ENTRIES)
 
     def _pieces(self, chunk: str) -> tuple[str, ...] | list[str]:
         word = chunk.rstrip(_MARKS)
@@ -251,14 +252,17 @@ def _codec(name: str) -> BytePairCodec:
     return _codecs[name]
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text", together: int = GROUP_CHARACTERS
+) -> DataFrame:
     """Encode every whole text and decode its ids.
 
     Returns ``key``, ``ids`` (binary: little-endian unsigned 32-bit ids) and
     ``decoded`` (binary: the bytes those ids stand for, equal to the text's
     UTF-8 bytes). A null or empty text has no ids. Repeated rows stay; other
     columns are not carried. ``ranks_path`` is a local file of the session's
-    machine, which Spark sends to the executors.
+    machine, which Spark sends to the executors. Texts of ``together`` characters
+    are encoded at a time: fewer take less memory and more time.
     """
     docs.sparkSession.sparkContext.addFile(ranks_path)
     name = os.path.basename(ranks_path)
@@ -267,7 +271,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: st
         codec = _codec(name)
         for batch in batches:
             first = 0
-            for group in groups(batch.column(1).to_pylist()):
+            for group in groups(batch.column(1), together):
                 ids = codec.encode(group)
                 yield pa.RecordBatch.from_arrays(
                     [

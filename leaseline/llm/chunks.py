@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHE_ENTRIES = 500_000  # per Python worker, about 80 MB
-GROUP_CHARACTERS = 4_000_000  # texts encoded together
+GROUP_CHARACTERS = 2_000_000  # texts encoded together
 
 #: White space as Unicode defines it, for use inside a character class.
 WHITE_SPACE = r"\x09-\x0d\x20\x85\xa0  -     　"
@@ -40,33 +40,35 @@ def chunk_of(key: str) -> str:
     return key[1:] if key[:1] == _AS_IS else " " + key
 
 
-def groups(texts: list[str | None]) -> Iterator[list[str]]:
-    """Runs of texts of bounded total length (one text at least); null is empty."""
+def groups(texts: pa.Array, characters: int = GROUP_CHARACTERS) -> Iterator[list[str]]:
+    """Runs of texts of at most so many characters (one text at least); null is empty. Only one run is held as strings."""
     group: list[str] = []
     size = 0
-    for text in texts:
-        if group and size + len(text or "") > GROUP_CHARACTERS:
+    for value in texts:
+        text = value.as_py() or ""
+        if group and size + len(text) > characters:
             yield group
             group, size = [], 0
-        group.append(text or "")
-        size += len(text or "")
+        group.append(text)
+        size += len(text)
     if group:
         yield group
 
 
 class ChunkEncoder:
-    """Encode texts through ``encode``, which turns new chunks into the bytes of their ids, many at a time."""
+    """Encode texts through ``encode``, which turns new chunks into the bytes of their ids, many at a time; ``entries`` of them are kept."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], entries: int):
         self.encode = encode
+        self.entries = entries
         self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         order, keys = cut(texts)
         coded = keys.flatten().dictionary_encode()
-        wanted = coded.dictionary.to_pylist()
-        if len(self.known) + len(wanted) > CACHE_ENTRIES:
-            self.known = {k: self.known[k] for k in wanted if k in self.known}
+        wanted = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) + len(wanted) > self.entries:
+            self.known = dict(islice(self.known.items(), self.entries // 2))  # frequent chunks came early
         new = [k for k in wanted if k not in self.known]
         self.known.update(zip(new, self.encode([chunk_of(k) for k in new]), strict=True))
 

@@ -26,6 +26,7 @@ from leaseline.sources.tables import read_folder_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+CACHE_ENTRIES = 500_000  # chunks kept in each Python worker, about 80 MB
 FRAME = 1024
 #: Ids in a word by selector; each gets 60 // count bits.
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3)
@@ -104,7 +105,7 @@ def _encoder(name: str) -> ChunkEncoder:
             found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
             return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
 
-        _encoders[name] = ChunkEncoder(encode)
+        _encoders[name] = ChunkEncoder(encode, CACHE_ENTRIES)
     return _encoders[name]
 
 
@@ -127,7 +128,7 @@ def write_token_files(
         encoder, part, before = _encoder(name), TaskContext.get().partitionId(), 0
         for batch in batches:
             first = 0
-            for group in groups(batch.column(1).to_pylist()):
+            for group in groups(batch.column(1)):
                 data = [ids + end for ids in encoder(group)]
                 ids = np.frombuffer(b"".join(data), "<u4")
                 words, frames, escapes = pack(ids)

@@ -6,11 +6,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from leaseline.llm import byte_bpe, token_files
+from leaseline.llm import byte_bpe, chunks, token_files
 from leaseline.llm.byte_bpe import BytePairCodec, encode_texts, read_ranks
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)
@@ -39,6 +40,18 @@ def test_encoding_keeps_null_and_repeated_rows(documents):
     assert encode_texts(documents([]), RANKS).count() == 0
 
 
+def test_texts_are_taken_only_as_they_are_encoded():
+    taken = []
+
+    def column():
+        for _ in range(10):
+            taken.append(pa.scalar("a" * (chunks.GROUP_CHARACTERS // 2)))
+            yield taken[-1]
+
+    assert len(next(chunks.groups(column()))) == 2
+    assert len(taken) == 3
+
+
 @pytest.mark.parametrize("n", [0, 1, 1024, 1025, 30_000])
 def test_packed_ids_come_back(n):
     rng = np.random.default_rng(n)
