@@ -11,6 +11,8 @@ slot are listed apart; their slot holds the escape code 0.
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 from collections.abc import Iterator
 
@@ -26,12 +28,20 @@ from leaseline.sources.tables import read_folder_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-CACHE_ENTRIES = 500_000  # chunks kept in each Python worker, about 80 MB
+CACHE_ENTRIES = 1_500_000  # chunks kept in each Python worker, about 240 MB
+KEPT_WORDS = 500_000  # words and marks kept beside them, about 80 MB
 FRAME = 1024
+BLOCK_CHARACTERS = 4_000_000  # texts encoded together and written as one block
 #: Ids in a word by selector; each gets 60 // count bits.
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3)
 _ESCAPE_FROM = (1 << 20) - 1  # the widest slot has 20 bits, and codes are ids plus one
 
+_NARROWEST = np.searchsorted([1 << 60 // c for c in COUNTS], np.arange(_ESCAPE_FROM + 1), "right").astype(np.uint8)  # selector by code
+
+_LETTERS = "".join(c for c in map(chr, range(0x500)) if c.isalpha())  # Latin, Greek and Cyrillic
+_MARKS = string.punctuation
+_WORD_AND_MARKS = re.compile(f"( ?[{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+
 BLOCK_SCHEMA = (
     "part int, before long, doc_ids array<{key}>, sizes array<int>, words binary, frames array<int>, escapes array<long>"
 )
@@ -42,17 +52,21 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(ids)
     wide = ids >= _ESCAPE_FROM
     codes = np.where(wide, 0, ids.astype(np.uint64) + np.uint64(1))
-    left = np.minimum(n, (np.arange(n) // FRAME + 1) * FRAME) - np.arange(n)  # ids to the end of the frame
-    selector = np.full(n, len(COUNTS) - 1)
-    fits = np.arange(n)  # where the narrower slots tried so far do; ids that fit more to a word also fit fewer
+    frames = -(-n // FRAME)
+    need = np.zeros((frames, FRAME + COUNTS[0]), np.uint8)  # the last ids of a frame may leave slots of their word unused
+    need[:, :FRAME] = np.pad(_NARROWEST[codes], (0, frames * FRAME - n)).reshape(frames, FRAME)
+    most, size = need[:, :FRAME].copy(), 1  # over so many ids from each place on
+    selector = np.full((frames, FRAME), len(COUNTS) - 1, np.uint8)
     for s in range(len(COUNTS) - 2, -1, -1):
-        too_wide = np.zeros(n + 1, np.int32)
-        np.cumsum(codes >> np.uint64(60 // COUNTS[s]) != 0, out=too_wide[1:])
-        # the last ids of a frame may leave slots of their word unused
-        fits = fits[too_wide[fits + np.minimum(left[fits], COUNTS[s])] == too_wide[fits]]
-        if not len(fits):
+        for size in range(size, COUNTS[s]):
+            np.maximum(most, need[:, size : size + FRAME], out=most)
+        size = COUNTS[s]
+        fits = most <= s
+        if not fits.any():
             break
         selector[fits] = s
+    selector = selector.ravel()[:n]
+    left = np.minimum(FRAME - np.arange(n) % FRAME, n - np.arange(n))  # ids to the end of the frame
     step = np.minimum(np.array(COUNTS)[selector], left)
     at, ends, starts = np.arange(0, n, FRAME), np.minimum(np.arange(0, n, FRAME) + FRAME, n), []
     while len(at):  # one word of every frame at a time
@@ -90,22 +104,51 @@ def unpack(words: np.ndarray, frames: np.ndarray, escapes: np.ndarray, n: int) -
     return ids
 
 
-_encoders: dict[str, ChunkEncoder] = {}
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encoder(name: str) -> ChunkEncoder:
-    if name not in _encoders:
+class TokenizerChunks:
+    """Encode chunks of text with a tokenizer of the tokenizers library.
+
+    Most chunks are a word and the marks after it. The usual byte-level splitter
+    parts them just there, so they go straight to the tokenizer's model, which
+    takes a fraction of the time. All other chunks take the whole way.
+    """
+
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        splitter = self.tokenizer.pre_tokenizer
+        usual = self.tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+        usual = usual and all(token.special for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.match = _WORD_AND_MARKS.fullmatch if usual else lambda chunk: None
+        self.pieces: dict[str, bytes] = {}
+        self.spelling = {ord(c): splitter.pre_tokenize_str(c)[0][0] for c in f" {_LETTERS}{_MARKS}"} if usual else {}
+
+    def __call__(self, chunks: list[str]) -> list[bytes]:
+        parts = [m and m.groups() for m in map(self.match, chunks)]
+        others = [chunk for chunk, part in zip(chunks, parts) if not part]
+        if len(self.pieces) > KEPT_WORDS:
+            self.pieces = {}
+        ids = self.pieces
+        for piece in set().union(*filter(None, parts)).difference(ids):
+            ids[piece] = _packed([t.id for t in self.model.tokenize(piece.translate(self.spelling))])
+        found = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [ids[part[0]] + ids[part[1]] if part else _packed(next(found).ids) for part in parts]
+
 
-        tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+_encoders: dict[str, ChunkEncoder] = {}
 
-        def encode(chunks: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-            return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
 
-        _encoders[name] = ChunkEncoder(encode, CACHE_ENTRIES)
+def _encoder(name: str) -> ChunkEncoder:
+    if name not in _encoders:
+        _encoders[name] = ChunkEncoder(TokenizerChunks(SparkFiles.get(name)), CACHE_ENTRIES)
     return _encoders[name]
 
 
@@ -128,7 +171,7 @@ def write_token_files(
         encoder, part, before = _encoder(name), TaskContext.get().partitionId(), 0
         for batch in batches:
             first = 0
-            for group in groups(batch.column(1)):
+            for group in groups(batch.column(1), BLOCK_CHARACTERS):
                 data = [ids + end for ids in encoder(group)]
                 ids = np.frombuffer(b"".join(data), "<u4")
                 words, frames, escapes = pack(ids)

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
 
 from leaseline.llm import byte_bpe, chunks, token_files
 from leaseline.llm.byte_bpe import BytePairCodec, encode_texts, read_ranks
@@ -52,6 +53,29 @@ def test_texts_are_taken_only_as_they_are_encoded():
     assert len(taken) == 3
 
 
+def test_only_unusual_chunks_take_the_whole_way_through_the_tokenizer():
+    class Watched:
+        seen: list[str] = []
+
+        def encode_batch_fast(self, texts, **options):
+            self.seen += texts
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encode = token_files.TokenizerChunks(TOKENIZER)
+    tokenizer, encode.tokenizer = encode.tokenizer, Watched()
+    texts = [" word.", "Été,", "it's", "漢", " мир!)", "a1"]
+    assert [list(memoryview(ids).cast("I")) for ids in encode(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert Watched.seen == ["it's", "漢", "a1"]
+
+
+def test_a_tokenizer_that_changes_texts_still_does(tmp_path):
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer.normalizer = Lowercase()
+    tokenizer.save(f"{tmp_path}/lower.json")
+    encode = token_files.TokenizerChunks(f"{tmp_path}/lower.json")
+    assert encode([" WORD."]) == encode([" word."])
+
+
 @pytest.mark.parametrize("n", [0, 1, 1024, 1025, 30_000])
 def test_packed_ids_come_back(n):
     rng = np.random.default_rng(n)
