@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20  # temporary arrays take about 60 bytes per byte of a slice; a longer text gets a slice of its own
+#: Temporary arrays take about 60 bytes per byte of a slice, and workers keep much of that. One more is a power of
+#: two, which the tables of powers below just hold. A longer text gets a slice of its own.
+SLICE_BYTES = (1 << 20) - 1
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -99,6 +101,7 @@ def text_slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> I
         data = np.frombuffer(joined.buffers()[2], np.uint8)[: offsets[-1]]
         yield TextSlice(batch.slice(first, last - first), data, offsets)
         first = last
+    pa.default_memory_pool().release_unused()  # else a worker keeps it, also while it waits for its next task
 
 
 @dataclass

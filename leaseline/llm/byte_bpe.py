@@ -282,6 +282,7 @@ def encode_texts(
                     names=["key", "ids", "decoded"],
                 )
                 first += len(group)
+            pa.default_memory_pool().release_unused()  # else a worker keeps it, also while it waits for its next task
 
     kind = docs.schema[key].dataType.simpleString()
     encoded = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(

@@ -95,8 +95,8 @@ def _count_shingles(size: int, keys: Keys):
 
 
 def _frequent_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of frequent shingles, and how many of the bounds in ``FREQUENT`` they reach."""
-    for batch in batches:
+    """Add up counts that come slice by slice: the keys of frequent shingles, and how many of the bounds in ``FREQUENT`` they reach."""
+    for batch in add_up(FREQUENT[-1])(batches):
         for row in batch.to_pylist():
             keys, counts = keys_and_counts(row["slice"], row["keys"], row["counts"], FREQUENT[-1])
             level = np.searchsorted(FREQUENT, counts, side="right").astype(np.int32)
@@ -122,7 +122,8 @@ def _rarest_first(texts: DataFrame, size: int) -> _Order:
     length = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     keys = Keys.for_about(length // 6)
     counts = texts.mapInArrow(_count_shingles(size, keys), COUNT_SCHEMA).repartition("slice").sortWithinPartitions("slice")
-    frequent = written(counts.mapInArrow(add_up(FREQUENT[-1]), COUNT_SCHEMA).mapInArrow(_frequent_keys, "key long, level int"), "frequent")
+    # One Python step: a second one would need a worker of its own for each task, and Spark keeps and reuses them all.
+    frequent = written(counts.mapInArrow(_frequent_keys, "key long, level int"), "frequent")
     bits = fitting_bits(2 * frequent.count())
     reached = [counted(frequent.where(F.col("level") > k), F.col("key"), bits, 1) for k in range(len(FREQUENT))]
     return _Order(keys, np.sum(reached, axis=0, dtype=np.uint8))

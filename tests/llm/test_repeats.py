@@ -8,7 +8,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from leaseline.llm.components import connected_components
+from leaseline.llm import near_duplicates
+from leaseline.llm.components import connected_components, written
 from leaseline.llm.near_duplicates import group_near_duplicates
 from leaseline.llm.passages import remove_repeated_passages
 from leaseline.llm.substrings import remove_repeated_strings
@@ -100,6 +101,20 @@ def test_near_duplicate_groups_match_all_pairs(documents):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicate_tasks_need_one_python_worker_each(documents, monkeypatch):
+    plans = []
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, *args)
+
+    monkeypatch.setattr(near_duplicates, "written", noted)
+    group_near_duplicates(documents(["a b c d e f g", "a b c d e f g", "h"])).collect()
+    steps = [re.findall(r"^\W*(?:\(\d+\) )?(\w+)", p, re.M) for p in plans]
+    assert any("MapInArrow" in s for s in steps)
+    assert not any(("MapInArrow", "MapInArrow") in zip(rest, rest[1:]) for rest in ([x for x in s if x != "Project"] for s in steps))
+
+
 def test_components_of_a_path_a_star_and_no_links(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, k) for k in range(101, 120)] + [(7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
