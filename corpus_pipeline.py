@@ -57,7 +57,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
     ranks_path = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    encoded = encode_texts(docs, ranks_path, together=1_000_000)  # workers still hold memory of the stages before
+    encoded = encode_texts(docs, ranks_path, together=1_000_000, kept=100_000)  # workers still hold memory of the stages before
     return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 

@@ -7,6 +7,8 @@ windows of words for a whole slice at once with numpy.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -79,6 +81,14 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def release_memory() -> None:
+    """Give unused memory back to the system; else a worker keeps it, also while it waits for its next task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None  # only glibc has it
+    if trim:
+        trim(0)
+
+
 @dataclass
 class TextSlice:
     """Some rows of a batch: their texts end to end, each followed by one space."""
@@ -101,7 +111,7 @@ def text_slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> I
         data = np.frombuffer(joined.buffers()[2], np.uint8)[: offsets[-1]]
         yield TextSlice(batch.slice(first, last - first), data, offsets)
         first = last
-    pa.default_memory_pool().release_unused()  # else a worker keeps it, also while it waits for its next task
+    release_memory()
 
 
 @dataclass

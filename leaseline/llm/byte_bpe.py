@@ -25,6 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaseline.llm.arrow_text import release_memory
 from leaseline.llm.chunks import GROUP_CHARACTERS, WHITE_SPACE, ChunkEncoder, groups
 from leaseline.sources.tables import read_folder_table
 
@@ -233,7 +234,7 @@ class BytePairCodec:
                 short.append(piece)
         if short:
             ids.update(zip(short, merge_many([p.encode() for p in short], self.byte_ids, self.pair_ranks), strict=True))
-        if len(self.pieces) > CACHE_ENTRIES:
+        if len(self.pieces) > self.encode.entries:
             self.pieces = {}
         self.pieces.update(ids)
         return [ids[p[0]] if len(p) == 1 else b"".join([ids[q] for q in p]) for p in cut]
@@ -253,7 +254,7 @@ def _codec(name: str) -> BytePairCodec:
 
 
 def encode_texts(
-    docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text", together: int = GROUP_CHARACTERS
+    docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text", together: int = GROUP_CHARACTERS, kept: int = CACHE_ENTRIES
 ) -> DataFrame:
     """Encode every whole text and decode its ids.
 
@@ -262,13 +263,15 @@ def encode_texts(
     UTF-8 bytes). A null or empty text has no ids. Repeated rows stay; other
     columns are not carried. ``ranks_path`` is a local file of the session's
     machine, which Spark sends to the executors. Texts of ``together`` characters
-    are encoded at a time: fewer take less memory and more time.
+    are encoded at a time, and ids of about ``kept`` chunks stay at hand: fewer take
+    less memory and more time.
     """
     docs.sparkSession.sparkContext.addFile(ranks_path)
     name = os.path.basename(ranks_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name)
+        codec.encode.entries = kept
         for batch in batches:
             first = 0
             for group in groups(batch.column(1), together):
@@ -282,7 +285,7 @@ def encode_texts(
                     names=["key", "ids", "decoded"],
                 )
                 first += len(group)
-            pa.default_memory_pool().release_unused()  # else a worker keeps it, also while it waits for its next task
+            release_memory()
 
     kind = docs.schema[key].dataType.simpleString()
     encoded = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(

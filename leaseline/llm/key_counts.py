@@ -14,6 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from leaseline.llm.arrow_text import release_memory
+
 SLICE_HASHES = 2_000_000  # for each slice, about
 COUNT_SCHEMA = "slice int, group array<int>, keys binary, counts binary, often array<long>"
 
@@ -32,19 +34,34 @@ class Keys:
         return hashes >> np.uint64(32 - self.slice_bits)
 
 
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+
+
 def counted_keys(held: dict[tuple[int, ...], list[np.ndarray]], most: int) -> Iterator[pa.RecordBatch]:
-    """Rows of ``COUNT_SCHEMA`` for the keys of each group; counts stop at ``most``."""
-    for group, parts in held.items():
-        yield _sliced(group, *np.unique(np.concatenate(parts), return_counts=True), most)
+    """Rows of ``COUNT_SCHEMA`` for the keys of each group, which ``held`` then no longer has; counts stop at ``most``."""
+    while held:
+        group = next(iter(held))
+        keys = np.concatenate(held.pop(group))
+        keys.sort()
+        first = _starts(keys)
+        counts = np.minimum(np.diff(first, append=len(keys)), most).astype(np.min_scalar_type(most))
+        keys = keys[first]
+        del first
+        yield _sliced(group, keys, counts, most)
+        del keys, counts
+        release_memory()
 
 
 def _sliced(group: tuple[int, ...], keys: np.ndarray, counts: np.ndarray, most: int) -> pa.RecordBatch:
     counts = np.minimum(counts, most).astype(np.min_scalar_type(most))
-    slices, first = np.unique(keys >> np.uint64(32), return_index=True)
+    high = (keys >> np.uint64(32)).astype(np.int32)
+    first = _starts(high)
     cuts = list(zip(first, np.append(first[1:], len(keys))))
     low = keys.astype("<u4")
     columns = [
-        pa.array(slices.astype(np.int32)),
+        pa.array(high[first]),
         pa.array([list(group)] * len(cuts), pa.list_(pa.int32())),
         pa.array([low[i:j].tobytes() for i, j in cuts], pa.binary()),
         pa.array([counts[i:j].tobytes() for i, j in cuts], pa.binary()),
@@ -66,7 +83,7 @@ def add_up(most: int):
             keys, counts = keys_and_counts(at, b"".join(k for k, _ in parts), b"".join(c for _, c in parts), most)
             order = np.argsort(keys, kind="stable")
             keys = keys[order]
-            new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            new = _starts(keys)
             yield _sliced(group, keys[new], np.add.reduceat(counts[order].astype(np.int64), new), most)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,16 +80,18 @@ def _count_shingles(size: int, keys: Keys):
     """In how many texts each shingle is."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held = [], 0
+        held: dict[tuple[int, ...], list[np.ndarray]] = {}
+        n_held = 0
         for batch in batches:
             for part in text_slices(batch, "text"):
-                held.append(keys.of(np.concatenate(_shingle_sets(part, size))))
-                n_held += len(held[-1])
+                found = keys.of(np.concatenate(_shingle_sets(part, size)))
+                held.setdefault((), []).append(found)
+                n_held += len(found)
                 if n_held > HELD_SHINGLES:
-                    yield from counted_keys({(): held}, FREQUENT[-1])
-                    held, n_held = [], 0
+                    yield from counted_keys(held, FREQUENT[-1])
+                    n_held = 0
         if n_held:
-            yield from counted_keys({(): held}, FREQUENT[-1])
+            yield from counted_keys(held, FREQUENT[-1])
 
     return run
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaseline.llm.arrow_text import TextSlice, mix, text_slices
+from leaseline.llm.arrow_text import SLICE_BYTES, TextSlice, mix, text_slices
 from leaseline.sources.tables import read_folder_table
 
 GRAM = 5  # bytes
@@ -25,6 +25,7 @@ BUCKET_BITS = 20
 SAMPLE_PER_CLASS = 3_000  # labelled texts of each class that the model learns from at most
 MAX_FEATURES = 20_000
 FOLDS = 5
+SCORED_BYTES = SLICE_BYTES // 4  # of text scored at a time; more takes more memory, not less time
 
 #: Lower-cased bytes; ASCII marks and white space all count as one kind of gap.
 _FOLDED = np.array([c if c >= 128 else ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(256)], np.uint64)
@@ -148,7 +149,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
         used = weight != 0
         for batch in batches:
             named = batch.rename_columns([str(i) for i in range(len(kept))])
-            for part in text_slices(named, str(at)):
+            for part in text_slices(named, str(at), SCORED_BYTES):
                 buckets = _grams(part)
                 row, bucket = _distinct(part, buckets, np.flatnonzero(used[buckets]))
                 odds = np.bincount(row, weight[bucket], len(part.rows)) + model.bias
