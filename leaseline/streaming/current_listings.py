@@ -52,6 +52,11 @@ def newest(versions: DataFrame) -> DataFrame:
     return versions.groupBy("advert").agg(latest.alias("latest")).select("advert", "latest.*")
 
 
+def kept_batches(spark: SparkSession, log: str) -> DataFrame:
+    """The number (``batch``) of every file in a log of versions, told by its folder; no version is read."""
+    return spark.read.format("binaryFile").load(log).select("batch")
+
+
 def update_current_listings(
     spark: SparkSession,
     landing: str,
@@ -81,12 +86,11 @@ def update_current_listings(
     ).awaitTermination()
     stored = f"{database}.{versions}"
     known = spark.table(stored) if spark.catalog.tableExists(stored) else None
-    done = -1 if known is None else known.agg(F.max("through")).first()[0]
-    arrived = spark.read.parquet(log).where(F.col("batch") > F.lit(-1 if done is None else done))
-    last = arrived.agg(F.max("batch")).first()[0]
-    if known is None or last is not None:
-        both = arrived.drop("batch")
-        if known is not None:
-            both = both.unionByName(known.drop("through"))
+    folded = None if known is None else known.select("through").first()  # the same in every row
+    done = -1 if folded is None else folded["through"]
+    last = kept_batches(spark, log).where(F.col("batch") > done).agg(F.max("batch")).first()[0]
+    arrived = spark.read.parquet(log).where(F.col("batch") > done).drop("batch")
+    if known is None or (last is not None and not arrived.isEmpty()):
+        both = arrived if known is None else arrived.unionByName(known.drop("through"))
         replace_table(newest(both).withColumn("through", F.lit(last).cast("int")), database, versions)
     return publish_view(spark, database, table, f"SELECT source_row, listing.* FROM `{database}`.`{versions}` WHERE listing IS NOT NULL")

@@ -17,9 +17,10 @@ from leaseline import settings
 from leaseline.plans.cleaning import clean_rows
 from leaseline.schemas import FEED_TABLE_SCHEMA
 from leaseline.session import scratch_path
-from leaseline.sources.catalog import ensure_database
+from leaseline.sources.catalog import ensure_database, replace_table
 from leaseline.sources.files import write_csv
-from leaseline.streaming.current_listings import advert_versions, update_current_listings
+from leaseline.streaming import current_listings
+from leaseline.streaming.current_listings import advert_versions, kept_batches, update_current_listings
 from leaseline.streaming.feed_stream import (
     price_summary_from_totals,
     start_clean_feed_stream,
@@ -183,3 +184,34 @@ def test_versions_of_a_batch_are_kept_without_a_shuffle(spark, capsys):
     versions.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert len({r["advert"] for r in versions.select("advert").collect()}) == 1
+
+
+def test_kept_versions_are_read_only_to_be_folded(spark, monkeypatch, capsys):
+    database = f"test_current_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, database, scratch_path(spark, "db"))
+    landing, store = scratch_path(spark, "landing"), scratch_path(spark, "store")
+    update = lambda: sorted(r["source_row"] for r in update_current_listings(spark, f"{landing}/*", database, "current", store).collect())
+    folds = []
+
+    def fold(df, *names):
+        folds.append(names)
+        if len(folds) == 2:
+            raise RuntimeError("made up for the test")
+        return replace_table(df, *names)
+
+    monkeypatch.setattr(current_listings, "replace_table", fold)
+    write_csv(lines(spark, 0, [{}, {"title": "Loft"}]), f"{landing}/a")
+    assert update() == [0, 1]
+    write_csv(lines(spark, 5, [{"title": "Attic"}]), f"{landing}/b")
+    with pytest.raises(RuntimeError, match="made up"):
+        update()
+    # The versions kept before the stop are folded by the next run, though no file arrived since.
+    assert update() == [0, 1, 5] and len(folds) == 3
+    # A delivery without lines, or none at all, leaves the stored table alone.
+    write_csv(lines(spark, 9, [{}]).limit(0), f"{landing}/c")
+    assert update() == update() == [0, 1, 5] and len(folds) == 3
+
+    batches = kept_batches(spark, f"{store}/log")
+    assert {r["batch"] for r in batches.collect()} == {0, 1, 2}
+    batches.explain()
+    assert "parquet" not in capsys.readouterr().out.lower().replace(store.lower(), "")
