op8_benchmark_overlap: match words by the characters they have

Symptom: op8_benchmark_overlap spent 354 CPU seconds a GB over 0.51 GB, mostly in the stage that only cuts texts into words.
Evidence: that stage took 118 of the JVM's CPU seconds. Timed alone, the pattern for words took most of it: it excluded characters, and Java tests such a class slowly at every character.
Fix: the pattern lists the same characters positively: ASCII letters and digits and everything beyond ASCII.
Effect: at 0.6 GB of input CPU 463 -> 348 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.82 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3607 -> 1862 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 28.21 -> 28.21 GB, longest task 60 -> 25 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 262 -> 207 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -21,8 +21,9 @@ from leaseline.sources.tables import read_folder_table
 WINDOW_WORDS = 10
 #: Windows (of about 300 bytes) that a join broadcasts at most; more go in several joins, each over all documents.
 BROADCAST_WINDOWS = 200_000
-#: Runs of ASCII letters and digits and of all non-ASCII characters.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Runs of ASCII letters (in lower case) and digits and of all non-ASCII characters. Java matches a class of
+#: characters that words have several times faster than one that excludes all others.
+WORD_PATTERN = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import duckdb
 import numpy as np
 import pytest
 
 from leaseline.llm import benchmark_overlap, url_lists
-from leaseline.llm.benchmark_overlap import find_benchmark_overlap
+from leaseline.llm.benchmark_overlap import WORD_PATTERN, find_benchmark_overlap, plain_words
 from leaseline.llm.licenses import Postings, scan_licenses
 from leaseline.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 from leaseline.llm.url_lists import judge_captures
@@ -28,6 +29,17 @@ def test_benchmark_overlap(spark, documents, monkeypatch):
     assert find_benchmark_overlap(documents(texts), items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_words_are_letters_digits_and_all_beyond_ascii(documents):
+    assert "[^" not in WORD_PATTERN  # a class that excludes characters makes Java several times slower
+    characters = [chr(c) for c in (*range(256), 0x2028, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF)]
+    texts = [None, "", " ", "".join(characters), *(f"A{c}1 {c}" for c in characters)]
+    found = documents(texts).select("doc_id", plain_words("text").alias("words")).collect()
+    small = lambda word: "".join(c.lower() if c.isascii() else c for c in word)
+    assert {r["doc_id"]: r["words"] for r in found} == {
+        i: [small(w) for w in re.findall("[^\\x00-/:-@\\[-`{-\\x7f]+", text or "")] for i, text in enumerate(texts)
+    }
+
+
 def test_licences(documents):
     texts = [None, "", "Under the MIT License. MIT license!", "Licensed under the Apache License, Version 2.0.", "committed license", "x cc by"]
     rows = {r["doc_id"]: (r["places"], r["phrase_labels"], r["notice_labels"]) for r in scan_licenses(documents(texts)).collect()}
