@@ -175,7 +175,11 @@ def _often_since(since: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _spell_out(sent: bytes, keys: Keys, size: int):
-    """Count the phrases whose keys have been seen often: rows (slice, lang, phrases, counts), compressed."""
+    """Count the phrases whose keys have been seen often: rows (slice, lang, phrases, counts), compressed.
+
+    A task adds up what it holds before it sends anything, so a phrase that
+    stands in many of its texts is sent once, unless too many others are held.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = unpacked(sent, bool)
@@ -189,20 +193,27 @@ def _spell_out(sent: bytes, keys: Keys, size: int):
                 lang = langs.dictionary.take(langs.indices.take(pa.array(words.row[first])))
                 held.append(pa.table({"hash": hashes, "lang": lang, "phrase": _texts_of(part, words.starts[first], words.ends[first + k - 1]), "n": n}))
             if sum(map(len, held)) > SPELLED_PHRASES:
-                yield _as_blocks(pa.concat_tables(held), keys)
-                held = []
+                held = [_added_up(held)]
+                if len(held[0]) > SPELLED_PHRASES // 2:
+                    yield _as_blocks(held.pop(), keys)
         if held:
-            yield _as_blocks(pa.concat_tables(held), keys)
+            yield _as_blocks(_added_up(held), keys)
 
     return run
 
 
-def _as_blocks(found: pa.Table, keys: Keys) -> pa.RecordBatch:
-    """One row for each slice and language, with its phrases in order, one to a line."""
+def _added_up(held: list[pa.Table]) -> pa.Table:
+    """One row for each phrase and language, with the sum of its counts."""
+    found = pa.concat_tables(held)
     hashes, one, where = np.unique(found["hash"].to_numpy(), return_index=True, return_inverse=True)
     n = np.bincount(where, found["n"].to_numpy(), len(one)).astype("<i8")
-    slices = (keys.of(hashes) >> np.uint64(32)).astype(np.int32)
-    rows = pa.table({"slice": slices, "lang": found["lang"].take(one), "phrase": found["phrase"].take(one), "n": n})
+    return pa.table({"hash": hashes, "lang": found["lang"].take(one), "phrase": found["phrase"].take(one), "n": n})
+
+
+def _as_blocks(found: pa.Table, keys: Keys) -> pa.RecordBatch:
+    """One row for each slice and language, with its phrases in order, one to a line; no phrase comes twice in ``found``."""
+    slices = (keys.of(found["hash"].to_numpy()) >> np.uint64(32)).astype(np.int32)
+    rows = pa.table({"slice": slices, "lang": found["lang"], "phrase": found["phrase"], "n": found["n"]})
     rows = rows.sort_by([("slice", "ascending"), ("lang", "ascending"), ("phrase", "ascending")]).combine_chunks()
     lang = rows["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
     slices, n = rows["slice"].to_numpy(), rows["n"].to_numpy()

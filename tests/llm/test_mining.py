@@ -8,14 +8,19 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from leaseline.llm import conversation_trie
+from leaseline.llm import conversation_trie, phrases
 from leaseline.llm.conversation_trie import build_prefix_trie
+from leaseline.llm.counters import packed
+from leaseline.llm.key_counts import Keys
 from leaseline.llm.phrases import mine_phrases
 from leaseline.llm.secrets import find_secrets
 
@@ -57,6 +62,21 @@ def test_phrases_match_brute_force(spark):
     assert sorted(tuple(r) for r in got) == brute_force_phrases(rows, 5, 40)
 
 
+@pytest.mark.parametrize("held, most_sent", [(20, 1), (8, 50)])
+def test_a_task_adds_phrases_up_before_it_sends_them(monkeypatch, held, most_sent):
+    monkeypatch.setattr(phrases, "SPELLED_PHRASES", held)
+    texts = [pa.RecordBatch.from_pydict({"lang": ["en", "fr"], "text": ["a b c", "a b"]}) for _ in range(50)]
+    spell_out = phrases._spell_out(packed(np.ones((2, 1 << 16), bool)), Keys.for_about(0), 2)
+    blocks = [row for batch in spell_out(iter(texts)) for row in batch.to_pylist()]
+    sent = Counter((r["lang"], p) for r in blocks for p in zlib.decompress(r["phrases"]).decode().split("\n"))
+    assert set(sent) == {("en", p) for p in ("a", "b", "c", "a b", "b c")} | {("fr", p) for p in ("a", "b", "a b")}
+    assert max(sent.values()) <= most_sent
+    total = {}
+    for batch in phrases._add_up_blocks(50)(iter([pa.RecordBatch.from_pylist(sorted(blocks, key=lambda r: (r["slice"], r["lang"])))])):
+        total |= {(r["lang"], r["phrase"]): r["n"] for r in batch.to_pylist()}
+    assert total == dict.fromkeys(sent, 50)
+
+
 def test_secrets_are_placed_and_told_apart_by_owner(spark):
     key = "AKIA" + "Q7" * 8
     rows = [
